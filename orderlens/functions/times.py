@@ -75,10 +75,23 @@ def utc_to_local(utc_ts, zone=DEFAULT_ZONE) -> Column:
     return F.convert_timezone(F.lit("UTC"), as_col(zone, literal=True), as_col(utc_ts))
 
 
+def ntz_micros(ts) -> Column:
+    """Microseconds since 1970-01-01 00:00:00 of a ``timestamp_ntz``, from its wall-clock fields.
+
+    ``timestamp_diff`` and casts to ``timestamp`` would read the value in the
+    session zone and shift by an hour around that zone's clock changes.
+    """
+    t = as_col(ts)
+    days = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("long")
+    clock = (F.hour(t) * 3600 + F.minute(t) * 60).cast("long")
+    seconds = (F.date_part(F.lit("SECOND"), t) * F.lit(1_000_000)).cast("long")
+    return days * F.lit(86_400_000_000) + clock * F.lit(1_000_000) + seconds
+
+
 def zone_offset_minutes(utc_ts, zone=DEFAULT_ZONE) -> Column:
     """Offset from UTC, in minutes, that ``zone`` had at a UTC instant (e.g. -180)."""
     utc = as_col(utc_ts)
-    return F.timestamp_diff("MINUTE", utc, utc_to_local(utc, zone)).cast("int")
+    return ((ntz_micros(utc_to_local(utc, zone)) - ntz_micros(utc)) / F.lit(60_000_000)).cast("int")
 
 
 def instant_to_utc_ntz(instant) -> Column:
@@ -102,7 +115,7 @@ def format_seconds(ts) -> Column:
 
 def hours_between(start_ts, end_ts) -> Column:
     """Hours from one ``timestamp_ntz`` to another, as a double."""
-    return F.timestamp_diff("MICROSECOND", as_col(start_ts), as_col(end_ts)) / F.lit(3_600_000_000.0)
+    return (ntz_micros(end_ts) - ntz_micros(start_ts)) / F.lit(3_600_000_000.0)
 
 
 def year_month(date_col) -> Column:

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.times import local_date, local_timestamp, year_month
+from orderlens.functions.times import local_date, local_timestamp, ntz_micros, year_month
 from orderlens.operators.deliveries import (
     DELAY,
     LATE_THRESHOLD_DAYS,
@@ -436,7 +436,7 @@ def next_order_discount(spark: SparkSession, data_dir: str, threshold: int = LAT
     nexts = marked.where((F.col("kind") == 0) & (F.col("prev_kind") == 1))
     # An order reached through two purchase-time versions keeps its latest
     # trigger, the smallest id among equally late ones.
-    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("prev_t"))
+    micros = ntz_micros("prev_t")
     chosen = nexts.groupBy("order_id").agg(
         F.min("customer_id").alias("customer_id"),
         F.min_by("prev_trigger", F.struct(-micros, F.col("prev_trigger"))).alias("triggered_by"),
