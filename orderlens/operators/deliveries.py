@@ -151,34 +151,38 @@ def late_flags(threshold: int = LATE_THRESHOLD_DAYS) -> tuple[Column, Column]:
     return delivered, late
 
 
-def order_facts(orders: DataFrame, threshold: int = LATE_THRESHOLD_DAYS) -> DataFrame:
+def order_facts(orders: DataFrame, threshold: int = LATE_THRESHOLD_DAYS, with_customer: bool = False) -> DataFrame:
     """One row per order_id summarizing all its rows (repeats and conflicting versions).
 
     * ``delivered``: some row has status exactly 'delivered';
     * ``late``: some delivered row has a local delay above the threshold;
     * ``purchase_date``: the smallest purchase date over all versions;
     * ``delay``: the largest local delay over delivered rows;
-    * ``customer_id``: the order's customer.
+    * ``customer_id`` (with ``with_customer``): the order's customer, the
+      smallest one if versions disagree, so each order counts once.
 
-    One shuffle on order_id, whose values are spread evenly; partial
-    aggregation collapses repeats before it.
+    One shuffle on order_id, whose values are spread evenly, after a partial
+    aggregate per task. Without the customer every buffer is fixed-width and
+    Spark aggregates by hashing; the string minimum makes it sort instead.
     """
     delivered, late = late_flags(threshold)
     rows = orders.select(
         "order_id",
-        "customer_id",
+        *(["customer_id"] if with_customer else []),
         delivered.alias("_delivered"),
         late.alias("_late"),
         local_date(PURCHASE).alias("_purchase_date"),
         F.when(delivered, local_delay()).alias("_delay"),
     )
-    return rows.groupBy("order_id").agg(
-        F.min("customer_id").alias("customer_id"),
+    aggregates = [
         F.bool_or("_delivered").alias("delivered"),
         F.bool_or("_late").alias("late"),
         F.min("_purchase_date").alias("purchase_date"),
         F.max("_delay").alias("delay"),
-    )
+    ]
+    if with_customer:
+        aggregates.insert(0, F.min("customer_id").alias("customer_id"))
+    return rows.groupBy("order_id").agg(*aggregates)
 
 
 def late_rows(orders: DataFrame, threshold: int = LATE_THRESHOLD_DAYS) -> DataFrame:

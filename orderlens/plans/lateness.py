@@ -40,8 +40,8 @@ def _orders(spark, data_dir):
     return read_table(spark, data_dir, "purchase_orders")
 
 
-def _facts(spark, data_dir, threshold=LATE_THRESHOLD_DAYS) -> DataFrame:
-    return order_facts(_orders(spark, data_dir), threshold)
+def _facts(spark, data_dir, threshold=LATE_THRESHOLD_DAYS, with_customer: bool = False) -> DataFrame:
+    return order_facts(_orders(spark, data_dir), threshold, with_customer)
 
 
 def order_values(lines: DataFrame) -> DataFrame:
@@ -72,7 +72,7 @@ def late_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_rate_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of delivered orders that were late and the mean delay, per buyer state."""
-    facts = _facts(spark, data_dir).where("delivered")
+    facts = _facts(spark, data_dir, with_customer=True).where("delivered")
     per_customer = facts.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("delivered_orders"),
         F.count_if("late").alias("late_orders"),
@@ -170,7 +170,7 @@ def top_late_customers(spark: SparkSession, data_dir: str, k: int = 100) -> Data
 
 def late_state_month_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late orders by state and purchase month, with per-state subtotals and a grand total."""
-    late = _facts(spark, data_dir).where("late")
+    late = _facts(spark, data_dir, with_customer=True).where("late")
     per_customer = late.groupBy("customer_id", year_month("purchase_date").alias("purchase_month")).agg(
         F.count(F.lit(1)).alias("n")
     )
@@ -180,7 +180,7 @@ def late_state_month_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seller_late_rank_in_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sellers ranked within each buyer state by late orders (ties share a rank, gaps follow)."""
-    late = _facts(spark, data_dir).where("late").select("order_id", "customer_id")
+    late = _facts(spark, data_dir, with_customer=True).where("late").select("order_id", "customer_id")
     per_pair = (
         _order_sellers(spark, data_dir)
         .join(late, "order_id")
