@@ -30,6 +30,7 @@ from orderlens.operators.deliveries import (
     project_orders,
 )
 from orderlens.operators.dimensions import with_state
+from orderlens.operators.joins import salted_join
 from orderlens.plans import duck
 from orderlens.sources.tables import read_table
 
@@ -356,7 +357,7 @@ def late_orders_per_person(spark: SparkSession, data_dir: str) -> DataFrame:
     late = late_rows(_orders(spark, data_dir)).select("customer_id", "order_id").dropDuplicates()
     people = read_table(spark, data_dir, "buyers").select("customer_id", "customer_unique_id")
     return (
-        late.join(people, "customer_id")
+        salted_join(late, people, "customer_id")
         .groupBy("customer_unique_id")
         .agg(F.count_distinct("customer_id").alias("accounts"), F.count_distinct("order_id").alias("late_orders"))
     )
@@ -395,6 +396,53 @@ def carrier_handoff_breach(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sequence_order():
+    """Event order within a customer: time, orders before triggers, then ids."""
+    return (F.col("t"), F.col("kind"), F.col("oid_asc").asc_nulls_last(), F.col("oid_desc").desc_nulls_last())
+
+
+def previous_event(events: DataFrame) -> DataFrame:
+    """For each event, the kind, trigger id and time of the event before it in its customer's sequence.
+
+    The sequence is cut into day buckets so that no task sorts all events of a
+    customer holding a large share of the data. Inside a bucket the previous
+    event comes from ``lag``; the first event of a bucket takes the last event
+    of the customer's previous non-empty bucket, found by a window over one
+    summary row per bucket.
+    """
+    in_bucket = Window.partitionBy("customer_id", "bucket").orderBy(*sequence_order())
+    ranked = events.select(
+        "customer_id",
+        "bucket",
+        "kind",
+        "oid_asc",
+        "oid_desc",
+        "t",
+        F.lag("kind").over(in_bucket).alias("prev_kind"),
+        F.lag("oid_desc").over(in_bucket).alias("prev_trigger"),
+        F.lag("t").over(in_bucket).alias("prev_t"),
+        F.lead("kind").over(in_bucket).isNull().alias("is_last"),
+    )
+    by_bucket = Window.partitionBy("customer_id").orderBy("bucket")
+    carry = ranked.where("is_last").select(
+        "customer_id",
+        "bucket",
+        F.lag("kind").over(by_bucket).alias("carry_kind"),
+        F.lag("oid_desc").over(by_bucket).alias("carry_trigger"),
+        F.lag("t").over(by_bucket).alias("carry_t"),
+    )
+    firsts = (
+        ranked.where(F.col("prev_kind").isNull())
+        .drop("prev_kind", "prev_trigger", "prev_t")
+        .join(carry, ["customer_id", "bucket"], "left")
+        .withColumnsRenamed({"carry_kind": "prev_kind", "carry_trigger": "prev_trigger", "carry_t": "prev_t"})
+    )
+    rest = ranked.where(F.col("prev_kind").isNotNull())
+    return firsts.unionByName(rest).select(
+        "customer_id", "kind", F.col("oid_asc").alias("order_id"), "prev_kind", "prev_trigger", "prev_t"
+    )
+
+
 def next_order_discount(spark: SparkSession, data_dir: str, threshold: int = LATE_THRESHOLD_DAYS) -> DataFrame:
     """Price a 10% discount on each customer's first order placed after a late delivery arrived.
 
@@ -421,18 +469,8 @@ def next_order_discount(spark: SparkSession, data_dir: str, threshold: int = LAT
         .dropDuplicates()
         .select("customer_id", "t", F.lit(0).alias("kind"), F.col("order_id").alias("oid_asc"), F.lit(None).cast("string").alias("oid_desc"))
     )
-    events = candidates.unionByName(late_deliveries)
-    sequence = Window.partitionBy("customer_id").orderBy(
-        "t", "kind", F.col("oid_asc").asc_nulls_last(), F.col("oid_desc").desc_nulls_last()
-    )
-    marked = events.select(
-        "customer_id",
-        "kind",
-        F.col("oid_asc").alias("order_id"),
-        F.lag("kind").over(sequence).alias("prev_kind"),
-        F.lag("oid_desc").over(sequence).alias("prev_trigger"),
-        F.lag("t").over(sequence).alias("prev_t"),
-    )
+    events = candidates.unionByName(late_deliveries).withColumn("bucket", F.to_date("t"))
+    marked = previous_event(events)
     nexts = marked.where((F.col("kind") == 0) & (F.col("prev_kind") == 1))
     # An order reached through two purchase-time versions keeps its latest
     # trigger, the smallest id among equally late ones.

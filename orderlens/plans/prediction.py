@@ -21,6 +21,7 @@ from orderlens.functions.charsets import repair_mojibake
 from orderlens.functions.times import local_date, local_timestamp
 from orderlens.operators.deliveries import LATE_THRESHOLD_DAYS, local_delay
 from orderlens.operators.dimensions import UNKNOWN_STATE, buyer_states
+from orderlens.operators.joins import salted_join
 from orderlens.sources.tables import read_table
 
 ORDER_CUTOFF = "2018-07-01"
@@ -87,7 +88,7 @@ def seller_history(orders: DataFrame, lines: DataFrame, cutoff: str) -> DataFram
     per_seller = pairs.join(past, "order_id").groupBy("seller_id").agg(
         F.avg("label").alias("rate"), F.count(F.lit(1)).alias("n")
     )
-    return pairs.join(per_seller, "seller_id", "left").groupBy("order_id").agg(
+    return salted_join(pairs, per_seller, "seller_id", "left").groupBy("order_id").agg(
         F.avg("rate").alias("seller_late_rate"), F.avg("n").alias("seller_orders")
     )
 
@@ -97,11 +98,10 @@ def order_features(spark: SparkSession, data_dir: str, cutoff: str = ORDER_CUTOF
     orders = delivered_orders(read_table(spark, data_dir, "purchase_orders"))
     lines = read_table(spark, data_dir, "order_lines")
     states = buyer_states(read_table(spark, data_dir, "buyers"))
-    joined = (
-        orders.join(line_features(lines), "order_id", "left")
-        .join(seller_history(orders, lines, cutoff), "order_id", "left")
-        .join(states, "customer_id", "left")
+    with_lines = orders.join(line_features(lines), "order_id", "left").join(
+        seller_history(orders, lines, cutoff), "order_id", "left"
     )
+    joined = salted_join(with_lines, states, "customer_id", "left")
     return joined.select(
         "order_id",
         "label",

@@ -22,6 +22,7 @@ from orderlens.functions.times import (
 )
 from orderlens.operators.deliveries import DELAY, LATE_THRESHOLD_DAYS, filter_status
 from orderlens.operators.dimensions import broadcast_if_small, buyer_states
+from orderlens.operators.joins import salted_join
 from orderlens.plans import duck
 from orderlens.sources.tables import read_table
 
@@ -92,15 +93,16 @@ def late_by_state_zone(
 ) -> DataFrame:
     """Late deliveries on the UTC basis, each converted with its buyer's state zone.
 
-    The order side may hold a hot customer; the join to the per-customer zone
-    map is left to a shuffle join whose skewed partitions adaptive execution
-    splits at run time.
+    The order side may hold a customer with a large share of all orders, so the
+    join to the per-customer zone map salts such hot customers.
     """
     zones = customer_zones(read_table(spark, data_dir, "buyers"), read_table(spark, data_dir, "state_zones"))
     delivered = filter_status(_orders(spark, data_dir)).select(
         "order_id", "customer_id", "order_purchase_timestamp", DELIVERY
     )
-    joined = delivered.join(zones, "customer_id", "left").withColumn("zone", F.coalesce(F.col("zone"), F.lit(default_zone)))
+    joined = salted_join(delivered, zones, "customer_id", "left").withColumn(
+        "zone", F.coalesce(F.col("zone"), F.lit(default_zone))
+    )
     p = local_to_utc(local_timestamp("order_purchase_timestamp"), F.col("zone"))
     d = local_to_utc(local_timestamp(DELIVERY), F.col("zone"))
     result = joined.select("order_id", "customer_id", "zone", day_delay(F.to_date(p), F.to_date(d)).cast("int").alias(DELAY))
