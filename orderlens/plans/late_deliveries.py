@@ -8,8 +8,6 @@ that folder; the export jobs also accept the orders log as CSV files.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,17 +15,15 @@ from orderlens.functions.seasons import SEASON_CALENDAR, season_label
 from orderlens.functions.times import (
     DEFAULT_ZONE,
     day_delay,
-    format_seconds,
     local_timestamp,
     local_to_utc,
 )
-from orderlens.operators.checks import check_row_count, check_threshold, preview_rows
+from orderlens.operators.checks import preview_rows
 from orderlens.operators.deliveries import (
     DELAY,
     DELIVERY,
     LATE_THRESHOLD_DAYS,
     ORDER_COLUMNS,
-    PURCHASE,
     SEASON,
     delivered_utc_basis,
     delivered_with_local_delay,
@@ -43,8 +39,6 @@ from orderlens.session import fresh_dir
 from orderlens.sources.files import csv_export, csv_scan, parquet_export, sql_over_view
 from orderlens.sources.tables import ORDER_LOG_COLUMNS, ORDER_TIME_COLUMNS, read_table
 
-log = logging.getLogger(__name__)
-
 BASES = ("local", "utc")
 
 
@@ -103,13 +97,13 @@ def run_late_export(
     Reads CSV files with a header as strings (a missing required column is an
     error), keeps late delivered orders on the chosen basis, overwrites
     ``export_dir`` with CSV plus header, re-reads it to verify that no row has a
-    delay at or below the threshold, logs the verdict and returns the late rows.
+    delay at or below the threshold, prints the verdict and returns the late rows.
     """
     orders = csv_scan(spark, orders_csv, ORDER_COLUMNS, lossless=True)
     late = late_result(orders, basis, zone, threshold)
     written = export_late_deliveries(late, export_dir)
     verdict = recheck_export(spark, export_dir, written, threshold).first()
-    log.info("late export (%s): %d rows, check passed: %s", basis, written, verdict["passed"])
+    print(f"late export ({basis}): {written} rows written; threshold check passed: {verdict['passed']}")
     return late
 
 
@@ -133,7 +127,7 @@ def late_report_local(spark: SparkSession, data_dir: str, threshold: int = LATE_
         F.count_if(late).alias("late_orders"),
         F.count_if(late & (delay <= F.lit(threshold))).alias("violations"),
     ).withColumn("passed", F.col("violations") == 0)
-    return summary
+    return _printed(summary) if show else summary
 
 
 def late_report_utc(
@@ -149,7 +143,7 @@ def late_report_utc(
         preview_rows(delivered, 20).show(20, truncate=False)
     delay = F.col(DELAY)
     late = delay > F.lit(threshold)
-    return delivered.agg(
+    summary = delivered.agg(
         F.count_if(late).alias("late_orders"),
         F.count_if(late & (delay <= F.lit(threshold))).alias("violations"),
         F.count_if(late & (F.col(SEASON) == "Winter_time")).alias("winter_late"),
@@ -163,6 +157,18 @@ def late_report_utc(
         "summer_late",
         "null_delay_rows",
     )
+    return _printed(summary) if show else summary
+
+
+def _printed(summary: DataFrame) -> DataFrame:
+    """Compute a one-row summary once, print the late count and verdict, and return it.
+
+    The returned frame holds the computed row, so using it does not scan the
+    orders again.
+    """
+    row = summary.first()
+    print(f"late orders: {row['late_orders']}; threshold check passed: {row['passed']}")
+    return summary.sparkSession.createDataFrame([row], summary.schema)
 
 
 def late_preview_local(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:

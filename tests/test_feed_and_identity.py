@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from orderlens.plans import identity as I
 from orderlens.plans import late_tables as LT

@@ -1,7 +1,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from orderlens.plans import order_quality as Q
 from orderlens.plans import zones as Z
