@@ -8,7 +8,7 @@ that folder; the export jobs also accept the orders log as CSV files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.seasons import SEASON_CALENDAR, season_label
@@ -55,14 +55,14 @@ def late_result(orders: DataFrame, basis: str, zone=DEFAULT_ZONE, threshold: int
 
 
 def export_late_deliveries(late: DataFrame, export_dir: str) -> int:
-    """Overwrite ``export_dir`` with the late rows as CSV plus header; return the rows written.
+    """Overwrite ``export_dir`` with the late rows as CSV plus header; return the job's row count.
 
-    The row count is observed during the write itself, so the result is not
-    computed twice. Strings are written without trimming.
+    Strings are written without trimming. The count is taken from the job's
+    own result, independently of the files, so that the re-read check can
+    compare the two.
     """
-    observed = Observation("late_export")
-    csv_export(late.observe(observed, F.count(F.lit(1)).alias("rows")), export_dir, lossless=True)
-    return int(observed.get["rows"])
+    csv_export(late, export_dir, lossless=True)
+    return late.count()
 
 
 def recheck_export(spark: SparkSession, export_dir: str, rows_expected: int, threshold: int = LATE_THRESHOLD_DAYS) -> DataFrame:

@@ -9,7 +9,7 @@ it is built-in expressions, evaluated inside the scan's code-generated stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -96,19 +96,17 @@ def encoding_audit_all_columns(spark: SparkSession, data_dir: str, tables=AUDITE
 def write_repaired_reviews(spark: SparkSession, reviews: DataFrame, table_dir: str, counts_dir: str) -> DataFrame:
     """Write a repaired copy of the reviews and per-column counts of repaired and lossy values.
 
-    The counts are observed while the table is written, so the data is read once.
+    The counts are one aggregation over the two text columns, laid out as one
+    row per column.
     """
-    observed = Observation("review_repairs")
-    metrics = []
-    for c in REVIEW_TEXT_COLUMNS:
-        cls = encoding_class(c)
-        metrics += [F.count_if(cls == "mojibake").alias(f"{c}__repaired"), F.count_if(cls == "lossy").alias(f"{c}__lossy")]
-    repaired = repair_columns(reviews.observe(observed, *metrics), REVIEW_TEXT_COLUMNS)
-    repaired.write.mode("overwrite").parquet(table_dir)
-    got = observed.get
-    counts = spark.createDataFrame(
-        [(c, int(got[f"{c}__repaired"]), int(got[f"{c}__lossy"])) for c in REVIEW_TEXT_COLUMNS],
-        "column_name string, repaired bigint, lossy bigint",
+    repair_columns(reviews, REVIEW_TEXT_COLUMNS).write.mode("overwrite").parquet(table_dir)
+    per_column = F.explode(
+        F.array(*[F.struct(F.lit(c).alias("column_name"), encoding_class(c).alias("cls")) for c in REVIEW_TEXT_COLUMNS])
+    )
+    counts = (
+        reviews.select(per_column.alias("p"))
+        .groupBy(F.col("p.column_name").alias("column_name"))
+        .agg(F.count_if(F.col("p.cls") == "mojibake").alias("repaired"), F.count_if(F.col("p.cls") == "lossy").alias("lossy"))
     )
     counts.write.mode("overwrite").parquet(counts_dir)
     return spark.read.parquet(table_dir)
