@@ -54,14 +54,14 @@ def late_result(orders: DataFrame, basis: str, zone=DEFAULT_ZONE, threshold: int
     raise ValueError(f"basis is 'local' or 'utc', got {basis!r}")
 
 
-def export_late_deliveries(late: DataFrame, export_dir: str) -> int:
+def export_late_deliveries(late: DataFrame, export_dir: str, mode: str = "errorifexists") -> int:
     """Overwrite ``export_dir`` with the late rows as CSV plus header; return the job's row count.
 
     Strings are written without trimming. The count is taken from the job's
     own result, independently of the files, so that the re-read check can
     compare the two.
     """
-    csv_export(late, export_dir, lossless=True)
+    csv_export(late, export_dir, lossless=True, mode=mode)
     return late.count()
 
 
@@ -91,17 +91,18 @@ def run_late_export(
     basis: str = "local",
     zone=DEFAULT_ZONE,
     threshold: int = LATE_THRESHOLD_DAYS,
+    mode: str = "errorifexists",
 ) -> DataFrame:
     """The export job: read the orders CSV, find late deliveries, check, and export.
 
     Reads CSV files with a header as strings (a missing required column is an
-    error), keeps late delivered orders on the chosen basis, overwrites
-    ``export_dir`` with CSV plus header, re-reads it to verify that no row has a
+    error), keeps late delivered orders on the chosen basis, writes
+    ``export_dir`` as CSV plus header (replacing it with ``mode="overwrite"``), re-reads it to verify that no row has a
     delay at or below the threshold, prints the verdict and returns the late rows.
     """
     orders = csv_scan(spark, orders_csv, ORDER_COLUMNS, lossless=True)
     late = late_result(orders, basis, zone, threshold)
-    written = export_late_deliveries(late, export_dir)
+    written = export_late_deliveries(late, export_dir, mode)
     verdict = recheck_export(spark, export_dir, written, threshold).first()
     print(f"late export ({basis}): {written} rows written; threshold check passed: {verdict['passed']}")
     return late
@@ -285,21 +286,27 @@ def late_sql_view(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
 # -- exports -----------------------------------------------------------------
 
 
-def late_parquet_export(spark: SparkSession, data_dir: str, export_dir: str | None = None) -> DataFrame:
-    """Write the local-basis late deliveries as gzip Parquet (overwriting) and read them back."""
-    target = export_dir or fresh_dir(spark, "late-parquet")
-    parquet_export(late_deliveries_local(orders_log(spark, data_dir)), target, compression="gzip")
+def late_parquet_export(spark: SparkSession, data_dir: str, export_dir: str | None = None, mode: str = "errorifexists") -> DataFrame:
+    """Write the local-basis late deliveries as gzip Parquet and read them back.
+
+    Without ``export_dir`` the job writes, in overwrite mode, to a fresh folder
+    of its own; a given folder is replaced only with ``mode="overwrite"``.
+    """
+    target, mode = (export_dir, mode) if export_dir else (fresh_dir(spark, "late-parquet"), "overwrite")
+    parquet_export(late_deliveries_local(orders_log(spark, data_dir)), target, compression="gzip", mode=mode)
     return spark.read.parquet(target)
 
 
-def orders_csv_roundtrip(spark: SparkSession, data_dir: str, single_file: bool = False, export_dir: str | None = None) -> DataFrame:
+def orders_csv_roundtrip(
+    spark: SparkSession, data_dir: str, single_file: bool = False, export_dir: str | None = None, mode: str = "errorifexists"
+) -> DataFrame:
     """Export the whole orders log as CSV with a header (overwriting) and read it back as strings.
 
     CSV trims surrounding spaces on write and reads empty values back as null;
     everything else survives.
     """
-    target = export_dir or fresh_dir(spark, "orders-csv")
-    csv_export(orders_log(spark, data_dir).select(*ORDER_LOG_COLUMNS), target, single_file=single_file)
+    target, mode = (export_dir, mode) if export_dir else (fresh_dir(spark, "orders-csv"), "overwrite")
+    csv_export(orders_log(spark, data_dir).select(*ORDER_LOG_COLUMNS), target, single_file=single_file, mode=mode)
     back = spark.read.option("header", "true").option("multiLine", "true").csv(target)
     return back.select(*ORDER_LOG_COLUMNS)
 

@@ -28,7 +28,11 @@ def late_with_month(orders: DataFrame, threshold: int = LATE_THRESHOLD_DAYS) ->
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_column: str) -> None:
-    """Write ``df`` partitioned by ``partition_column``, replacing only the partitions it holds."""
+    """Write ``df`` partitioned by ``partition_column``, replacing only the partitions it holds.
+
+    Partitions of ``path`` that ``df`` has no rows for are left untouched; this
+    is the operation's purpose, so call it only on tables meant to be updated.
+    """
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -71,6 +75,6 @@ def merge_batches(spark: SparkSession, batches, table_dir: str, threshold: int =
     for n, orders in enumerate(batches, start=1):
         batch = collapse_batch(late_deliveries_local(orders, threshold))
         path = f"{table_dir}/v{n}"
-        merge_by_key(current, batch).write.mode("overwrite").parquet(path)
+        merge_by_key(current, batch).write.parquet(path)
         current = spark.read.schema(LATE_SCHEMA).parquet(path)
     return current

@@ -36,15 +36,15 @@ def typed_orders(orders: DataFrame) -> DataFrame:
     )
 
 
-def ingest_typed(orders: DataFrame, typed_dir: str, quarantine_dir: str) -> DataFrame:
+def ingest_typed(orders: DataFrame, typed_dir: str, quarantine_dir: str, mode: str = "errorifexists") -> DataFrame:
     """Write well-formed rows typed and unusable rows, unchanged, with a reason to a quarantine.
 
     Every input row lands in exactly one of the two outputs. Returns the typed
     table read back from ``typed_dir``.
     """
     classified = first_bad_column(orders)
-    typed_orders(classified.where(F.col("reason").isNull())).write.mode("overwrite").parquet(typed_dir)
-    classified.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_dir)
+    typed_orders(classified.where(F.col("reason").isNull())).write.mode(mode).parquet(typed_dir)
+    classified.where(F.col("reason").isNotNull()).write.mode(mode).parquet(quarantine_dir)
     return orders.sparkSession.read.parquet(typed_dir)
 
 

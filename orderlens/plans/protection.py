@@ -23,7 +23,6 @@ from orderlens.functions.cipher import (
 )
 from orderlens.operators.deliveries import late_rows
 from orderlens.operators.dimensions import buyer_states
-from orderlens.session import fresh_dir
 from orderlens.sources.tables import read_table
 
 # Made-up test parameters (ASCII): AES-128 key and CBC initialization vector.
@@ -93,7 +92,7 @@ def decrypt_leniently(tokens: DataFrame, column: str, key, iv, quarantine_dir: s
     status = F.when(F.col(column).isNull(), "null").when(plain.isNotNull(), "ok").otherwise("bad")
     staged = tokens.select(id_column, F.col(column).alias("token"), plain.alias(column), status.alias("status"))
     if quarantine_dir is not None:
-        staged.where(F.col("status") == "bad").select(id_column, "token").write.mode("overwrite").parquet(quarantine_dir)
+        staged.where(F.col("status") == "bad").select(id_column, "token").write.parquet(quarantine_dir)
     return staged.select(id_column, column, "status")
 
 
@@ -108,7 +107,7 @@ def rotate_keys(tokens: DataFrame, columns, old_key, old_iv, new_key, new_iv, qu
         failed = failed | (F.col(c).isNotNull() & plain[c].isNull())
     flagged = tokens.withColumn("_failed", failed)
     if quarantine_dir is not None:
-        flagged.where("_failed").drop("_failed").write.mode("overwrite").parquet(quarantine_dir)
+        flagged.where("_failed").drop("_failed").write.parquet(quarantine_dir)
     good = flagged.where(~F.col("_failed")).drop("_failed")
     return good.withColumns({c: cbc_token(cbc_plaintext(c, old_key, old_iv), new_key, new_iv) for c in columns})
 
@@ -137,6 +136,3 @@ def pseudonymized_late_customers(spark: SparkSession, data_dir: str, key=DEMO_KE
     with_state = per_customer.join(buyer_states(read_table(spark, data_dir, "buyers")), "customer_id", "left")
     return with_state.select(cbc_token("customer_id", key, iv).alias("customer_token"), "state", "late_orders")
 
-
-def quarantine_dir_for(spark: SparkSession, label: str) -> str:
-    return fresh_dir(spark, label)

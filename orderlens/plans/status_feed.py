@@ -128,10 +128,10 @@ def order_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     base = fresh_dir(spark, "order-status-table")
     latest = latest_events(_feed(spark, data_dir))
     snapshot = log_snapshot(read_table(spark, data_dir, "purchase_orders"))
-    snapshot.write.mode("overwrite").parquet(f"{base}/v0")
+    snapshot.write.parquet(f"{base}/v0")
     current = spark.read.parquet(f"{base}/v0")
     for version in (1, 2):
-        merge_latest_status(current, latest).write.mode("overwrite").parquet(f"{base}/v{version}")
+        merge_latest_status(current, latest).write.parquet(f"{base}/v{version}")
         current = spark.read.parquet(f"{base}/v{version}")
     return current
 

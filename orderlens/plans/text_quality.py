@@ -93,13 +93,15 @@ def encoding_audit_all_columns(spark: SparkSession, data_dir: str, tables=AUDITE
     return result
 
 
-def write_repaired_reviews(spark: SparkSession, reviews: DataFrame, table_dir: str, counts_dir: str) -> DataFrame:
+def write_repaired_reviews(
+    spark: SparkSession, reviews: DataFrame, table_dir: str, counts_dir: str, mode: str = "errorifexists"
+) -> DataFrame:
     """Write a repaired copy of the reviews and per-column counts of repaired and lossy values.
 
     The counts are one aggregation over the two text columns, laid out as one
     row per column.
     """
-    repair_columns(reviews, REVIEW_TEXT_COLUMNS).write.mode("overwrite").parquet(table_dir)
+    repair_columns(reviews, REVIEW_TEXT_COLUMNS).write.mode(mode).parquet(table_dir)
     per_column = F.explode(
         F.array(*[F.struct(F.lit(c).alias("column_name"), encoding_class(c).alias("cls")) for c in REVIEW_TEXT_COLUMNS])
     )
@@ -108,7 +110,7 @@ def write_repaired_reviews(spark: SparkSession, reviews: DataFrame, table_dir: s
         .groupBy(F.col("p.column_name").alias("column_name"))
         .agg(F.count_if(F.col("p.cls") == "mojibake").alias("repaired"), F.count_if(F.col("p.cls") == "lossy").alias("lossy"))
     )
-    counts.write.mode("overwrite").parquet(counts_dir)
+    counts.write.mode(mode).parquet(counts_dir)
     return spark.read.parquet(table_dir)
 
 

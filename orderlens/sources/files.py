@@ -55,22 +55,25 @@ def csv_scan(
     return df
 
 
-def csv_export(df: DataFrame, path: str, single_file: bool = False, lossless: bool = False) -> None:
-    """Overwrite ``path`` with CSV files that carry a header line.
+def csv_export(
+    df: DataFrame, path: str, single_file: bool = False, lossless: bool = False, mode: str = "errorifexists"
+) -> None:
+    """Write ``df`` to ``path`` as CSV files that carry a header line.
 
+    An existing folder is only replaced when asked for with ``mode="overwrite"``.
     Writing is parallel; ``single_file`` gathers the rows into one part file,
     which funnels the write through one task and suits small results only.
     """
     out = df.repartition(1) if single_file else df
-    writer = out.write.mode("overwrite").option("header", "true")
+    writer = out.write.mode(mode).option("header", "true")
     if lossless:
         writer = writer.options(**LOSSLESS_CSV)
     writer.csv(path)
 
 
-def parquet_export(df: DataFrame, path: str, compression: str = "gzip") -> None:
-    """Overwrite ``path`` with Parquet files in the given compression."""
-    df.write.mode("overwrite").option("compression", compression).parquet(path)
+def parquet_export(df: DataFrame, path: str, compression: str = "gzip", mode: str = "errorifexists") -> None:
+    """Write ``df`` to ``path`` as Parquet in the given compression (``mode="overwrite"`` replaces it)."""
+    df.write.mode(mode).option("compression", compression).parquet(path)
 
 
 def sql_over_view(df: DataFrame, query: str, args: dict | None = None) -> DataFrame:
