@@ -82,6 +82,37 @@ def with_local_delay(df: DataFrame, out: str = DELAY) -> DataFrame:
     return df.withColumn(out, local_delay())
 
 
+def delay_days(df: DataFrame, start: str = PURCHASE, end: str = DELIVERY, out: str = DELAY) -> DataFrame:
+    """Add ``out``: calendar days from the date of ``start`` to the date of ``end``.
+
+    Works on raw strings (by the date rule), dates or ``timestamp_ntz`` values;
+    the time of day never matters.
+    """
+    fields = {f.name: f.dataType.typeName() for f in df.schema.fields}
+
+    def as_date(c):
+        return local_date(c) if fields.get(c) == "string" else F.to_date(F.col(c))
+
+    return df.withColumn(out, day_delay(as_date(start), as_date(end)).cast("int"))
+
+
+def normalize_to_utc(df: DataFrame, columns: Sequence[str], zone=DEFAULT_ZONE) -> DataFrame:
+    """Replace wall-clock string columns by their UTC ``timestamp_ntz`` (zone name or zone column)."""
+    return df.withColumns({c: local_to_utc(local_timestamp(c), zone) for c in columns})
+
+
+def label_season(
+    df: DataFrame, column: str, intervals: Sequence = SEASON_CALENDAR, default: str = "Summer_time", out: str = SEASON
+) -> DataFrame:
+    """Add ``out``: the label of the first closed interval holding ``column``, else ``default``."""
+    return df.withColumn(out, season_label(F.col(column), intervals, default))
+
+
+def format_timestamps(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Render ``timestamp_ntz`` columns as ``yyyy-MM-dd HH:mm:ss`` text, dropping fractions."""
+    return df.withColumns({c: format_seconds(c) for c in columns})
+
+
 def filter_late(df: DataFrame, threshold: int = LATE_THRESHOLD_DAYS, column: str = DELAY) -> DataFrame:
     """Keep rows whose delay is strictly above the threshold; null delays drop."""
     return df.where(F.col(column) > F.lit(threshold))

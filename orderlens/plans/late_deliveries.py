@@ -18,6 +18,9 @@ from orderlens.functions.times import (
     local_timestamp,
     local_to_utc,
 )
+from orderlens.operators.checks import compare_time_bases as compare_bases
+from orderlens.operators.checks import late_report_local as report_local
+from orderlens.operators.checks import late_report_utc as report_utc
 from orderlens.operators.checks import preview_rows
 from orderlens.operators.deliveries import (
     DELAY,
@@ -117,18 +120,11 @@ def late_report_local(spark: SparkSession, data_dir: str, threshold: int = LATE_
     Returns one row: delivered_rows, null_delay_rows, late_orders, violations, passed.
     All counts come from one aggregation over one scan.
     """
-    delivered = delivered_with_local_delay(orders_log(spark, data_dir))
+    preview, summary = report_local(orders_log(spark, data_dir), threshold)
     if show:
-        preview_rows(delivered, 20).show(20, truncate=False)
-    delay = F.col(DELAY)
-    late = delay > F.lit(threshold)
-    summary = delivered.agg(
-        F.count(F.lit(1)).alias("delivered_rows"),
-        F.count_if(delay.isNull()).alias("null_delay_rows"),
-        F.count_if(late).alias("late_orders"),
-        F.count_if(late & (delay <= F.lit(threshold))).alias("violations"),
-    ).withColumn("passed", F.col("violations") == 0)
-    return _printed(summary) if show else summary
+        preview.show(20, truncate=False)
+        return _printed(summary)
+    return summary
 
 
 def late_report_utc(
@@ -139,26 +135,11 @@ def late_report_utc(
     show: bool = True,
 ) -> DataFrame:
     """Report on the UTC basis with season labels: preview, late count split by label, check."""
-    delivered = delivered_utc_basis(orders_log(spark, data_dir), zone)
+    preview, summary = report_utc(orders_log(spark, data_dir), zone, threshold)
     if show:
-        preview_rows(delivered, 20).show(20, truncate=False)
-    delay = F.col(DELAY)
-    late = delay > F.lit(threshold)
-    summary = delivered.agg(
-        F.count_if(late).alias("late_orders"),
-        F.count_if(late & (delay <= F.lit(threshold))).alias("violations"),
-        F.count_if(late & (F.col(SEASON) == "Winter_time")).alias("winter_late"),
-        F.count_if(late & (F.col(SEASON) == "Summer_time")).alias("summer_late"),
-        F.count_if(delay.isNull()).alias("null_delay_rows"),
-    ).select(
-        "late_orders",
-        "violations",
-        (F.col("violations") == 0).alias("passed"),
-        "winter_late",
-        "summer_late",
-        "null_delay_rows",
-    )
-    return _printed(summary) if show else summary
+        preview.show(20, truncate=False)
+        return _printed(summary)
+    return summary
 
 
 def _printed(summary: DataFrame) -> DataFrame:
@@ -226,21 +207,7 @@ def late_count_check(
 
 def compare_time_bases(spark: SparkSession, data_dir: str, zone=DEFAULT_ZONE, threshold: int = LATE_THRESHOLD_DAYS) -> DataFrame:
     """Late counts on both bases and the orders late on only one, in one scan and one aggregation."""
-    orders = filter_status(project_orders(orders_log(spark, data_dir)))
-    purchase_utc, delivery_utc = utc_times(zone)
-    local_late = F.coalesce(local_delay() > F.lit(threshold), F.lit(False))
-    utc_late = F.coalesce(
-        day_delay(F.to_date(purchase_utc), F.to_date(delivery_utc)) > F.lit(threshold), F.lit(False)
-    )
-    flagged = orders.select(local_late.alias("l"), utc_late.alias("u"))
-    return flagged.agg(
-        F.count(F.lit(1)).alias("delivered_rows"),
-        F.count_if("l").alias("late_local"),
-        F.count_if("u").alias("late_utc"),
-        F.count_if(F.col("l") & ~F.col("u")).alias("late_local_only"),
-        F.count_if(F.col("u") & ~F.col("l")).alias("late_utc_only"),
-        F.count_if(F.col("l") & F.col("u")).alias("late_both"),
-    )
+    return compare_bases(orders_log(spark, data_dir), zone, threshold)
 
 
 def late_export_recheck(spark: SparkSession, data_dir: str, zone=DEFAULT_ZONE, threshold: int = LATE_THRESHOLD_DAYS) -> DataFrame:

@@ -11,58 +11,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
-from orderlens.functions.charsets import encoding_class, reinterpret_latin1_as_utf8, repair_mojibake
+from orderlens.functions.charsets import encoding_class, repair_mojibake
 from orderlens.functions.times import stripped
 from orderlens.operators.dimensions import UNKNOWN_STATE, normalized_state
+from orderlens.operators.text import (
+    audit_encoding,
+    audit_table_columns,
+    reinterpret_charset,
+    repair_encoding,
+)
 from orderlens.session import fresh_dir
 from orderlens.sources.tables import read_table
 
 REVIEW_TEXT_COLUMNS = ("review_comment_title", "review_comment_message")
-
-# Identifier columns excluded from the all-columns audit.
-ID_COLUMNS = ("customer_id", "customer_unique_id", "review_id", "order_id")
 AUDITED_TABLES = ("buyers", "buyer_contacts", "order_reviews")
 
 
-def reinterpret_columns(df: DataFrame, columns) -> DataFrame:
-    """Blind charset fix: every value of ``columns`` re-read from Latin-1 bytes as UTF-8."""
-    return df.withColumns({c: reinterpret_latin1_as_utf8(c) for c in columns})
-
-
-def repair_columns(df: DataFrame, columns) -> DataFrame:
-    """Repair values classed as mojibake in ``columns``; leave everything else untouched."""
-    return df.withColumns({c: repair_mojibake(c) for c in columns})
-
-
-def audit_encoding(df: DataFrame, column: str, by=()) -> DataFrame:
-    """Values per group and encoding class, and how many the blind fix would change."""
-    value = F.col(column)
-    changed = F.coalesce(reinterpret_latin1_as_utf8(value) != value, F.lit(False))
-    return df.groupBy(*by, encoding_class(value).alias("encoding_class")).agg(
-        F.count(F.lit(1)).alias("values"), F.count_if(changed).alias("would_change")
-    )
-
-
-def text_columns(df: DataFrame, exclude=ID_COLUMNS) -> list[str]:
-    return [f.name for f in df.schema.fields if isinstance(f.dataType, StringType) and f.name not in exclude]
-
-
-def audit_table_columns(df: DataFrame, table_name: str, exclude=ID_COLUMNS) -> DataFrame:
-    """Values per (column, encoding class) for every text column, from one scan of the table."""
-    columns = text_columns(df, exclude)
-    pairs = F.explode(
-        F.array(*[F.struct(F.lit(c).alias("column_name"), encoding_class(c).alias("encoding_class")) for c in columns])
-    )
-    return (
-        df.select(pairs.alias("p"))
-        .groupBy(F.col("p.column_name").alias("column_name"), F.col("p.encoding_class").alias("encoding_class"))
-        .agg(F.count(F.lit(1)).alias("values"))
-        .select(F.lit(table_name).alias("table_name"), "column_name", "encoding_class", "values")
-    )
-
-
 def _reviews(spark, data_dir):
     return read_table(spark, data_dir, "order_reviews")
 
@@ -70,13 +35,13 @@ def _reviews(spark, data_dir):
 def reinterpret_review_charset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both review text columns with the blind Latin-1 to UTF-8 fix applied to every value."""
     reviews = _reviews(spark, data_dir).select("review_id", "order_id", *REVIEW_TEXT_COLUMNS)
-    return reinterpret_columns(reviews, REVIEW_TEXT_COLUMNS)
+    return reinterpret_charset(reviews, REVIEW_TEXT_COLUMNS)
 
 
 def repair_review_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both review text columns with mojibake repaired and every other value kept."""
     reviews = _reviews(spark, data_dir).select("review_id", "order_id", *REVIEW_TEXT_COLUMNS)
-    return repair_columns(reviews, REVIEW_TEXT_COLUMNS)
+    return repair_encoding(reviews, REVIEW_TEXT_COLUMNS)
 
 
 def audit_review_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +66,7 @@ def write_repaired_reviews(
     The counts are one aggregation over the two text columns, laid out as one
     row per column.
     """
-    repair_columns(reviews, REVIEW_TEXT_COLUMNS).write.mode(mode).parquet(table_dir)
+    repair_encoding(reviews, REVIEW_TEXT_COLUMNS).write.mode(mode).parquet(table_dir)
     per_column = F.explode(
         F.array(*[F.struct(F.lit(c).alias("column_name"), encoding_class(c).alias("cls")) for c in REVIEW_TEXT_COLUMNS])
     )

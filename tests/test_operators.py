@@ -87,3 +87,50 @@ def test_checks(spark, orders):
     assert r.non_empty and r.matches_expected
     assert checks.check_row_count(late).first().matches_expected is None
     assert checks.preview_rows(orders, 3, order_by=["order_id"]).count() == 3
+
+
+def test_inventory_operators_compose_the_utc_pipeline(spark, orders):
+    from orderlens.operators.deliveries import (
+        attach_timezone,
+        delay_days,
+        filter_late,
+        filter_status,
+        format_timestamps,
+        label_season,
+        normalize_to_utc,
+    )
+
+    cols = ["order_purchase_timestamp", "order_delivered_customer_date"]
+    staged = normalize_to_utc(attach_timezone(filter_status(orders)), cols, zone="America/Sao_Paulo")
+    staged = label_season(staged, "order_delivered_customer_date")
+    staged = delay_days(staged)
+    composed = format_timestamps(filter_late(staged), cols).drop("timezone")
+    expected = late_deliveries_utc(orders)
+    got = sorted(composed.select(*expected.columns).collect(), key=repr)
+    assert got == sorted(expected.collect(), key=repr)
+    local = delay_days(orders).where("delivery_delay_in_days > 10 and order_status = 'delivered'")
+    assert local.count() == late_deliveries_local(orders).count()
+
+
+def test_report_operators_return_preview_and_summary(spark, orders):
+    preview, summary = checks.late_report_local(orders)
+    assert preview.count() <= 20
+    row = summary.first()
+    assert row.late_orders == late_deliveries_local(orders).count() and row.passed
+    preview_utc, summary_utc = checks.late_report_utc(orders)
+    assert preview_utc.columns[:4] == ["order_id", "customer_id", "order_status", "daylight_saving_time"]
+    s = summary_utc.first()
+    assert s.winter_late + s.summer_late == s.late_orders
+    both = checks.compare_time_bases(orders).first()
+    assert both.late_local - both.late_local_only == both.late_both == both.late_utc - both.late_utc_only
+
+
+def test_cipher_audit_operator_in_both_modes(spark):
+    from orderlens.operators.protection import audit_cipher_roundtrip
+
+    # Made-up review texts: mojibake, correct accents, ASCII and a null.
+    df = spark.createDataFrame([(1, "caf\xc3\xa9"), (1, "caf\xe9"), (2, "plain"), (2, None)], "g int, m string")
+    for iv in ("fedcba9876543210", None):
+        rows = {r.g: r for r in audit_cipher_roundtrip(df, "m", "0123456789abcdef", iv, by=("g",)).collect()}
+        assert (rows[1].values, rows[1].charset_changed, rows[1].cipher_mismatch) == (2, 2, 0)
+        assert (rows[2].values, rows[2].charset_changed, rows[2].cipher_mismatch) == (1, 0, 0)

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.charsets import encoding_class, reinterpret_latin1_as_utf8, repair_mojibake
 from orderlens.functions.cipher import cbc_plaintext, cbc_token, gcm_plaintext, gcm_token
 from orderlens.plans import protection as P
+from orderlens.operators.text import text_columns
 from orderlens.plans import text_quality as T
 
 
@@ -81,7 +82,7 @@ def test_all_columns_audit_matches_python(spark, mid_dir):
     expect = {}
     for table in T.AUDITED_TABLES:
         df = spark.read.parquet(f"{mid_dir}/{table}.parquet")
-        cols = T.text_columns(df)
+        cols = text_columns(df)
         for row in df.select(*cols).collect():
             for c in cols:
                 key = (table, c, py_class(row[c]))
