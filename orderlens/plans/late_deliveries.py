@@ -274,7 +274,7 @@ def orders_csv_roundtrip(
     """
     target, mode = (export_dir, mode) if export_dir else (fresh_dir(spark, "orders-csv"), "overwrite")
     csv_export(orders_log(spark, data_dir).select(*ORDER_LOG_COLUMNS), target, single_file=single_file, mode=mode)
-    back = spark.read.option("header", "true").option("multiLine", "true").csv(target)
+    back = csv_scan(spark, target, multiline=True)
     return back.select(*ORDER_LOG_COLUMNS)
 
 

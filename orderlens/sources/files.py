@@ -7,14 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Reader and writer settings that keep strings exactly as they are: no trimming,
-# quotes escaped by doubling, and values that may span lines.
+# Reader and writer settings that keep strings exactly as they are: no trimming
+# and quotes escaped by doubling. Values containing line breaks are written
+# quoted; reading them back needs ``multiline``, which makes every file one
+# task, so it is only switched on where such values are expected.
 LOSSLESS_CSV = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "escape": '"',
-    "multiLine": "true",
 }
 
 
@@ -39,14 +40,16 @@ def csv_scan(
     path: str,
     required: Sequence[str] = (),
     lossless: bool = False,
+    multiline: bool = False,
 ) -> DataFrame:
     """Read CSV files with a header as all-string columns, bound by header name.
 
     No type inference: every column is a nullable string. Columns are matched
     by name, never position, so reordered or extra columns are accepted; a
     missing required column is an error. ``lossless`` keeps surrounding spaces.
+    Files are split across tasks unless ``multiline`` (quoted line breaks) is on.
     """
-    reader = spark.read.option("header", "true").option("inferSchema", "false")
+    reader = spark.read.option("header", "true").option("inferSchema", "false").option("multiLine", str(multiline).lower())
     if lossless:
         reader = reader.options(**LOSSLESS_CSV)
     df = reader.csv(path)
