@@ -5,9 +5,9 @@ shared by many accounts adds one edge per account instead of all pairs between
 them. Connected components are found by iterative minimum-label propagation:
 every value takes the smallest label of its accounts, every account the
 smallest label of its values, until nothing changes. Each round is two
-aggregations and two joins; the labels are checkpointed to the shared
-checkpoint folder each round so lineage stays short and a lost executor only
-costs the current round.
+aggregations and two joins; the labels are written to the shared checkpoint
+folder each round, so lineage stays short and a lost executor only costs the
+current round.
 """
 
 from __future__ import annotations
@@ -38,7 +38,7 @@ def account_links(buyers: DataFrame, contacts: DataFrame) -> DataFrame:
 
 def connected_accounts(accounts: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """Label every account with the smallest account id of its connected component."""
-    labels = cut_lineage(accounts.select("customer_id", F.col("customer_id").alias("label")))
+    labels = accounts.select("customer_id", F.col("customer_id").alias("label"))
     for _ in range(max_rounds):
         link_label = edges.join(labels, "customer_id").groupBy("link").agg(F.min("label").alias("label"))
         offered = edges.join(link_label, "link").groupBy("customer_id").agg(F.min("label").alias("offer"))
@@ -47,7 +47,7 @@ def connected_accounts(accounts: DataFrame, edges: DataFrame, max_rounds: int =
             F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
             (F.col("offer") < F.col("label")).alias("moved"),
         )
-        updated = cut_lineage(updated)
+        updated = cut_lineage(updated, "identity-labels")
         labels = updated.select("customer_id", "label")
         if updated.where("moved").isEmpty():
             return labels

@@ -44,10 +44,15 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/orderlens/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize an iterative result in the shared checkpoint folder.
+def cut_lineage(df: DataFrame, label: str = "lineage") -> DataFrame:
+    """Write an intermediate result as Parquet under the shared folder and read it back.
 
-    Reliable checkpoints survive the loss of executors, unlike cached blocks.
+    The returned frame starts from files that survive the loss of executors,
+    unlike cached blocks, and its plan no longer carries earlier iterations.
+    Unlike ``checkpoint()``, which computes an uncached result twice, this
+    runs one job and stores the rows in a columnar format.
     """
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = fresh_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
