@@ -1,26 +1,26 @@
 """Streaming jobs over the order status feed.
 
 The feed arrives in ingestion order, and events may arrive up to 14 days after
-they happened. Every query here:
-
-* reads the feed folder as a file stream with a fixed schema;
-* drops resent events with a watermark on event time (``changed_at``), so the
-  dedup state only keeps the last 14 days of event time plus one key per
-  event;
-* keeps its progress in a checkpoint folder, so it can be stopped and resumed.
-
-Queries that maintain a keyed table (current order state, first delivery
-event per order, deliveries per day and order) run an aggregation in update
-mode and write each micro-batch's changed rows to a partition named after the
-batch id. Writing a batch again replaces that partition, so replays after a
-failure are idempotent; the table's current content is the latest row per key.
+they happened. Every query here reads the feed folder as a file stream with a
+fixed schema and keeps its progress in a checkpoint folder, so it can be
+stopped and resumed.
+
+Resent events are dropped with a watermark on event time (``changed_at``): the
+dedup state holds only the last 14 days of event time, one key per event.
+That is the only streaming state. Keyed results (current order state,
+deliveries per day and order, first delivery per order) are written as
+partial aggregates: each micro-batch summarizes its own events per key and
+writes them to a partition named after the batch id, and readers merge the
+partials (sums, minimums, maximums). Writing a batch again replaces that
+partition, so replays after a failure are idempotent, and no per-order state
+accumulates in the stream however many orders there are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -48,28 +48,28 @@ def distinct_events(events: DataFrame, lateness: str = MAX_LATENESS) -> DataFram
     return events.withWatermark("changed_at", lateness).dropDuplicates(["update_id", "changed_at"])
 
 
-# -- keyed tables written batch by batch ----------------------------------------
+# -- partial aggregates written batch by batch ----------------------------------------
 
 
-def batch_partition_writer(table_dir: str):
-    """A ``foreachBatch`` function writing each micro-batch to its own batch-id partition."""
+def partial_writer(table_dir: str, summarize: Callable[[DataFrame], DataFrame]):
+    """A ``foreachBatch`` function writing each micro-batch's summary to its own batch-id partition."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_dir}/{BATCH_COLUMN}={batch_id}")
+        summarize(batch).write.mode("overwrite").parquet(f"{table_dir}/{BATCH_COLUMN}={batch_id}")
 
     return write
 
 
-def current_rows(spark: SparkSession, table_dir: str, keys: Sequence[str], schema: str) -> DataFrame:
-    """The latest row per key over all batch partitions of a keyed table."""
-    rows = spark.read.schema(f"{schema}, {BATCH_COLUMN} bigint").parquet(table_dir)
-    newest = Window.partitionBy(*keys).orderBy(F.col(BATCH_COLUMN).desc())
-    return rows.withColumn("_rank", F.row_number().over(newest)).where("_rank = 1").drop("_rank", BATCH_COLUMN)
+def read_partials(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(table_dir)
 
 
-def _start(df: DataFrame, sink, checkpoint_dir: str, mode: str, processing_time: str | None) -> StreamingQuery:
-    writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint_dir)
-    writer = sink(writer)
+def _start(df: DataFrame, table_dir: str, summarize, checkpoint_dir: str, processing_time: str | None) -> StreamingQuery:
+    writer = (
+        df.writeStream.outputMode("append")
+        .option("checkpointLocation", checkpoint_dir)
+        .foreachBatch(partial_writer(table_dir, summarize))
+    )
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)
     return writer.start()
@@ -81,7 +81,10 @@ def _start(df: DataFrame, sink, checkpoint_dir: str, mode: str, processing_time:
 def start_feed_dedup(spark, input_dir: str, output_dir: str, checkpoint_dir: str, processing_time=None) -> StreamingQuery:
     """Append each distinct event once to a Parquet folder (exactly once through the sink's log)."""
     events = distinct_events(feed_stream(spark, input_dir))
-    return _start(events, lambda w: w.format("parquet").option("path", output_dir), checkpoint_dir, "append", processing_time)
+    writer = events.writeStream.format("parquet").option("path", output_dir).option("checkpointLocation", checkpoint_dir)
+    if processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.outputMode("append").start()
 
 
 def read_feed_dedup(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -90,55 +93,70 @@ def read_feed_dedup(spark: SparkSession, output_dir: str) -> DataFrame:
 
 # -- current state of each order -------------------------------------------------
 
-ORDER_STATE_SCHEMA = "order_id string, order_status string, changed_at timestamp, first_changed_at timestamp, events bigint"
+ORDER_STATE_PARTIALS = (
+    "order_id string, latest struct<changed_at: timestamp, update_id: bigint, order_status: string>, "
+    "first_changed_at timestamp, events bigint"
+)
 
 
-def order_state_updates(events: DataFrame) -> DataFrame:
-    """Per order: latest status and time (greatest changed_at, then update_id), first time, event count."""
+def summarize_order_state(events: DataFrame) -> DataFrame:
+    """Per order in a batch: latest event (greatest changed_at, then update_id), first time, event count."""
     latest = F.max(F.struct(F.col("changed_at"), F.col("update_id"), F.col("order_status")))
     return events.groupBy("order_id").agg(
         latest.alias("latest"), F.min("changed_at").alias("first_changed_at"), F.count(F.lit(1)).alias("events")
-    ).select(
-        "order_id",
-        F.col("latest.order_status").alias("order_status"),
-        F.col("latest.changed_at").alias("changed_at"),
-        "first_changed_at",
-        "events",
     )
 
 
 def start_order_state(spark, input_dir: str, table_dir: str, checkpoint_dir: str, processing_time=None) -> StreamingQuery:
-    updates = order_state_updates(distinct_events(feed_stream(spark, input_dir)))
-    return _start(updates, lambda w: w.foreachBatch(batch_partition_writer(table_dir)), checkpoint_dir, "update", processing_time)
+    events = distinct_events(feed_stream(spark, input_dir))
+    return _start(events, table_dir, summarize_order_state, checkpoint_dir, processing_time)
 
 
 def read_order_state(spark: SparkSession, table_dir: str) -> DataFrame:
-    return current_rows(spark, table_dir, ["order_id"], ORDER_STATE_SCHEMA)
+    """Each order's current status: the merge of all batch summaries.
+
+    A late event older than the current latest never replaces it, since the
+    merge keeps the greatest (changed_at, update_id).
+    """
+    partials = read_partials(spark, table_dir, ORDER_STATE_PARTIALS)
+    merged = partials.groupBy("order_id").agg(
+        F.max("latest").alias("latest"), F.min("first_changed_at").alias("first_changed_at"), F.sum("events").alias("events")
+    )
+    return merged.select(
+        "order_id",
+        F.col("latest.order_status").alias("order_status"),
+        F.col("latest.changed_at").alias("changed_at"),
+        "first_changed_at",
+        "events",
+    )
 
 
 # -- deliveries per day ------------------------------------------------------------
 
-DAILY_SCHEMA = "window struct<start: timestamp, end: timestamp>, order_id string, deliveries bigint"
+DAILY_PARTIALS = "window struct<start: timestamp, end: timestamp>, order_id string, deliveries bigint"
 
 
-def delivered_per_day_order(events: DataFrame) -> DataFrame:
-    """Delivery events per UTC calendar day of event time and order.
+def summarize_deliveries(events: DataFrame) -> DataFrame:
+    """Delivery events per UTC calendar day of event time and order, within one batch.
 
-    Day windows are aligned to UTC midnight; a late event still lands in its
-    own day, and a day's state is dropped once the watermark passes it.
+    Day windows are aligned to UTC midnight, so a late event lands in its own day.
     """
     delivered = events.where(F.col("order_status") == DELIVERED)
     return delivered.groupBy(F.window("changed_at", "1 day"), "order_id").agg(F.count(F.lit(1)).alias("deliveries"))
 
 
 def start_delivered_per_day(spark, input_dir: str, table_dir: str, checkpoint_dir: str, processing_time=None) -> StreamingQuery:
-    counts = delivered_per_day_order(distinct_events(feed_stream(spark, input_dir)))
-    return _start(counts, lambda w: w.foreachBatch(batch_partition_writer(table_dir)), checkpoint_dir, "update", processing_time)
+    events = distinct_events(feed_stream(spark, input_dir))
+    return _start(events, table_dir, summarize_deliveries, checkpoint_dir, processing_time)
 
 
 def read_delivered_per_day(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per day: distinct delivery events and distinct orders delivered."""
-    per_order = current_rows(spark, table_dir, ["window", "order_id"], DAILY_SCHEMA)
+    per_order = (
+        read_partials(spark, table_dir, DAILY_PARTIALS)
+        .groupBy("window", "order_id")
+        .agg(F.sum("deliveries").alias("deliveries"))
+    )
     return per_order.groupBy("window").agg(
         F.sum("deliveries").alias("deliveries"), F.count(F.lit(1)).alias("orders")
     ).select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "deliveries", "orders")
@@ -147,7 +165,7 @@ def read_delivered_per_day(spark: SparkSession, table_dir: str) -> DataFrame:
 # -- late-delivery alerts -----------------------------------------------------------
 
 PURCHASE_LOOKUP_SCHEMA = "order_id string, purchase_utc_date date"
-ALERT_STATE_SCHEMA = "order_id string, purchase_utc_date date, delivered_at timestamp, update_id bigint"
+ALERT_PARTIALS = "order_id string, purchase_utc_date date, first struct<changed_at: timestamp, update_id: bigint>"
 
 
 def purchase_lookup(orders: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
@@ -162,29 +180,33 @@ def purchase_lookup(orders: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     )
 
 
-def first_delivery_updates(events: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Per order known to the log: its earliest delivery event (ties: smallest update_id)."""
-    delivered = events.where(F.col("order_status") == DELIVERED).join(lookup, "order_id")
-    first = F.min(F.struct(F.col("changed_at"), F.col("update_id")))
-    return delivered.groupBy("order_id", "purchase_utc_date").agg(first.alias("first")).select(
-        "order_id", "purchase_utc_date", F.col("first.changed_at").alias("delivered_at"), F.col("first.update_id").alias("update_id")
+def summarize_first_delivery(events: DataFrame) -> DataFrame:
+    """Per order in a batch: its earliest delivery event (ties: smallest update_id)."""
+    return events.groupBy("order_id", "purchase_utc_date").agg(
+        F.min(F.struct(F.col("changed_at"), F.col("update_id"))).alias("first")
     )
 
 
 def start_late_alerts(spark, input_dir: str, lookup_dir: str, table_dir: str, checkpoint_dir: str, processing_time=None) -> StreamingQuery:
     """Track each order's first delivery event, joined to the purchase lookup written at ``lookup_dir``.
 
-    The lookup is materialized once before the stream starts, so each
-    micro-batch joins against files instead of re-aggregating the order log.
+    The join to the order log is a stream-static join against a lookup that is
+    materialized once before the stream starts. A minimum is unaffected by
+    resent events, so this query keeps no streaming state at all.
     """
     lookup = spark.read.schema(PURCHASE_LOOKUP_SCHEMA).parquet(lookup_dir)
-    updates = first_delivery_updates(distinct_events(feed_stream(spark, input_dir)), lookup)
-    return _start(updates, lambda w: w.foreachBatch(batch_partition_writer(table_dir)), checkpoint_dir, "update", processing_time)
+    delivered = feed_stream(spark, input_dir).where(F.col("order_status") == DELIVERED).join(lookup, "order_id")
+    return _start(delivered, table_dir, summarize_first_delivery, checkpoint_dir, processing_time)
 
 
 def read_late_alerts(spark: SparkSession, table_dir: str, threshold: int = LATE_THRESHOLD_DAYS) -> DataFrame:
     """Orders delivered more than ``threshold`` UTC calendar days after purchase."""
-    state = current_rows(spark, table_dir, ["order_id"], ALERT_STATE_SCHEMA)
-    delay = F.datediff(utc_date_of_instant("delivered_at"), F.col("purchase_utc_date"))
-    alerts = state.select("order_id", "delivered_at", delay.cast("int").alias("delay_days"))
+    first = (
+        read_partials(spark, table_dir, ALERT_PARTIALS)
+        .groupBy("order_id", "purchase_utc_date")
+        .agg(F.min("first").alias("first"))
+    )
+    delivered_at = F.col("first.changed_at")
+    delay = F.datediff(utc_date_of_instant(delivered_at), F.col("purchase_utc_date"))
+    alerts = first.select("order_id", delivered_at.alias("delivered_at"), delay.cast("int").alias("delay_days"))
     return alerts.where(F.col("delay_days") > F.lit(threshold))
