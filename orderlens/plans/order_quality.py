@@ -75,8 +75,9 @@ def time_problems(orders: DataFrame) -> DataFrame:
             F.struct(F.lit("order_status").alias("column_name"), F.lit("status_variant").alias("reason"), status.alias("value")),
         ),
     ]
-    found = F.filter(F.array(*problems), lambda p: p.isNotNull())
-    return orders.select("order_id", F.explode(found).alias("p")).select("order_id", "p.column_name", "p.reason", "p.value")
+    # explode, then drop the empty slots: unlike a lambda filter, this stays in generated code
+    exploded = orders.select("order_id", F.explode(F.array(*problems)).alias("p"))
+    return exploded.where(F.col("p").isNotNull()).select("order_id", "p.column_name", "p.reason", "p.value")
 
 
 def order_time_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
