@@ -4,8 +4,11 @@ Accounts and link values form a bipartite graph (account - value), so a value
 shared by many accounts adds one edge per account instead of all pairs between
 them. Connected components are found by iterative minimum-label propagation:
 every value takes the smallest label of its accounts, every account the
-smallest label of its values, until nothing changes. Each round is two
-aggregations and two joins; the labels are written to the shared checkpoint
+smallest label of its values, and then the label of its label (pointer
+jumping, which shortens chains of labels geometrically, so the number of
+rounds grows with the logarithm of a component's diameter rather than the
+diameter). Rounds repeat until nothing changes. Each round is two
+aggregations and three joins; the labels are written to the shared checkpoint
 folder each round, so lineage stays short and a lost executor only costs the
 current round.
 """
@@ -42,10 +45,17 @@ def connected_accounts(accounts: DataFrame, edges: DataFrame, max_rounds: int =
     for _ in range(max_rounds):
         link_label = edges.join(labels, "customer_id").groupBy("link").agg(F.min("label").alias("label"))
         offered = edges.join(link_label, "link").groupBy("customer_id").agg(F.min("label").alias("offer"))
-        updated = labels.join(offered, "customer_id", "left").select(
+        propagated = labels.join(offered, "customer_id", "left").select(
             "customer_id",
-            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.col("offer") < F.col("label")).alias("moved"),
+            "label",
+            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("new_label"),
+        )
+        # Every label is an account of the same component, so its own label may be smaller still.
+        jumps = labels.select(F.col("customer_id").alias("new_label"), F.col("label").alias("jump"))
+        updated = propagated.join(jumps, "new_label", "left").select(
+            "customer_id",
+            F.least(F.col("new_label"), F.coalesce(F.col("jump"), F.col("new_label"))).alias("label"),
+            (F.least(F.col("new_label"), F.coalesce(F.col("jump"), F.col("new_label"))) < F.col("label")).alias("moved"),
         )
         updated = cut_lineage(updated, "identity-labels")
         labels = updated.select("customer_id", "label")

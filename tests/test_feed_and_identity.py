@@ -39,6 +39,20 @@ def test_clusters_follow_links_transitively(spark):
     assert got == {"a": "a", "b": "a", "c": "a", "f": "a", "d": "d", "e": "e"}
 
 
+def test_long_chain_converges_to_its_smallest_account(spark):
+    # Made-up chain: account k shares a phone with account k+1, ids descending along the chain.
+    n = 40
+    ids = [f"acc{n - k:03d}" for k in range(n)]
+    buyers = spark.createDataFrame([(a, f"person-{a}") for a in ids], "customer_id string, customer_unique_id string")
+    contacts = spark.createDataFrame(
+        [(ids[k], None, f"phone-{k}") for k in range(n - 1)] + [(ids[k + 1], None, f"phone-{k}") for k in range(n - 1)],
+        "customer_id string, email string, phone string",
+    )
+    accounts = buyers.select("customer_id")
+    got = {r.customer_id: r.label for r in I.connected_accounts(accounts, I.account_links(buyers, contacts)).collect()}
+    assert set(got.values()) == {min(ids)} and len(got) == n
+
+
 def test_partition_overwrite_replaces_only_present_months(spark, tmp_path):
     path = str(tmp_path / "late")
     schema = LT.LATE_SCHEMA + ", purchase_month string"
