@@ -69,6 +69,29 @@ def review_answer_lag_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def seller_delay_percentiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
+    """Per seller: delivered orders with a known delay and the approximate median, 90th and 99th
+    percentile of their local delay, to rank sellers by their slowest deliveries.
+
+    Each order counts once per seller (its largest delivered delay). The
+    quantile sketch is built per task and merged, so a seller with a large
+    share of all lines does not gather its rows in one place.
+    """
+    facts = order_facts(read_table(spark, data_dir, "purchase_orders")).where(
+        F.col("delivered") & F.col("delay").isNotNull()
+    )
+    pairs = read_table(spark, data_dir, "order_lines").select("order_id", "seller_id").dropDuplicates()
+    per_seller = pairs.join(facts.select("order_id", "delay"), "order_id")
+    q = F.percentile_approx("delay", [0.5, 0.9, 0.99], accuracy)
+    return per_seller.groupBy("seller_id").agg(F.count(F.lit(1)).alias("orders"), q.alias("q")).select(
+        "seller_id",
+        "orders",
+        F.col("q")[0].cast("int").alias("p50"),
+        F.col("q")[1].cast("int").alias("p90"),
+        F.col("q")[2].cast("int").alias("p99"),
+    )
+
+
 # -- reference SQL (DuckDB) ---------------------------------------------------
 
 LATE_RATE_BY_MACRO_REGION_SQL = f"""

@@ -17,3 +17,21 @@ def test_job_matches_reference_sql(spark, name, job, sql, folder):
 
     d = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_same_rows(job(spark, d), DuckTables(d), sql)
+
+
+def test_seller_percentiles_within_one_percent_rank(spark, mid_dir, duck_mid):
+    from orderlens.plans import duck
+
+    got = {r.seller_id: r for r in V.seller_delay_percentiles(spark, mid_dir).collect()}
+    _, rows = duck_mid.rows(
+        f"""SELECT seller_id, list(delay ORDER BY delay) FROM (SELECT DISTINCT order_id, seller_id FROM order_lines)
+            JOIN ({duck.ORDER_FACTS}) USING (order_id) WHERE delivered AND delay IS NOT NULL GROUP BY 1"""
+    )
+    assert set(got) == {s for s, _ in rows}
+    for seller, values in rows:
+        n = len(values)
+        assert got[seller].orders == n
+        for q, value in ((0.5, got[seller].p50), (0.9, got[seller].p90), (0.99, got[seller].p99)):
+            assert value in values
+            lo, hi = values.index(value) + 1, n - values[::-1].index(value)
+            assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1
