@@ -81,16 +81,23 @@ def line_features(lines: DataFrame) -> DataFrame:
 def seller_history(orders: DataFrame, lines: DataFrame, cutoff: str) -> DataFrame:
     """Per order: mean late rate and order count of its sellers over orders purchased before ``cutoff``.
 
-    Computed from training-period orders only, so scored orders never see their own labels.
+    Only training-period labels are used. A training order's own label is
+    left out of its sellers' rates (leave-one-out), so the feature never
+    encodes the label it is trained to predict.
     """
     pairs = lines.select("order_id", "seller_id").dropDuplicates()
-    past = orders.where(F.col("purchase_date") < F.lit(cutoff).cast("date")).select("order_id", "label")
-    per_seller = pairs.join(past, "order_id").groupBy("seller_id").agg(
-        F.avg("label").alias("rate"), F.count(F.lit(1)).alias("n")
+    labelled = orders.select(
+        "order_id", "label", (F.col("purchase_date") < F.lit(cutoff).cast("date")).alias("past")
     )
-    return salted_join(pairs, per_seller, "seller_id", "left").groupBy("order_id").agg(
-        F.avg("rate").alias("seller_late_rate"), F.avg("n").alias("seller_orders")
+    with_label = salted_join(pairs, labelled, "order_id", "left")
+    per_seller = with_label.where("past").groupBy("seller_id").agg(
+        F.sum("label").alias("late_sum"), F.count(F.lit(1)).alias("n")
     )
+    own = F.when(F.col("past"), F.col("label")).otherwise(F.lit(0.0))
+    others = F.col("n") - F.when(F.col("past"), F.lit(1)).otherwise(F.lit(0))
+    rate = F.when(others > 0, (F.col("late_sum") - own) / others)
+    joined = salted_join(with_label, per_seller, "seller_id", "left")
+    return joined.groupBy("order_id").agg(F.avg(rate).alias("seller_late_rate"), F.avg(others).alias("seller_orders"))
 
 
 def order_features(spark: SparkSession, data_dir: str, cutoff: str = ORDER_CUTOFF) -> DataFrame:
