@@ -9,8 +9,10 @@ The two bases of lateness:
 
 An order is late when its delay is strictly above the threshold. Rows keep
 their multiplicity; null, malformed and negative delays drop at the threshold.
-Nothing here shuffles: the pipelines are a scan, projections and filters that
-Catalyst fuses into one code-generated stage.
+The row-level pipelines never shuffle: they are a scan, projections and
+filters that Catalyst fuses into one code-generated stage. Only
+:func:`order_facts`, which summarizes each order's rows, shuffles (once, on
+order_id).
 """
 
 from __future__ import annotations
