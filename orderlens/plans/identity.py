@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.operators.joins import salted_join
 from orderlens.session import cut_lineage
 from orderlens.sources.tables import read_table
 
@@ -71,7 +72,9 @@ def buyer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     accounts = buyers.select("customer_id").unionByName(contacts.select("customer_id")).dropDuplicates()
     labels = connected_accounts(accounts, account_links(buyers, contacts))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select("customer_id", F.col("label").alias("cluster_id"), "cluster_size")
+    # A cluster may hold a large share of all accounts; its key is salted in the join back.
+    sized = salted_join(labels, sizes, "label")
+    return sized.select("customer_id", F.col("label").alias("cluster_id"), "cluster_size")
 
 
 BUYER_IDENTITY_CLUSTERS_SQL = """

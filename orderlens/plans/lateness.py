@@ -234,11 +234,12 @@ def late_rate_rolling_7d(spark: SparkSession, data_dir: str, threshold: int = LA
 def late_streaks_per_customer(spark: SparkSession, data_dir: str, threshold: int = LATE_THRESHOLD_DAYS) -> DataFrame:
     """Longest run of consecutive late orders per customer, in purchase order.
 
-    Runs are found per (customer, purchase month) with a window, summarized as
-    (orders, leading run, trailing run, longest run), and the month summaries
-    are then folded in month order per customer. A customer holding a large
-    share of orders is therefore split across months instead of being sorted
-    in one task, and the fold only ever sees one summary per month.
+    Runs are found per (customer, purchase day) with a window, summarized as
+    (orders, leading run, trailing run, longest run), and the day summaries
+    are then folded in day order per customer. A customer holding a large
+    share of orders is therefore split across days instead of being sorted in
+    one task, and the fold only sees one summary per day with orders, a number
+    bounded by the calendar.
     """
     orders = _orders(spark, data_dir)
     delivered = F.coalesce(F.col("order_status") == "delivered", F.lit(False))
@@ -264,7 +265,7 @@ def late_streaks_per_customer(spark: SparkSession, data_dir: str, threshold: int
             "ts",
             F.coalesce(F.col("delay") > F.lit(threshold), F.lit(False)).alias("late"),
             # Buckets in sequence order; orders without a purchase time come last.
-            F.coalesce(F.date_trunc("month", "ts"), F.lit("9999-12-01").cast("timestamp_ntz")).alias("bucket"),
+            F.coalesce(F.to_date("ts"), F.lit("9999-12-31").cast("date")).alias("bucket"),
         )
     )
     in_bucket = Window.partitionBy("customer_id", "bucket").orderBy(F.col("ts").asc_nulls_last(), "order_id")

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.times import is_malformed_timestamp, local_timestamp, stripped
+from orderlens.operators.joins import salted_join
 from orderlens.plans import duck
 from orderlens.session import fresh_dir
 from orderlens.sources.tables import ORDER_LOG_COLUMNS, ORDER_TIME_COLUMNS, read_table
@@ -86,10 +87,16 @@ def order_time_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orders_dedup_exact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct full rows with their number of copies, flagging order_ids that keep several versions."""
+    """Distinct full rows with their number of copies, flagging order_ids that keep several versions.
+
+    Copies are counted with a partial aggregate per task, so a row repeated
+    many times moves once per task. Versions per order_id are counted the same
+    way and joined back (hot order_ids salted) rather than gathered in a window.
+    """
     distinct_rows = _orders(spark, data_dir).groupBy(*ORDER_LOG_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-    versions = F.count(F.lit(1)).over(Window.partitionBy("order_id"))
-    return distinct_rows.withColumn("conflicting", versions > 1)
+    versions = distinct_rows.groupBy("order_id").agg(F.count(F.lit(1)).alias("_versions"))
+    flagged = salted_join(distinct_rows, versions, "order_id", "left")
+    return flagged.select(*ORDER_LOG_COLUMNS, "copies", (F.col("_versions") > 1).alias("conflicting"))
 
 
 # Sampling fractions per status: rare statuses are oversampled for review.
