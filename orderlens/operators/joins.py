@@ -36,16 +36,21 @@ def salted_join(
     min_share: float = HOT_SHARE,
     salts: int = SALTS,
     seed: int = 17,
+    hot: list | None = None,
 ) -> DataFrame:
     """Equi-join on ``key`` (``how`` is 'inner' or 'left', ``big`` on the left), salting hot keys.
 
     ``small`` must have at most a few rows per key (a dimension or an
-    aggregate). The salt of a big-side row comes from a seeded random column,
-    which a retried task recomputes identically from the same input split.
+    aggregate). A big-side row of a hot key draws a random salt; since the
+    small side holds a copy of its match for every salt value, the row meets
+    exactly one copy whatever it draws, also when a retried task draws again.
+    ``hot`` passes keys found earlier with :func:`hot_keys`, for loops that
+    join the same big side repeatedly.
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports 'inner' and 'left' joins")
-    hot = hot_keys(big, key, min_share)
+    if hot is None:
+        hot = hot_keys(big, key, min_share)
     if not hot:
         return big.join(small, key, how)
     is_hot = F.col(key).isin(hot)

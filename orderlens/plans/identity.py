@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.operators.joins import salted_join
+from orderlens.operators.joins import hot_keys, salted_join
 from orderlens.session import cut_lineage
 from orderlens.sources.tables import read_table
 
@@ -43,9 +43,15 @@ def account_links(buyers: DataFrame, contacts: DataFrame) -> DataFrame:
 def connected_accounts(accounts: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """Label every account with the smallest account id of its connected component."""
     labels = accounts.select("customer_id", F.col("customer_id").alias("label"))
+    # Values shared by very many accounts are found once and salted in every round.
+    hot_links = hot_keys(edges, "link")
     for _ in range(max_rounds):
         link_label = edges.join(labels, "customer_id").groupBy("link").agg(F.min("label").alias("label"))
-        offered = edges.join(link_label, "link").groupBy("customer_id").agg(F.min("label").alias("offer"))
+        offered = (
+            salted_join(edges, link_label, "link", hot=hot_links)
+            .groupBy("customer_id")
+            .agg(F.min("label").alias("offer"))
+        )
         propagated = labels.join(offered, "customer_id", "left").select(
             "customer_id",
             "label",

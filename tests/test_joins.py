@@ -21,3 +21,11 @@ def test_salted_join_without_hot_keys(spark):
     small = spark.createDataFrame([(str(i), i * 2) for i in range(0, 50, 2)], "k string, w int")
     assert hot_keys(big, "k", 0.1) == []
     assert _rows(salted_join(big, small, "k", "left", min_share=0.1)) == _rows(big.join(small, "k", "left"))
+
+
+def test_precomputed_hot_keys_give_the_same_join(spark):
+    # Made-up skewed input: key "hot" holds most rows.
+    big = spark.createDataFrame([("hot", i) for i in range(200)] + [("a", 1)], "k string, v int")
+    small = spark.createDataFrame([("hot", "H"), ("a", "A")], "k string, w string")
+    hot = hot_keys(big, "k", 0.1)
+    assert _rows(salted_join(big, small, "k", hot=hot, salts=4)) == _rows(big.join(small, "k"))
