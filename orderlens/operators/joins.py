@@ -22,7 +22,7 @@ SALT = "_salt"
 def hot_keys(df: DataFrame, key: str, min_share: float = HOT_SHARE) -> list:
     """Values of ``key`` holding at least ``min_share`` of the rows (at most ``1 / min_share`` of them)."""
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = df.agg(F.count(F.lit(1))).scalar()
+    total = counts.agg(F.sum("_n")).scalar()
     bound = int(1 / min_share)
     hot = counts.where(F.col(key).isNotNull() & (F.col("_n") >= F.lit(min_share) * total)).select(key)
     return [row[0] for row in hot.limit(bound).collect()]
