@@ -1,0 +1,74 @@
+"""Live alerts for orders that stopped moving: no event for 30 days of event time.
+
+A custom stateful operator (``applyInPandasWithState``) keeps, per order, only
+its latest event (greatest changed_at, then update_id) and an event-time
+timeout at that time plus the idle period. When the watermark passes the
+timeout, no event older than it can still arrive, so the order has really
+been idle that long: it is reported if its last status is not final, and its
+state is dropped. State therefore covers only orders active within the idle
+period plus the allowed lateness, however long the feed runs. Resent events
+need no dedup here: they cannot change a maximum.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from orderlens.plans.status_feed import FINAL_STATUSES, STUCK_AFTER_DAYS
+from orderlens.streaming.status_feed import MAX_LATENESS, feed_stream
+
+ALERT_SCHEMA = "order_id string, order_status string, changed_at_ms long"
+STATE_SCHEMA = "changed_at_ms long, update_id long, order_status string"
+DAY_MS = 86_400_000
+
+
+def _tracker(idle_ms: int):
+    def track(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            changed_ms, _, status = state.get
+            state.remove()
+            if status not in FINAL_STATUSES:
+                yield pd.DataFrame({"order_id": [key[0]], "order_status": [status], "changed_at_ms": [changed_ms]})
+            return
+        best = state.get if state.exists else None
+        for pdf in batches:
+            top = pdf.sort_values(["changed_at_ms", "update_id"]).iloc[-1]
+            candidate = (int(top["changed_at_ms"]), int(top["update_id"]), top["order_status"])
+            if best is None or candidate[:2] > tuple(best[:2]):
+                best = candidate
+        state.update(best)
+        state.setTimeoutTimestamp(best[0] + idle_ms)
+
+    return track
+
+
+def stuck_order_alerts(events: DataFrame, idle_days: int = STUCK_AFTER_DAYS, lateness: str = MAX_LATENESS) -> DataFrame:
+    """Alerts (order_id, order_status, changed_at) for orders idle ``idle_days`` in a non-final status."""
+    staged = events.withWatermark("changed_at", lateness).select(
+        "order_id", "update_id", "order_status", "changed_at", F.unix_millis("changed_at").alias("changed_at_ms")
+    )
+    alerts = staged.groupBy("order_id").applyInPandasWithState(
+        _tracker(idle_days * DAY_MS), ALERT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+    )
+    return alerts.select("order_id", "order_status", F.timestamp_millis("changed_at_ms").alias("changed_at"))
+
+
+def start_stuck_order_watch(
+    spark: SparkSession, input_dir: str, output_dir: str, checkpoint_dir: str, processing_time: str | None = None
+) -> StreamingQuery:
+    """Append stuck-order alerts from the feed folder to a Parquet folder, with checkpointed progress."""
+    alerts = stuck_order_alerts(feed_stream(spark, input_dir))
+    writer = alerts.writeStream.format("parquet").option("path", output_dir).option("checkpointLocation", checkpoint_dir)
+    if processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.outputMode("append").start()
+
+
+def read_stuck_order_alerts(spark: SparkSession, output_dir: str) -> DataFrame:
+    return spark.read.schema("order_id string, order_status string, changed_at timestamp").parquet(output_dir)

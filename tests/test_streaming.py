@@ -97,3 +97,40 @@ def test_late_export_stream_survives_restart(spark, tmp_path):
     got = sorted((r.order_id, r.order_purchase_timestamp, r.delivery_delay_in_days) for r in LE.read_late_export(spark, out).collect())
     assert got == [("a", "2017-05-01 10:00:00", 19), ("c", "  2017-05-01 10:00:00", 29)]
     assert LE.read_late_export(spark, out).where(F.col("order_id").isNull()).count() == 0
+
+
+def test_stuck_order_watch_alerts_idle_non_final_orders(spark, tmp_path):
+    from orderlens.streaming import stuck_orders as SO
+
+    def at(day):
+        return dt.datetime(2018, 1, 1, tzinfo=UTC) + dt.timedelta(days=day)
+
+    # Made-up feed: o1 stops after 'shipped'; o2 is delivered; o3 keeps moving and
+    # advances event time; o4's late, older event must not revive it.
+    first = [
+        (1, "o1", "created", at(0), at(0), "seller_portal"),
+        (2, "o1", "shipped", at(2), at(2), "carrier_api"),
+        (3, "o2", "delivered", at(3), at(3), "carrier_api"),
+        (4, "o4", "delivered", at(5), at(5), "carrier_api"),
+        (5, "o3", "created", at(10), at(10), "seller_portal"),
+    ]
+    second = [
+        (6, "o4", "shipped", at(4), at(15), "backfill"),
+        (7, "o3", "approved", at(30), at(30), "seller_portal"),
+        (8, "o3", "shipped", at(70), at(70), "carrier_api"),
+    ]
+    src, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    query = None
+    try:
+        for rows in (first, second):
+            _land(spark, rows, src)
+            if query is None:
+                query = SO.start_stuck_order_watch(spark, src, out, ck)
+            query.processAllAvailable()
+        # one more landing lets the advanced watermark fire the timeouts
+        _land(spark, [(9, "o5", "created", at(71), at(71), "seller_portal")], src)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = {r.order_id: (r.order_status, r.changed_at.day) for r in SO.read_stuck_order_alerts(spark, out).collect()}
+    assert got == {"o1": ("shipped", 3)}
