@@ -78,9 +78,11 @@ def _start(df: DataFrame, table_dir: str, summarize, checkpoint_dir: str, proces
 # -- resent-event removal --------------------------------------------------------
 
 
-def start_feed_dedup(spark, input_dir: str, output_dir: str, checkpoint_dir: str, processing_time=None) -> StreamingQuery:
+def start_feed_dedup(
+    spark, input_dir: str, output_dir: str, checkpoint_dir: str, processing_time=None, max_files_per_trigger=None
+) -> StreamingQuery:
     """Append each distinct event once to a Parquet folder (exactly once through the sink's log)."""
-    events = distinct_events(feed_stream(spark, input_dir))
+    events = distinct_events(feed_stream(spark, input_dir, max_files_per_trigger))
     writer = events.writeStream.format("parquet").option("path", output_dir).option("checkpointLocation", checkpoint_dir)
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)
@@ -107,8 +109,10 @@ def summarize_order_state(events: DataFrame) -> DataFrame:
     )
 
 
-def start_order_state(spark, input_dir: str, table_dir: str, checkpoint_dir: str, processing_time=None) -> StreamingQuery:
-    events = distinct_events(feed_stream(spark, input_dir))
+def start_order_state(
+    spark, input_dir: str, table_dir: str, checkpoint_dir: str, processing_time=None, max_files_per_trigger=None
+) -> StreamingQuery:
+    events = distinct_events(feed_stream(spark, input_dir, max_files_per_trigger))
     return _start(events, table_dir, summarize_order_state, checkpoint_dir, processing_time)
 
 
@@ -145,8 +149,10 @@ def summarize_deliveries(events: DataFrame) -> DataFrame:
     return delivered.groupBy(F.window("changed_at", "1 day"), "order_id").agg(F.count(F.lit(1)).alias("deliveries"))
 
 
-def start_delivered_per_day(spark, input_dir: str, table_dir: str, checkpoint_dir: str, processing_time=None) -> StreamingQuery:
-    events = distinct_events(feed_stream(spark, input_dir))
+def start_delivered_per_day(
+    spark, input_dir: str, table_dir: str, checkpoint_dir: str, processing_time=None, max_files_per_trigger=None
+) -> StreamingQuery:
+    events = distinct_events(feed_stream(spark, input_dir, max_files_per_trigger))
     return _start(events, table_dir, summarize_deliveries, checkpoint_dir, processing_time)
 
 
@@ -187,7 +193,9 @@ def summarize_first_delivery(events: DataFrame) -> DataFrame:
     )
 
 
-def start_late_alerts(spark, input_dir: str, lookup_dir: str, table_dir: str, checkpoint_dir: str, processing_time=None) -> StreamingQuery:
+def start_late_alerts(
+    spark, input_dir: str, lookup_dir: str, table_dir: str, checkpoint_dir: str, processing_time=None, max_files_per_trigger=None
+) -> StreamingQuery:
     """Track each order's first delivery event, joined to the purchase lookup written at ``lookup_dir``.
 
     The join to the order log is a stream-static join against a lookup that is
@@ -195,7 +203,7 @@ def start_late_alerts(spark, input_dir: str, lookup_dir: str, table_dir: str, ch
     resent events, so this query keeps no streaming state at all.
     """
     lookup = spark.read.schema(PURCHASE_LOOKUP_SCHEMA).parquet(lookup_dir)
-    delivered = feed_stream(spark, input_dir).where(F.col("order_status") == DELIVERED).join(lookup, "order_id")
+    delivered = feed_stream(spark, input_dir, max_files_per_trigger).where(F.col("order_status") == DELIVERED).join(lookup, "order_id")
     return _start(delivered, table_dir, summarize_first_delivery, checkpoint_dir, processing_time)
 
 

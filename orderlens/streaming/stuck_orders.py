@@ -60,10 +60,15 @@ def stuck_order_alerts(events: DataFrame, idle_days: int = STUCK_AFTER_DAYS, lat
 
 
 def start_stuck_order_watch(
-    spark: SparkSession, input_dir: str, output_dir: str, checkpoint_dir: str, processing_time: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    checkpoint_dir: str,
+    processing_time: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Append stuck-order alerts from the feed folder to a Parquet folder, with checkpointed progress."""
-    alerts = stuck_order_alerts(feed_stream(spark, input_dir))
+    alerts = stuck_order_alerts(feed_stream(spark, input_dir, max_files_per_trigger))
     writer = alerts.writeStream.format("parquet").option("path", output_dir).option("checkpointLocation", checkpoint_dir)
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)
