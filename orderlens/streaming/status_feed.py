@@ -13,7 +13,9 @@ partial aggregates: each micro-batch summarizes its own events per key and
 writes them to a partition named after the batch id, and readers merge the
 partials (sums, minimums, maximums). Writing a batch again replaces that
 partition, so replays after a failure are idempotent, and no per-order state
-accumulates in the stream however many orders there are.
+accumulates in the stream however many orders there are. For long runs the
+partials are compacted into snapshots (``compact_*``); readers given a
+snapshot read it plus only the batches written after it.
 """
 
 from __future__ import annotations
@@ -60,8 +62,50 @@ def partial_writer(table_dir: str, summarize: Callable[[DataFrame], DataFrame]):
     return write
 
 
-def read_partials(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(table_dir)
+def read_partials(spark: SparkSession, table_dir: str, schema: str, snapshot: tuple[str, int] | None = None) -> DataFrame:
+    """All partial rows of a table; with ``snapshot`` (folder, last batch id), the compacted
+    rows plus only the batches written after it."""
+    rows = spark.read.schema(f"{schema}, {BATCH_COLUMN} bigint").parquet(table_dir)
+    if snapshot is None:
+        return rows.drop(BATCH_COLUMN)
+    folder, last = snapshot
+    newer = rows.where(F.col(BATCH_COLUMN) > F.lit(last)).drop(BATCH_COLUMN)
+    return spark.read.schema(schema).parquet(folder).unionByName(newer)
+
+
+def compact_partials(
+    spark: SparkSession,
+    table_dir: str,
+    snapshot_dir: str,
+    schema: str,
+    keys,
+    merges,
+    snapshot: tuple[str, int] | None = None,
+    upto: int | None = None,
+) -> tuple[str, int]:
+    """Merge the partials written so far into one row per key, as a new snapshot folder.
+
+    ``merges`` returns the aggregates that combine partials (sums, minimums,
+    maximums); merging is associative, so a snapshot can be merged again with
+    later batches. ``upto`` limits the batches taken (default: the last one
+    present; pass an earlier id while the stream is still writing). Batch
+    folders stay in place; readers given the returned (folder, last batch id)
+    skip them.
+    """
+    rows = spark.read.schema(f"{schema}, {BATCH_COLUMN} bigint").parquet(table_dir)
+    last = upto if upto is not None else rows.agg(F.max(BATCH_COLUMN)).first()[0]
+    if last is None:
+        raise ValueError(f"no batches to compact in {table_dir}")
+    taken = rows.where(F.col(BATCH_COLUMN) <= F.lit(last))
+    if snapshot is not None:
+        taken = taken.where(F.col(BATCH_COLUMN) > F.lit(snapshot[1]))
+    current = taken.drop(BATCH_COLUMN)
+    if snapshot is not None:
+        current = spark.read.schema(schema).parquet(snapshot[0]).unionByName(current)
+    columns = spark.createDataFrame([], schema).columns
+    folder = f"{snapshot_dir}/upto={last}"
+    current.groupBy(*keys).agg(*merges()).select(*columns).write.parquet(folder)
+    return folder, int(last)
 
 
 def _start(df: DataFrame, table_dir: str, summarize, checkpoint_dir: str, processing_time: str | None) -> StreamingQuery:
@@ -116,16 +160,22 @@ def start_order_state(
     return _start(events, table_dir, summarize_order_state, checkpoint_dir, processing_time)
 
 
-def read_order_state(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Each order's current status: the merge of all batch summaries.
+def order_state_merges():
+    return [F.max("latest").alias("latest"), F.min("first_changed_at").alias("first_changed_at"), F.sum("events").alias("events")]
+
+
+def compact_order_state(spark: SparkSession, table_dir: str, snapshot_dir: str, snapshot=None, upto=None):
+    return compact_partials(spark, table_dir, snapshot_dir, ORDER_STATE_PARTIALS, ["order_id"], order_state_merges, snapshot, upto)
+
+
+def read_order_state(spark: SparkSession, table_dir: str, snapshot: tuple[str, int] | None = None) -> DataFrame:
+    """Each order's current status: the merge of all batch summaries (and a compacted snapshot).
 
     A late event older than the current latest never replaces it, since the
     merge keeps the greatest (changed_at, update_id).
     """
-    partials = read_partials(spark, table_dir, ORDER_STATE_PARTIALS)
-    merged = partials.groupBy("order_id").agg(
-        F.max("latest").alias("latest"), F.min("first_changed_at").alias("first_changed_at"), F.sum("events").alias("events")
-    )
+    partials = read_partials(spark, table_dir, ORDER_STATE_PARTIALS, snapshot)
+    merged = partials.groupBy("order_id").agg(*order_state_merges())
     return merged.select(
         "order_id",
         F.col("latest.order_status").alias("order_status"),
@@ -156,13 +206,17 @@ def start_delivered_per_day(
     return _start(events, table_dir, summarize_deliveries, checkpoint_dir, processing_time)
 
 
-def read_delivered_per_day(spark: SparkSession, table_dir: str) -> DataFrame:
+def daily_merges():
+    return [F.sum("deliveries").alias("deliveries")]
+
+
+def compact_delivered_per_day(spark: SparkSession, table_dir: str, snapshot_dir: str, snapshot=None, upto=None):
+    return compact_partials(spark, table_dir, snapshot_dir, DAILY_PARTIALS, ["window", "order_id"], daily_merges, snapshot, upto)
+
+
+def read_delivered_per_day(spark: SparkSession, table_dir: str, snapshot: tuple[str, int] | None = None) -> DataFrame:
     """Per day: distinct delivery events and distinct orders delivered."""
-    per_order = (
-        read_partials(spark, table_dir, DAILY_PARTIALS)
-        .groupBy("window", "order_id")
-        .agg(F.sum("deliveries").alias("deliveries"))
-    )
+    per_order = read_partials(spark, table_dir, DAILY_PARTIALS, snapshot).groupBy("window", "order_id").agg(*daily_merges())
     return per_order.groupBy("window").agg(
         F.sum("deliveries").alias("deliveries"), F.count(F.lit(1)).alias("orders")
     ).select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "deliveries", "orders")
@@ -207,12 +261,24 @@ def start_late_alerts(
     return _start(delivered, table_dir, summarize_first_delivery, checkpoint_dir, processing_time)
 
 
-def read_late_alerts(spark: SparkSession, table_dir: str, threshold: int = LATE_THRESHOLD_DAYS) -> DataFrame:
+def alert_merges():
+    return [F.min("first").alias("first")]
+
+
+def compact_late_alerts(spark: SparkSession, table_dir: str, snapshot_dir: str, snapshot=None, upto=None):
+    return compact_partials(
+        spark, table_dir, snapshot_dir, ALERT_PARTIALS, ["order_id", "purchase_utc_date"], alert_merges, snapshot, upto
+    )
+
+
+def read_late_alerts(
+    spark: SparkSession, table_dir: str, threshold: int = LATE_THRESHOLD_DAYS, snapshot: tuple[str, int] | None = None
+) -> DataFrame:
     """Orders delivered more than ``threshold`` UTC calendar days after purchase."""
     first = (
-        read_partials(spark, table_dir, ALERT_PARTIALS)
+        read_partials(spark, table_dir, ALERT_PARTIALS, snapshot)
         .groupBy("order_id", "purchase_utc_date")
-        .agg(F.min("first").alias("first"))
+        .agg(*alert_merges())
     )
     delivered_at = F.col("first.changed_at")
     delay = F.datediff(utc_date_of_instant(delivered_at), F.col("purchase_utc_date"))

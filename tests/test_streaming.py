@@ -134,3 +134,27 @@ def test_stuck_order_watch_alerts_idle_non_final_orders(spark, tmp_path):
         query.stop()
     got = {r.order_id: (r.order_status, r.changed_at.day) for r in SO.read_stuck_order_alerts(spark, out).collect()}
     assert got == {"o1": ("shipped", 3)}
+
+
+def test_compacted_snapshots_read_the_same(spark, tmp_path):
+    table, snaps = str(tmp_path / "state"), str(tmp_path / "snapshots")
+    write = SF.partial_writer(table, SF.summarize_order_state)
+    write(spark.createDataFrame(FIRST[:2] + FIRST[3:], SF.FEED_SCHEMA), 0)
+    write(spark.createDataFrame(SECOND[:1], SF.FEED_SCHEMA), 1)
+    snapshot = SF.compact_order_state(spark, table, snaps)
+    assert snapshot[1] == 1
+    write(spark.createDataFrame(SECOND[1:], SF.FEED_SCHEMA), 2)
+    full = sorted(map(tuple, SF.read_order_state(spark, table).collect()))
+    assert sorted(map(tuple, SF.read_order_state(spark, table, snapshot).collect())) == full
+    again = SF.compact_order_state(spark, table, snaps, snapshot)
+    assert again[1] == 2
+    assert sorted(map(tuple, SF.read_order_state(spark, table, again).collect())) == full
+
+    daily, dsnaps = str(tmp_path / "daily"), str(tmp_path / "dsnaps")
+    dwrite = SF.partial_writer(daily, SF.summarize_deliveries)
+    dwrite(spark.createDataFrame(FIRST, SF.FEED_SCHEMA), 0)
+    dsnap = SF.compact_delivered_per_day(spark, daily, dsnaps)
+    dwrite(spark.createDataFrame(SECOND, SF.FEED_SCHEMA), 1)
+    assert sorted(map(tuple, SF.read_delivered_per_day(spark, daily, dsnap).collect())) == sorted(
+        map(tuple, SF.read_delivered_per_day(spark, daily).collect())
+    )
