@@ -59,3 +59,13 @@ def test_jobs_run_without_python_evaluation(spark, mid_dir, job):
 def test_state_join_reads_two_columns_of_buyers(spark, mid_dir):
     plan = plan_of(lateness.late_rate_by_state(spark, mid_dir))
     assert "customer_zip_code_prefix" not in plan and "customer_city" not in plan
+
+
+def test_hot_customer_is_salted_in_row_level_joins(spark, mid_dir):
+    from orderlens.operators.joins import hot_keys
+
+    orders = spark.read.parquet(f"{mid_dir}/purchase_orders.parquet")
+    hot = hot_keys(orders.where("order_status = 'delivered'"), "customer_id")
+    assert hot, "the orders log has a customer above the salting share"
+    plan = zones.late_by_state_zone(spark, mid_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "_salt" in plan
