@@ -27,3 +27,12 @@ def test_local_and_utc_results_match_sql(spark, mid_dir, duck_mid):
     orders = L.orders_log(spark, mid_dir)
     assert_same_rows(L.late_result(orders, "local"), duck_mid, L.LATE_DELIVERIES_LOCAL_SQL)
     assert_same_rows(L.late_result(orders, "utc"), duck_mid, L.LATE_DELIVERIES_UTC_SQL)
+
+
+def test_count_check_with_expected_sizes(spark, mid_dir):
+    rows = {r.basis: r for r in L.late_count_check(spark, mid_dir).collect()}
+    n_local, n_utc = rows["local"].n_rows, rows["utc"].n_rows
+    checked = {r.basis: r for r in L.late_count_check(spark, mid_dir, expected_local=n_local, expected_utc=n_utc + 1).collect()}
+    assert checked["local"].matches_expected is True
+    assert checked["utc"].matches_expected is False
+    assert rows["local"].matches_expected is None and rows["local"].non_empty
