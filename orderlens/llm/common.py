@@ -28,15 +28,20 @@ def shuffle_width(df: DataFrame) -> int:
 
 
 def keep_rows(docs: DataFrame, chosen: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` named by ``chosen`` (doc_id, text_sha256), each once, with all columns of ``docs``.
+    """The rows of ``docs`` that ``chosen`` names, each once, with all columns of ``docs``.
 
-    Rows are matched by identifier and digest of the normalised text together,
-    so that rows which share an identifier but not a text are told apart. A
-    repeated row stays once. Null identifiers match each other: fields of a
-    struct compare as equal when both are null.
+    ``chosen`` has doc_id, and text_sha256 (of the normalised text) where rows
+    that share an identifier but not a text are to be told apart. A repeated
+    row stays once. Null identifiers match each other: fields of a struct
+    compare as equal when both are null.
     """
-    key = free_name(docs, "row_key")
-    digest = F.sha2(normalised(F.col(f"`{text_col}`")), 256)
-    keyed = docs.withColumn(key, F.struct(F.col(f"`{id_col}`").alias("doc_id"), digest.alias("text_sha256")))
-    wanted = chosen.select(F.struct("doc_id", "text_sha256").alias(key))
-    return keyed.join(wanted, key, "left_semi").dropDuplicates([key]).select([F.col(f"`{c}`") for c in docs.columns])
+    key, digest = free_name(docs, "row_key"), free_name(docs, "row_digest")
+    keyed = docs.withColumns(
+        {key: F.struct(F.col(f"`{id_col}`").alias("doc_id")), digest: F.sha2(normalised(F.col(f"`{text_col}`")), 256)}
+    )
+    wanted = chosen.withColumn(key, F.struct("doc_id"))
+    on = [key]
+    if "text_sha256" in chosen.columns:
+        wanted, on = wanted.withColumnRenamed("text_sha256", digest), [key, digest]
+    kept = keyed.join(wanted.select(on), on, "left_semi").dropDuplicates([key, digest])
+    return kept.select([F.col(f"`{c}`") for c in docs.columns])
