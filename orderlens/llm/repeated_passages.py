@@ -11,7 +11,8 @@ one. What a task holds is bounded by a document's length.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -26,101 +27,166 @@ from orderlens.sources import read_table
 WINDOW = 100
 SAMPLE_BYTES = 32
 PER_WINDOW = WINDOW - SAMPLE_BYTES + 1
-BLOCK_BYTES = 2**21
-
-
-def string_hashes(raw: np.ndarray, length: int) -> np.ndarray:
-    """A hash of the ``length`` bytes from every position on, built from strings of half the length and so on."""
-    part, done, out, covered = scrambled(raw.astype(np.uint64) + ODD), 1, None, 0
-    rest = length
-    while rest:
-        if rest & 1:
-            if out is None:
-                out = part.copy()
-            else:
-                size = len(raw) - covered - done + 1
-                out = (out[:size] * ODD) ^ (part[covered : covered + size] + (out[:size] >> np.uint64(29)))
-            covered += done
-        rest >>= 1
-        if rest:
-            size = len(part) - done
-            part = (part[:size] * np.uint64(0xD6E8FEB86659FD93)) ^ (part[done:] + (part[:size] >> np.uint64(31)))
-            done *= 2
-    return scrambled(out)
-
-
-def stretches(raw: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Runs of windows with one bucket: bucket, hash of all their bytes, first and last window, and whether
-    the run may hold a window twice."""
-    samples = string_hashes(raw, SAMPLE_BYTES)
+BLOCK_BYTES = 2**20
+
+# A stretch of bytes of one text: the text's row in its batch, where it starts there, and the bytes.
+Piece = tuple[int, int, np.ndarray]
+
+
+def sample_hashes(raw: np.ndarray) -> np.ndarray:
+    """A hash of the ``SAMPLE_BYTES`` bytes from every position on, built from strings of half the length and so on."""
+    part, length = scrambled(raw.astype(np.uint64) + ODD), 1
+    while length < SAMPLE_BYTES:
+        part = (part[:-length] * np.uint64(0xD6E8FEB86659FD93)) ^ (part[length:] + (part[:-length] >> np.uint64(31)))
+        length *= 2
+    return scrambled(part)
+
+
+def window_hashes(samples: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Hashes of the windows that start at ``at``, from samples that cover all of their bytes."""
+    mixed = np.zeros(len(at), dtype=np.uint64)
+    for i in (*range(0, PER_WINDOW - 1, SAMPLE_BYTES), PER_WINDOW - 1):
+        mixed = (mixed ^ samples[at + i]) * ODD
+        mixed ^= mixed >> np.uint64(32)
+    return mixed
+
+
+@dataclass
+class Block:
+    """Pieces laid end to end, to be worked on at once; windows never cross from one piece to the next."""
+
+    raw: np.ndarray
+    begins: np.ndarray
+    rows: np.ndarray
+    offsets: np.ndarray
+
+    def piece_of(self, at: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.begins, at, side="right") - 1
+
+    def window_ends(self) -> np.ndarray:
+        """Per piece, the position after its last window."""
+        return np.append(self.begins[1:], len(self.raw)) - WINDOW + 1
+
+    def in_text(self, at: np.ndarray) -> np.ndarray:
+        """Positions in the block as positions in their texts."""
+        piece = self.piece_of(at)
+        return at - self.begins[piece] + self.offsets[piece]
+
+
+def blocks(pieces: Iterable[Piece]) -> Iterator[Block]:
+    """``pieces`` in blocks of about ``BLOCK_BYTES``; long ones are cut, with an overlap of a window less one byte."""
+    held: list[Piece] = []
+    size = 0
+
+    def block() -> Block:
+        lengths = np.array([len(raw) for _, _, raw in held])
+        rows, offsets = np.array([row for row, _, _ in held]), np.array([offset for _, offset, _ in held])
+        return Block(np.concatenate([raw for _, _, raw in held]), np.cumsum(lengths) - lengths, rows, offsets)
+
+    for row, offset, raw in pieces:
+        for start in range(0, len(raw) - WINDOW + 1, BLOCK_BYTES):
+            held.append((row, offset + start, raw[start : start + BLOCK_BYTES + WINDOW - 1]))
+            size += len(held[-1][2])
+            if size >= BLOCK_BYTES:
+                yield block()
+                held, size = [], 0
+    if held:
+        yield block()
+
+
+def utf8(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-8", "replace"), dtype=np.uint8)
+
+
+def stretches(block: Block) -> tuple[np.ndarray, ...]:
+    """Runs of windows with one bucket: sample hashes of the block, then bucket, first and last window per run."""
+    samples = sample_hashes(block.raw)
     least, span = samples, 1
     while span * 2 <= PER_WINDOW:
         least = np.minimum(least[:-span], least[span:])
         span *= 2
     least = np.minimum(least[: len(least) - (PER_WINDOW - span)], least[PER_WINDOW - span :])
-    first = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
-    last = np.append(first[1:], len(least)) - 1
-    bucket = least[first]
-    # A window can only come twice if its bucket's string leaves the run's windows and returns.
-    place = first + np.argmax(samples[first[:, None] + np.arange(PER_WINDOW)] == bucket[:, None], axis=1)
-    # All bytes of a run are covered by its windows' hashes at its start, its end and every 100 bytes between.
-    windows = string_hashes(raw, WINDOW)
-    content = scrambled(windows[first] + (last - first).astype(np.uint64) * ODD) * ODD + windows[last]
-    for i in np.flatnonzero(last - first > WINDOW):
-        for value in windows[first[i] : last[i] : WINDOW].tolist():
-            content[i] = scrambled(content[i : i + 1] * ODD + np.uint64(value))[0]
-    return bucket, content, first, last, place < last
-
-
-def blocks(text: str) -> Iterator[tuple[int, np.ndarray]]:
-    """The UTF-8 bytes of ``text`` in blocks that overlap by a window less one byte, with their positions."""
-    raw = np.frombuffer(text.encode("utf-8", "replace"), dtype=np.uint8)
-    for start in range(0, len(raw) - WINDOW + 1, BLOCK_BYTES):
-        yield start, raw[start : start + BLOCK_BYTES + WINDOW - 1]
-
-
-def _stretches(batches: Iterator[pd.DataFrame], only_buckets: bool) -> Iterator[pd.DataFrame]:
+    ends = block.window_ends()
+    change = np.append(True, least[1:] != least[:-1])
+    change[block.begins] = True
+    first = np.flatnonzero(change)
+    first = first[first < ends[block.piece_of(first)]]
+    last = np.minimum(np.append(first[1:], len(block.raw)), ends[block.piece_of(first)]) - 1
+    return samples, least[first], first, last
+
+
+def _buckets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for block in blocks((row, 0, utf8(text)) for row, text in enumerate(batch["text"])):
+            yield pd.DataFrame({"bucket": stretches(block)[1].view(np.int64)})
+
+
+def _stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each stretch with a hash of its bytes; ``again`` if it may hold a window twice."""
     for batch in batches:
-        for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-            for start, raw in blocks(text):
-                bucket, content, first, last, again = stretches(raw)
-                found = {"bucket": bucket.view(np.int64)}
-                if not only_buckets:
-                    found |= {"content": content.view(np.int64), "doc_id": doc_id, "first": first + start}
-                    found |= {"last": (last + start) * np.where(again, -1, 1)}
-                yield pd.DataFrame(found)
+        ids = batch["doc_id"].to_numpy()
+        for block in blocks((row, 0, utf8(text)) for row, text in enumerate(batch["text"])):
+            samples, bucket, first, last = stretches(block)
+            # A window can only come twice if the bucket's sample leaves the windows of the stretch and returns.
+            place = first + np.argmax(samples[first[:, None] + np.arange(PER_WINDOW)] == bucket[:, None], axis=1)
+            # The first and the last window cover a stretch, and long ones are hashed every window between too.
+            content = window_hashes(samples, first) + (last - first).astype(np.uint64) * ODD
+            content = scrambled(content) * ODD + window_hashes(samples, last)
+            for i in np.flatnonzero(last - first > WINDOW):
+                between = window_hashes(samples, np.arange(first[i], last[i], WINDOW))
+                content[i] += (scrambled(between + np.arange(len(between), dtype=np.uint64) * ODD)).sum()
+            yield pd.DataFrame(
+                {
+                    "bucket": bucket.view(np.int64),
+                    "content": content.view(np.int64),
+                    "doc_id": ids[block.rows[block.piece_of(first)]],
+                    "first": block.in_text(first),
+                    "last": block.in_text(last),
+                    "again": place < last,
+                }
+            )
+
+
+def _listed(batch: pd.DataFrame) -> Iterator[Piece]:
+    """The bytes of the listed stretches; those that follow each other come as one piece."""
+    for row, (text, firsts, lasts) in enumerate(zip(batch["text"], batch["firsts"], batch["lasts"], strict=True)):
+        raw, order = utf8(text), np.argsort(firsts)
+        firsts, lasts = firsts[order], lasts[order]
+        cuts = np.flatnonzero(firsts[1:] > lasts[:-1] + 1) + 1
+        for first, last in zip(firsts[np.append(0, cuts)], lasts[np.append(cuts - 1, len(lasts) - 1)], strict=True):
+            yield row, int(first), raw[first : last + WINDOW]
 
 
 def _windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The distinct windows of the listed stretches, and as spans those that a document repeats itself."""
     for batch in batches:
-        for doc_id, text, firsts, lasts in zip(batch["doc_id"], batch["text"], batch["firsts"], batch["lasts"], strict=True):
-            hashes, places = [], []
-            for start, raw in blocks(text):
-                values = string_hashes(raw, WINDOW)
-                wanted = np.zeros(len(values) + 1, dtype=np.int64)
-                inside = (firsts < start + len(values)) & (lasts >= start)
-                np.add.at(wanted, np.maximum(firsts[inside] - start, 0), 1)
-                np.add.at(wanted, np.minimum(lasts[inside] - start + 1, len(values)), -1)
-                at = np.flatnonzero(np.cumsum(wanted[:-1]) > 0)
-                hashes.append(values[at])
-                places.append(at + start)
-            if not hashes:
-                continue
-            values, at = np.concatenate(hashes), np.concatenate(places)
-            _, new = np.unique(values, return_index=True)
-            old = np.setdiff1d(np.arange(len(at)), new)
-            yield pd.DataFrame({"doc_id": doc_id, "window": values[new].view(np.int64), "first": at[new], "span": False})
-            runs = np.split(at[old], np.flatnonzero(np.diff(at[old]) > 1) + 1) if len(old) else []
-            ends = pd.DataFrame({"first": [r[0] for r in runs], "window": [r[-1] for r in runs]}, dtype=np.int64)
-            yield ends.assign(doc_id=doc_id, span=True)[["doc_id", "window", "first", "span"]]
+        parts = []
+        for block in blocks(_listed(batch)):
+            at = np.arange(len(block.raw) - WINDOW + 1)
+            at = at[at < block.window_ends()[block.piece_of(at)]]
+            values = window_hashes(sample_hashes(block.raw), at)
+            parts.append((block.rows[block.piece_of(at)], values, block.in_text(at)))
+        if not parts:
+            continue
+        rows, values, at = (np.concatenate(x) for x in zip(*parts, strict=True))
+        order = np.lexsort((at, values, rows))
+        rows, values, at = rows[order], values[order], at[order]
+        ids = batch["doc_id"].to_numpy()[rows]
+        new = np.append(True, (rows[1:] != rows[:-1]) | (values[1:] != values[:-1]))
+        yield pd.DataFrame({"doc_id": ids[new], "window": values[new].view(np.int64), "first": at[new], "span": False})
+        ids, rows, at = ids[~new], rows[~new], at[~new]
+        order = np.lexsort((at, rows))
+        ids, rows, at = ids[order], rows[order], at[order]
+        start = np.append(True, (rows[1:] != rows[:-1]) | (at[1:] > at[:-1] + 1))[: len(at)]
+        last = at[np.append(start[1:], True)[: len(at)]]
+        yield pd.DataFrame({"doc_id": ids[start], "window": last, "first": at[start], "span": True})
 
 
 def _without(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
         for text, firsts, lasts in zip(batch["text"], batch["firsts"], batch["lasts"], strict=True):
-            raw = np.frombuffer(text.encode("utf-8", "replace"), dtype=np.uint8)
+            raw = utf8(text)
             gone = np.zeros(len(raw) + 1, dtype=np.int64)
             if firsts is not None:
                 np.add.at(gone, np.minimum(firsts, len(raw)), 1)
@@ -146,16 +212,12 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """
     order = F.coalesce(F.col(f"`{id_col}`").cast("long"), F.lit(LAST_ID))
     texts = docs.select(order.alias("doc_id"), F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text"))
-    counted = texts.mapInPandas(lambda b: _stretches(b, True), "bucket long").groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
+    counted = texts.mapInPandas(_buckets, "bucket long").groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
     repeated = cut_lineage(counted.where("n > 1").select("bucket", F.lit(True).alias("repeated")), "repeated-buckets")
 
-    schema = "bucket long, content long, doc_id long, first long, last long"
-    runs = texts.mapInPandas(lambda b: _stretches(b, False), schema).join(repeated, "bucket", "left")
-    # A negative last window marks a run that may hold a window twice.
-    again = (F.col("last") < 0).alias("again")
-    runs = runs.where("repeated OR last < 0")
-    runs = runs.select("bucket", "content", "doc_id", "first", F.abs("last").alias("last"), again)
-    runs = cut_lineage(runs, "repeated-stretches")
+    schema = "bucket long, content long, doc_id long, first long, last long, again boolean"
+    runs = texts.mapInPandas(_stretches, schema).join(repeated, "bucket", "left").where("repeated OR again")
+    runs = cut_lineage(runs.drop("repeated"), "repeated-stretches")
     place = F.struct("doc_id", "first")
     earliest = runs.groupBy("bucket", "content").agg(
         F.min(place).alias("earliest"), F.min_by("last", place).alias("last"), F.bool_or("again").alias("again")
