@@ -31,6 +31,7 @@ SIMILARITY = 0.8
 # Two texts of similarity 0.8 miss each other in all 30 bands of 5 once in 150,000 times.
 BANDS = 30
 BAND_ROWS = 5
+SMALL_BUCKET = 64
 # Stands for a null identifier: such rows count as one document after all others.
 LAST_ID = 2**63 - 1
 ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -122,11 +123,42 @@ def _bags(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"doc_id": batch["doc_id"], "bag": bags})
 
 
-def similar_links(members: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
+def links_within(sets: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) that join all that is similar within each of ``sets`` (docs), arrays of at most SMALL_BUCKET ids."""
+
+    def link(group: pd.DataFrame) -> pd.DataFrame:
+        ids, sorted_bags = group["doc_id"].tolist(), [np.sort(bag) for bag in group["bag"]]
+        joined, links = list(range(len(ids))), []
+        for i in range(len(ids)):
+            for j in range(i):
+                if joined[i] != joined[j] and min(lengths := (len(sorted_bags[i]), len(sorted_bags[j]))) >= similarity * max(lengths):
+                    common = len(np.intersect1d(sorted_bags[i], sorted_bags[j], assume_unique=True))
+                    if common >= similarity * (sum(lengths) - common) - 1e-9:
+                        links.append((ids[i], ids[j]))
+                        joined = [joined[j] if x == joined[i] else x for x in joined]
+        return pd.DataFrame(links, columns=["a", "b"], dtype=np.int64)
+
+    listed = sets.distinct().select(F.xxhash64("docs").alias("set"), F.explode("docs").alias("doc_id"))
+    return listed.join(bags, "doc_id").groupBy("set").applyInPandas(link, "a long, b long")
+
+
+def in_buckets(members: DataFrame) -> DataFrame:
+    """A row per document of ``members`` (doc_id, bands, used) and band not yet used: bucket, doc_id and used.
+
+    A bucket holds the documents that agree in all bands of ``used``.
+    """
+    more = members.withColumn("band", F.explode(F.array_except("bands", "used")))
+    more = more.withColumn("used", F.sort_array(F.array_append("used", F.col("band"))))
+    return more.select(F.xxhash64("used").alias("bucket"), "doc_id", "used").distinct()
+
+
+def similar_links(members: DataFrame, distinct: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
     """Links (a, b) of at least ``similarity`` among the documents that share a bucket.
 
-    ``members`` has bucket and doc_id. In each round the first document of a
-    bucket is compared with all others, never all pairs. With the distance
+    ``members`` has bucket, doc_id and the bands ``used`` for the bucket. A bucket of up to SMALL_BUCKET documents
+    is searched within one task. In a larger one the first document is compared
+    with all others, and the rest is dealt into smaller buckets by agreement in
+    one more band, round by round. With the distance
     1 - similarity, which obeys the triangle inequality, two documents at
     distances x and y from the first are at least abs(x - y) apart. So only
     documents that could still have a link outside the first one's group go on
@@ -135,10 +167,15 @@ def similar_links(members: DataFrame, bags: DataFrame, similarity: float) -> Dat
     reach = 1 - similarity
     found = None
     while True:
-        firsts = members.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-        firsts = cut_lineage(firsts.drop("n"), "bucket-firsts")
+        sizes = members.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n"))
+        sizes = cut_lineage(sizes.where("n > 1"), "bucket-sizes")
+        small = members.join(sizes.where(F.col("n") <= SMALL_BUCKET), "bucket")
+        sets = small.groupBy("bucket").agg(F.sort_array(F.collect_list("doc_id")).alias("docs")).select("docs")
+        links = cut_lineage(links_within(sets, bags, similarity), "small-bucket-links")
+        found = links if found is None else found.unionByName(links)
+        firsts = sizes.where(F.col("n") > SMALL_BUCKET).drop("n")
         if firsts.isEmpty():
-            return found if found is not None else members.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b")).limit(0)
+            return found
         led = cut_lineage(members.join(firsts, "bucket").where("doc_id <> first"), "bucket-members")
         pairs = led.select("doc_id", "first").distinct()
         own = pairs.join(bags, "doc_id")
@@ -148,7 +185,7 @@ def similar_links(members: DataFrame, bags: DataFrame, similarity: float) -> Dat
         measured = both.select("doc_id", "first", common.alias("common"), (F.size("bag") + F.size("first_bag")).alias("sizes"))
         measured = cut_lineage(measured.select("doc_id", "first", distance.alias("distance")), "bucket-distances")
         links = measured.where(F.col("distance") <= reach + 1e-12).select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
-        found = links if found is None else found.unionByName(links)
+        found = found.unionByName(links)
         near = F.when(F.col("distance") > reach + 1e-12, F.col("distance"))
         apart = led.join(measured, ["doc_id", "first"])
         nearest = apart.groupBy("bucket").agg(F.min(near).alias("nearest")).where("nearest IS NOT NULL")
@@ -156,7 +193,7 @@ def similar_links(members: DataFrame, bags: DataFrame, similarity: float) -> Dat
         left = apart.join(nearest, "bucket").where(
             (F.col("distance") > reach + 1e-12) | (F.col("distance") >= F.col("nearest") - reach - 1e-12)
         )
-        members = cut_lineage(left.select("bucket", "doc_id"), "bucket-left")
+        members = cut_lineage(in_buckets(left.select("doc_id", "used").join(distinct, "doc_id")), "bucket-left")
 
 
 def near_copies(
@@ -176,12 +213,14 @@ def near_copies(
     signed = cut_lineage(texts.mapInPandas(_signed, "doc_id long, mark binary, bands array<long>"), "signatures")
     distinct = signed.groupBy("mark").agg(F.min("doc_id").alias("own_id"), F.min_by("bands", "doc_id").alias("bands"))
     distinct = cut_lineage(distinct, "distinct-texts")
-    members = distinct.select(F.explode("bands").alias("bucket"), F.col("own_id").alias("doc_id"))
+    banded = distinct.select(F.col("own_id").alias("doc_id"), "bands")
+    members = banded.select(F.explode("bands").alias("bucket"), "doc_id")
     shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
-    members = cut_lineage(members.join(cut_lineage(shared, "shared-buckets"), "bucket"), "bucket-members")
+    members = members.join(cut_lineage(shared, "shared-buckets"), "bucket").withColumn("used", F.array("bucket"))
+    members = cut_lineage(members, "bucket-members")
     wanted = members.select("doc_id").distinct()
     bags = texts.join(wanted, "doc_id", "left_semi").mapInPandas(_bags, "doc_id long, bag array<long>")
-    groups = components(similar_links(members, cut_lineage(bags, "bags"), similarity))
+    groups = components(similar_links(members, banded, cut_lineage(bags, "bags"), similarity))
     named = distinct.join(groups, distinct["own_id"] == groups["node"], "left")
     named = cut_lineage(named.select("mark", F.coalesce("component", "own_id").alias("class_id")), "classes")
     by_id = signed.select("doc_id", "mark").join(named, "mark")
