@@ -76,7 +76,7 @@ def signature(bag: np.ndarray, size: int = BANDS * BAND_ROWS) -> np.ndarray:
     level = 1
     while (over := weight > 2 ** (level - 1)).any():
         size_of_level = np.full(over.sum(), 2.0 ** (level - 1))
-        levels.append((shingle[over] + np.uint64(level) * ODD, size_of_level, size_of_level, weight[over]))
+        levels.append((shingle[over] + np.full(over.sum(), level, np.uint64) * ODD, size_of_level, size_of_level, weight[over]))
         level += 1
     seed, low, width, weight = (np.concatenate(x) for x in zip(*levels, strict=True))
     seed, time, first = scrambled(seed), np.zeros(len(seed)), np.full(size, np.inf)
