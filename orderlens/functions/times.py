@@ -24,6 +24,9 @@ DATE_PREFIX = r"^(\d{4}-\d{1,2}-\d{1,2})(?:$|[ T])"
 # with an optional fraction.
 TIMESTAMP_SHAPE = r"^\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d+)?)?$"
 
+# A date and a time of day with a space between them.
+CLOCK_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:"
+
 DEFAULT_ZONE = "America/Sao_Paulo"
 
 
@@ -50,6 +53,11 @@ def local_timestamp(value) -> Column:
     return F.when(text.rlike(TIMESTAMP_SHAPE), text.try_cast("timestamp_ntz"))
 
 
+def clock_timestamp(value) -> Column:
+    """Like :func:`local_timestamp`, but only ``yyyy-MM-dd HH:mm:ss[.fraction]``: no date alone and no 'T'."""
+    return F.when(stripped(value).rlike(CLOCK_SHAPE), local_timestamp(value))
+
+
 def is_malformed_timestamp(value) -> Column:
     """True for a non-null raw value that is not a timestamp (an empty string included)."""
     raw = as_col(value)
@@ -121,4 +129,4 @@ def hours_between(start_ts, end_ts) -> Column:
 def year_month(date_col) -> Column:
     """``yyyy-MM`` of a date, built without the session zone."""
     d = as_col(date_col)
-    return F.format_string("%04d-%02d", F.year(d), F.month(d))
+    return F.when(d.isNotNull(), F.format_string("%04d-%02d", F.year(d), F.month(d)))

@@ -33,6 +33,11 @@ def ts_of(x: str) -> str:
     )
 
 
+def clock_of(x: str) -> str:
+    """DuckDB form of the timestamp rule without dates alone and 'T' separators."""
+    return f"(CASE WHEN substr({trimmed(x)}, 11, 1) = ' ' THEN {ts_of(x)} END)"
+
+
 def to_utc(ts: str, zone: str = "'America/Sao_Paulo'") -> str:
     """Local to UTC; in a repeated hour DuckDB picks the later instant, so step back one hour."""
     u = f"timezone('UTC', timezone({zone}, {ts}))"

@@ -22,8 +22,6 @@ from orderlens.operators.joins import hot_keys, salted_join
 from orderlens.session import cut_lineage
 from orderlens.sources.tables import read_table
 
-MAX_ROUNDS = 100
-
 
 def account_links(buyers: DataFrame, contacts: DataFrame) -> DataFrame:
     """Edges (customer_id, link): shared person id, normalized email, or exact phone.
@@ -40,12 +38,12 @@ def account_links(buyers: DataFrame, contacts: DataFrame) -> DataFrame:
     return edges.where(F.col("v").isNotNull() & (F.col("v") != "")).select("customer_id", "link").dropDuplicates()
 
 
-def connected_accounts(accounts: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_accounts(accounts: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every account with the smallest account id of its connected component."""
     labels = accounts.select("customer_id", F.col("customer_id").alias("label"))
     # Values shared by very many accounts are found once and salted in every round.
     hot_links = hot_keys(edges, "link")
-    for _ in range(max_rounds):
+    while True:
         link_label = edges.join(labels, "customer_id").groupBy("link").agg(F.min("label").alias("label"))
         offered = (
             salted_join(edges, link_label, "link", hot=hot_links)
@@ -68,7 +66,6 @@ def connected_accounts(accounts: DataFrame, edges: DataFrame, max_rounds: int =
         labels = updated.select("customer_id", "label")
         if updated.where("moved").isEmpty():
             return labels
-    raise RuntimeError(f"identity clusters did not converge in {max_rounds} rounds")
 
 
 def buyer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +73,8 @@ def buyer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     buyers = read_table(spark, data_dir, "buyers")
     contacts = read_table(spark, data_dir, "buyer_contacts")
     accounts = buyers.select("customer_id").unionByName(contacts.select("customer_id")).dropDuplicates()
-    labels = connected_accounts(accounts, account_links(buyers, contacts))
+    links = cut_lineage(account_links(buyers, contacts), "identity-links")
+    labels = connected_accounts(accounts, links)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     # A cluster may hold a large share of all accounts; its key is salted in the join back.
     sized = salted_join(labels, sizes, "label")

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.times import local_date, local_timestamp, ntz_micros, year_month
+from orderlens.functions.times import clock_timestamp, local_date, local_timestamp, ntz_micros, year_month
 from orderlens.operators.deliveries import (
     DELAY,
     LATE_THRESHOLD_DAYS,
@@ -193,8 +193,11 @@ def seller_late_rank_in_state(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("state", "seller_id")
         .agg(F.sum("n").alias("late_orders"))
     )
-    ranking = Window.partitionBy("state").orderBy(F.col("late_orders").desc())
-    return per_state.withColumn("rank", F.rank().over(ranking).cast("int"))
+    # Ranks are worked out over the distinct counts of a state, not by sorting its sellers.
+    per_count = per_state.groupBy("state", "late_orders").agg(F.count(F.lit(1)).alias("n"))
+    more_late = Window.partitionBy("state").orderBy(F.col("late_orders").desc())
+    ranks = per_count.select("state", "late_orders", (F.sum("n").over(more_late) - F.col("n") + 1).cast("int").alias("rank"))
+    return per_state.join(ranks, ["state", "late_orders"]).select("state", "seller_id", "late_orders", "rank")
 
 
 def late_rate_rolling_7d(spark: SparkSession, data_dir: str, threshold: int = LATE_THRESHOLD_DAYS) -> DataFrame:
@@ -247,7 +250,7 @@ def late_streaks_per_customer(spark: SparkSession, data_dir: str, threshold: int
         "order_id",
         "customer_id",
         delivered.alias("is_delivered"),
-        local_timestamp("order_purchase_timestamp").alias("ts"),
+        clock_timestamp("order_purchase_timestamp").alias("ts"),
         F.when(delivered, local_delay()).alias("delay"),
     )
     per_order = (
@@ -459,13 +462,13 @@ def next_order_discount(spark: SparkSession, data_dir: str, threshold: int = LAT
     late_deliveries = (
         filter_status(orders)
         .where(local_delay() > F.lit(threshold))
-        .select("customer_id", "order_id", local_timestamp("order_delivered_customer_date").alias("t"))
+        .select("customer_id", "order_id", clock_timestamp("order_delivered_customer_date").alias("t"))
         .where(F.col("t").isNotNull())
         .dropDuplicates()
         .select("customer_id", "t", F.lit(1).alias("kind"), F.lit(None).cast("string").alias("oid_asc"), F.col("order_id").alias("oid_desc"))
     )
     candidates = (
-        orders.select("customer_id", "order_id", local_timestamp("order_purchase_timestamp").alias("t"))
+        orders.select("customer_id", "order_id", clock_timestamp("order_purchase_timestamp").alias("t"))
         .where(F.col("t").isNotNull())
         .dropDuplicates()
         .select("customer_id", "t", F.lit(0).alias("kind"), F.col("order_id").alias("oid_asc"), F.lit(None).cast("string").alias("oid_desc"))
@@ -580,7 +583,7 @@ FROM filled WINDOW w AS (ORDER BY d ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
 LATE_STREAKS_PER_CUSTOMER_SQL = f"""
 WITH o AS (
   SELECT order_id, min(customer_id) AS customer_id, bool_or(coalesce(order_status = 'delivered', false)) AS dl,
-         min({duck.ts_of('order_purchase_timestamp')}) AS ts,
+         min({duck.clock_of('order_purchase_timestamp')}) AS ts,
          max(CASE WHEN order_status = 'delivered' THEN {duck.local_delay()} END) AS x
   FROM purchase_orders GROUP BY 1),
 s AS (SELECT customer_id, coalesce(x > 10, false) AS late,
@@ -615,12 +618,12 @@ FROM (SELECT DISTINCT * FROM order_lines) l JOIN c USING (order_id) WHERE ca IS
 
 NEXT_ORDER_DISCOUNT_SQL = f"""
 WITH trig AS (
-  SELECT DISTINCT customer_id, order_id, {duck.ts_of('order_delivered_customer_date')} AS t
+  SELECT DISTINCT customer_id, order_id, {duck.clock_of('order_delivered_customer_date')} AS t
   FROM purchase_orders WHERE order_status = 'delivered' AND {duck.local_delay()} > 10
-    AND {duck.ts_of('order_delivered_customer_date')} IS NOT NULL),
+    AND {duck.clock_of('order_delivered_customer_date')} IS NOT NULL),
 cand AS (
-  SELECT DISTINCT customer_id, order_id, {duck.ts_of('order_purchase_timestamp')} AS t
-  FROM purchase_orders WHERE {duck.ts_of('order_purchase_timestamp')} IS NOT NULL),
+  SELECT DISTINCT customer_id, order_id, {duck.clock_of('order_purchase_timestamp')} AS t
+  FROM purchase_orders WHERE {duck.clock_of('order_purchase_timestamp')} IS NOT NULL),
 firsts AS (
   SELECT tr.order_id AS trig_id, tr.t AS trig_t, tr.customer_id,
          arg_min(c.order_id, (c.t, c.order_id)) AS next_id

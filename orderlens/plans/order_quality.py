@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.times import is_malformed_timestamp, local_timestamp, stripped
-from orderlens.operators.joins import salted_join
 from orderlens.plans import duck
 from orderlens.session import fresh_dir
 from orderlens.sources.tables import ORDER_LOG_COLUMNS, ORDER_TIME_COLUMNS, read_table
@@ -59,6 +60,12 @@ def time_problems(orders: DataFrame) -> DataFrame:
     delivery = "order_delivered_customer_date"
     status = F.col("order_status")
     problems = [
+        F.when(
+            (F.lower(stripped("order_status")) == DELIVERED) & (status != DELIVERED),
+            F.struct(F.lit("order_status").alias("column_name"), F.lit("status_variant").alias("reason"), status.alias("value")),
+        ),
+    ]
+    problems += [
         F.when(is_malformed_timestamp(c), F.struct(F.lit(c).alias("column_name"), F.lit("malformed").alias("reason"), F.col(c).alias("value")))
         for c in ORDER_TIME_COLUMNS
     ]
@@ -71,10 +78,6 @@ def time_problems(orders: DataFrame) -> DataFrame:
             local_timestamp(delivery) < local_timestamp("order_purchase_timestamp"),
             F.struct(F.lit(delivery).alias("column_name"), F.lit("delivered_before_purchase").alias("reason"), F.col(delivery).alias("value")),
         ),
-        F.when(
-            (F.lower(stripped("order_status")) == DELIVERED) & (status != DELIVERED),
-            F.struct(F.lit("order_status").alias("column_name"), F.lit("status_variant").alias("reason"), status.alias("value")),
-        ),
     ]
     # explode, then drop the empty slots: unlike a lambda filter, this stays in generated code
     exploded = orders.select("order_id", F.explode(F.array(*problems)).alias("p"))
@@ -90,13 +93,12 @@ def orders_dedup_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct full rows with their number of copies, flagging order_ids that keep several versions.
 
     Copies are counted with a partial aggregate per task, so a row repeated
-    many times moves once per task. Versions per order_id are counted the same
-    way and joined back (hot order_ids salted) rather than gathered in a window.
+    many times moves once per task. What is left of an order_id are its few
+    differing versions, which a window counts.
     """
     distinct_rows = _orders(spark, data_dir).groupBy(*ORDER_LOG_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-    versions = distinct_rows.groupBy("order_id").agg(F.count(F.lit(1)).alias("_versions"))
-    flagged = salted_join(distinct_rows, versions, "order_id", "left")
-    return flagged.select(*ORDER_LOG_COLUMNS, "copies", (F.col("_versions") > 1).alias("conflicting"))
+    versions = F.count(F.lit(1)).over(Window.partitionBy("order_id"))
+    return distinct_rows.select(*ORDER_LOG_COLUMNS, "copies", (F.col("order_id").isNotNull() & (versions > 1)).alias("conflicting"))
 
 
 # Sampling fractions per status: rare statuses are oversampled for review.
@@ -104,21 +106,29 @@ SAMPLE_FRACTIONS = {DELIVERED: 0.01}
 DEFAULT_SAMPLE_FRACTION = 0.20
 
 
-def stratified_sample(df: DataFrame, column: str, fractions: dict, default: float, seed: int) -> DataFrame:
+def stratified_sample(
+    df: DataFrame, column: str, fractions: dict, default: float, seed: int, identity: Sequence[str]
+) -> DataFrame:
     """Keep each row independently with its stratum's probability; same seed, same rows.
 
-    A narrow filter on a seeded random column: no shuffle, and no stratum is
-    ever gathered in one place. Null forms its own stratum (the default fraction).
+    A row's draw is a hash of the seed and its ``identity`` columns, so it does
+    not depend on how files are split. A narrow filter: no shuffle, and no
+    stratum is gathered in one place. Null is a stratum of its own (the default fraction).
     """
     fraction = F.lit(default)
     for value, f in sorted(fractions.items(), reverse=True):
         fraction = F.when(F.col(column) == F.lit(value), F.lit(f)).otherwise(fraction)
-    return df.where(F.rand(seed) < fraction)
+    draw = F.pmod(F.xxhash64(F.lit(seed), *identity), F.lit(2**30)) / F.lit(float(2**30))
+    return df.where(draw < fraction)
 
 
 def stratified_order_sample(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Reproducible audit sample: 1% of delivered rows, 20% of every other status (null included)."""
-    return stratified_sample(_orders(spark, data_dir), "order_status", SAMPLE_FRACTIONS, DEFAULT_SAMPLE_FRACTION, seed)
+    orders = read_table(spark, data_dir, "purchase_orders")
+    placed = orders.select(*ORDER_LOG_COLUMNS, "_metadata.file_name", "_metadata.row_index")
+    place = ("file_name", "row_index")
+    sample = stratified_sample(placed, "order_status", SAMPLE_FRACTIONS, DEFAULT_SAMPLE_FRACTION, seed, place)
+    return sample.drop(*place)
 
 
 def heavy_hitters(df: DataFrame, column: str, min_share: float) -> DataFrame:

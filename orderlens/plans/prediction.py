@@ -22,6 +22,7 @@ from orderlens.functions.times import local_date, local_timestamp
 from orderlens.operators.deliveries import LATE_THRESHOLD_DAYS, local_delay
 from orderlens.operators.dimensions import UNKNOWN_STATE, buyer_states
 from orderlens.operators.joins import salted_join
+from orderlens.session import cut_lineage
 from orderlens.sources.tables import read_table
 
 ORDER_CUTOFF = "2018-07-01"
@@ -39,8 +40,6 @@ NUMERIC_FEATURES = (
     "price_total",
     "freight_total",
     "freight_share",
-    "seller_late_rate",
-    "seller_orders",
 )
 
 
@@ -78,36 +77,12 @@ def line_features(lines: DataFrame) -> DataFrame:
     )
 
 
-def seller_history(orders: DataFrame, lines: DataFrame, cutoff: str) -> DataFrame:
-    """Per order: mean late rate and order count of its sellers over orders purchased before ``cutoff``.
-
-    Only training-period labels are used. A training order's own label is
-    left out of its sellers' rates (leave-one-out), so the feature never
-    encodes the label it is trained to predict.
-    """
-    pairs = lines.select("order_id", "seller_id").dropDuplicates()
-    labelled = orders.select(
-        "order_id", "label", (F.col("purchase_date") < F.lit(cutoff).cast("date")).alias("past")
-    )
-    with_label = salted_join(pairs, labelled, "order_id", "left")
-    per_seller = with_label.where("past").groupBy("seller_id").agg(
-        F.sum("label").alias("late_sum"), F.count(F.lit(1)).alias("n")
-    )
-    own = F.when(F.col("past"), F.col("label")).otherwise(F.lit(0.0))
-    others = F.col("n") - F.when(F.col("past"), F.lit(1)).otherwise(F.lit(0))
-    rate = F.when(others > 0, (F.col("late_sum") - own) / others)
-    joined = salted_join(with_label, per_seller, "seller_id", "left")
-    return joined.groupBy("order_id").agg(F.avg(rate).alias("seller_late_rate"), F.avg(others).alias("seller_orders"))
-
-
 def order_features(spark: SparkSession, data_dir: str, cutoff: str = ORDER_CUTOFF) -> DataFrame:
     """One row per delivered order: label, delay, split flag and purchase-time features."""
     orders = delivered_orders(read_table(spark, data_dir, "purchase_orders"))
     lines = read_table(spark, data_dir, "order_lines")
     states = buyer_states(read_table(spark, data_dir, "buyers"))
-    with_lines = orders.join(line_features(lines), "order_id", "left").join(
-        seller_history(orders, lines, cutoff), "order_id", "left"
-    )
+    with_lines = orders.join(line_features(lines), "order_id", "left")
     joined = salted_join(with_lines, states, "customer_id", "left")
     return joined.select(
         "order_id",
@@ -125,8 +100,6 @@ def order_features(spark: SparkSession, data_dir: str, cutoff: str = ORDER_CUTOF
         F.coalesce("price_total", F.lit(0.0)).alias("price_total"),
         F.coalesce("freight_total", F.lit(0.0)).alias("freight_total"),
         (F.coalesce("freight_total", F.lit(0.0)) / (F.coalesce("price_total", F.lit(0.0)) + F.lit(1.0))).alias("freight_share"),
-        F.coalesce("seller_late_rate", F.lit(-1.0)).alias("seller_late_rate"),
-        F.coalesce("seller_orders", F.lit(0.0)).cast("double").alias("seller_orders"),
     )
 
 
@@ -140,7 +113,7 @@ def _feature_stages():
 
 def late_delivery_classifier(spark: SparkSession, data_dir: str, cutoff: str = ORDER_CUTOFF) -> DataFrame:
     """Probability that a delivered order is late, trained on orders purchased before ``cutoff``."""
-    data = order_features(spark, data_dir, cutoff)
+    data = cut_lineage(order_features(spark, data_dir, cutoff), "order-features")
     model = Pipeline(
         stages=_feature_stages()
         + [GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=4, seed=SEED)]
@@ -154,7 +127,7 @@ def delivery_delay_regression(spark: SparkSession, data_dir: str, cutoff: str =
 
     Trained with absolute error as the loss, which suits the skewed delay distribution.
     """
-    data = order_features(spark, data_dir, cutoff)
+    data = cut_lineage(order_features(spark, data_dir, cutoff), "order-features")
     model = Pipeline(
         stages=_feature_stages()
         + [GBTRegressor(labelCol="delay", featuresCol="features", lossType="absolute", maxIter=40, maxDepth=4, seed=SEED)]
@@ -175,14 +148,17 @@ def review_texts(reviews: DataFrame) -> DataFrame:
     )
 
 
-def review_low_score_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Probability that a review's score is 1 or 2, from its repaired text (TF-IDF and logistic regression)."""
+def review_low_score_classifier(spark: SparkSession, data_dir: str, word_slots: int = 1 << 18) -> DataFrame:
+    """Probability that a review's score is 1 or 2, from its repaired text (TF-IDF and logistic regression).
+
+    Words are hashed into ``word_slots`` features; a much larger vocabulary calls for more.
+    """
     data = review_texts(read_table(spark, data_dir, "order_reviews"))
     model = Pipeline(
         stages=[
             RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}\p{N}]+"),
-            HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << 18),
-            IDF(inputCol="tf", outputCol="features", minDocFreq=2),
+            HashingTF(inputCol="tokens", outputCol="tf", numFeatures=word_slots),
+            IDF(inputCol="tf", outputCol="features"),
             LogisticRegression(labelCol="label", featuresCol="features", maxIter=50, regParam=0.01),
         ]
     ).fit(data.where("is_train"))

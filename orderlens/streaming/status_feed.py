@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlens.functions.times import DEFAULT_ZONE, local_timestamp, local_to_utc, utc_date_of_instant
+from orderlens.functions.times import DEFAULT_ZONE, clock_timestamp, local_to_utc, utc_date_of_instant
 from orderlens.operators.deliveries import LATE_THRESHOLD_DAYS
 
 FEED_SCHEMA = (
@@ -230,7 +230,7 @@ ALERT_PARTIALS = "order_id string, purchase_utc_date date, first struct<changed_
 
 def purchase_lookup(orders: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Per order: UTC date of its purchase (earliest parseable version), for the stream-static join."""
-    purchase = local_timestamp("order_purchase_timestamp")
+    purchase = clock_timestamp("order_purchase_timestamp")
     return (
         orders.select("order_id", purchase.alias("p"))
         .groupBy("order_id")
