@@ -14,6 +14,7 @@ are linked when their multisets really overlap enough.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -165,17 +166,15 @@ def similar_links(members: DataFrame, distinct: DataFrame, bags: DataFrame, simi
     to the next round, and the union of links joins all that any link joins.
     """
     reach = 1 - similarity
-    found = None
+    found = members.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b")).limit(0)
+    searched = []
     while True:
         sizes = members.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n"))
         sizes = cut_lineage(sizes.where("n > 1"), "bucket-sizes")
-        small = members.join(sizes.where(F.col("n") <= SMALL_BUCKET), "bucket")
-        sets = small.groupBy("bucket").agg(F.sort_array(F.collect_list("doc_id")).alias("docs")).select("docs")
-        links = cut_lineage(links_within(sets, bags, similarity), "small-bucket-links")
-        found = links if found is None else found.unionByName(links)
+        searched.append(members.join(sizes.where(F.col("n") <= SMALL_BUCKET), "bucket").select("bucket", "doc_id"))
         firsts = sizes.where(F.col("n") > SMALL_BUCKET).drop("n")
         if firsts.isEmpty():
-            return found
+            break
         led = cut_lineage(members.join(firsts, "bucket").where("doc_id <> first"), "bucket-members")
         pairs = led.select("doc_id", "first").distinct()
         own = pairs.join(bags, "doc_id")
@@ -194,6 +193,13 @@ def similar_links(members: DataFrame, distinct: DataFrame, bags: DataFrame, simi
             (F.col("distance") > reach + 1e-12) | (F.col("distance") >= F.col("nearest") - reach - 1e-12)
         )
         members = cut_lineage(in_buckets(left.select("doc_id", "used").join(distinct, "doc_id")), "bucket-left")
+    # A small bucket whose documents the large ones have joined already can add nothing.
+    small = reduce(DataFrame.unionByName, searched)
+    joined = components(found)
+    group = F.coalesce("component", "doc_id")
+    sets = small.join(joined, small["doc_id"] == joined["node"], "left").groupBy("bucket")
+    sets = sets.agg(F.sort_array(F.collect_list("doc_id")).alias("docs"), (F.min(group) < F.max(group)).alias("apart"))
+    return found.unionByName(links_within(sets.where("apart").select("docs"), bags, similarity))
 
 
 def near_copies(
