@@ -32,7 +32,8 @@ SIMILARITY = 0.8
 # Two texts of similarity 0.8 miss each other in all 30 bands of 5 once in 150,000 times.
 BANDS = 30
 BAND_ROWS = 5
-SMALL_BUCKET = 64
+# A bucket whose texts have up to so many shingles (16 MB) is searched by one task.
+TASK_SHINGLES = 2**21
 # Stands for a null identifier: such rows count as one document after all others.
 LAST_ID = 2**63 - 1
 ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -101,16 +102,17 @@ def signature(bag: np.ndarray, size: int = BANDS * BAND_ROWS) -> np.ndarray:
 
 def _signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        marks, bands = [], []
+        marks, bands, sizes = [], [], []
         for text in batch["text"]:
             bag = shingles(text)
             marks.append(xxhash.xxh3_128_digest(bag.tobytes()))
+            sizes.append(len(bag))
             rows = signature(bag).view(np.uint64).reshape(BANDS, BAND_ROWS) if len(bag) else np.empty((0, BAND_ROWS), np.uint64)
             mixed = np.arange(len(rows), dtype=np.uint64)
             for column in rows.T:
                 mixed = scrambled(mixed * ODD + column)
             bands.append(mixed.view(np.int64))
-        yield pd.DataFrame({"doc_id": batch["doc_id"], "mark": marks, "bands": bands})
+        yield pd.DataFrame({"doc_id": batch["doc_id"], "mark": marks, "bands": bands, "size": sizes})
 
 
 def _bags(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -124,40 +126,57 @@ def _bags(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"doc_id": batch["doc_id"], "bag": bags})
 
 
-def links_within(sets: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
-    """Links (a, b) that join all that is similar within each of ``sets`` (docs), arrays of at most SMALL_BUCKET ids."""
+def spanning_links(group: pd.DataFrame, similarity: float) -> pd.DataFrame:
+    """Links (a, b) that join all documents of ``group`` (doc_id, bag) that links of ``similarity`` join.
 
-    def link(group: pd.DataFrame) -> pd.DataFrame:
-        ids, sorted_bags = group["doc_id"].tolist(), [np.sort(bag) for bag in group["bag"]]
-        joined, links = list(range(len(ids))), []
-        for i in range(len(ids)):
-            for j in range(i):
-                if joined[i] != joined[j] and min(lengths := (len(sorted_bags[i]), len(sorted_bags[j]))) >= similarity * max(lengths):
-                    common = len(np.intersect1d(sorted_bags[i], sorted_bags[j], assume_unique=True))
-                    if common >= similarity * (sum(lengths) - common) - 1e-9:
-                        links.append((ids[i], ids[j]))
-                        joined = [joined[j] if x == joined[i] else x for x in joined]
-        return pd.DataFrame(links, columns=["a", "b"], dtype=np.int64)
-
-    listed = sets.distinct().select(F.xxhash64("docs").alias("set"), F.explode("docs").alias("doc_id"))
-    return listed.join(bags, "doc_id").groupBy("set").applyInPandas(link, "a long, b long")
+    Goes from each document found to those not found yet, so every further
+    search is over what no link has reached so far.
+    """
+    ids, sizes = group["doc_id"].to_numpy(), group["bag"].map(len).to_numpy()
+    words, codes = np.unique(np.concatenate(group["bag"].tolist()), return_inverse=True)
+    bags = np.split(codes, np.cumsum(sizes)[:-1])
+    left, wanted, found, links = np.arange(len(ids)), np.zeros(len(words), dtype=bool), [], []
+    while len(left):
+        if not found:
+            found, codes, left = [left[0]], codes[sizes[left[0]] :], left[1:]
+            continue
+        one = found.pop()
+        wanted[bags[one]] = True
+        common = np.add.reduceat(wanted[codes], np.cumsum(sizes[left]) - sizes[left], dtype=np.int64)
+        wanted[bags[one]] = False
+        near = common >= similarity * (sizes[one] + sizes[left] - common) - 1e-9
+        if near.any():
+            links.append(pd.DataFrame({"a": ids[one], "b": ids[left[near]]}))
+            found.extend(left[near])
+            codes, left = codes[np.repeat(~near, sizes[left])], left[~near]
+    return pd.concat(links) if links else pd.DataFrame({"a": [], "b": []}, dtype=np.int64)
+
+
+def links_within(buckets: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) that join all that is similar within each of ``buckets`` (bucket, doc_id), none over TASK_SHINGLES."""
+    sets = buckets.groupBy("bucket").agg(F.sort_array(F.collect_list("doc_id")).alias("docs")).select("docs").distinct()
+    listed = sets.select(F.xxhash64("docs").alias("set"), F.explode("docs").alias("doc_id"))
+    return listed.join(bags, "doc_id").groupBy("set").applyInPandas(lambda g: spanning_links(g, similarity), "a long, b long")
 
 
 def in_buckets(members: DataFrame) -> DataFrame:
-    """A row per document of ``members`` (doc_id, bands, used) and band not yet used: bucket, doc_id and used.
+    """A row per document of ``members`` (doc_id, bands, size, used) and band not yet used: bucket, doc_id, size and used.
 
     A bucket holds the documents that agree in all bands of ``used``.
     """
     more = members.withColumn("band", F.explode(F.array_except("bands", "used")))
     more = more.withColumn("used", F.sort_array(F.array_append("used", F.col("band"))))
-    return more.select(F.xxhash64("used").alias("bucket"), "doc_id", "used").distinct()
+    return more.select(F.xxhash64("used").alias("bucket"), "doc_id", "size", "used").distinct()
 
 
-def similar_links(members: DataFrame, distinct: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
+def similar_links(
+    members: DataFrame, distinct: DataFrame, bags: DataFrame, similarity: float, task_shingles: int = TASK_SHINGLES
+) -> DataFrame:
     """Links (a, b) of at least ``similarity`` among the documents that share a bucket.
 
-    ``members`` has bucket, doc_id and the bands ``used`` for the bucket. A bucket of up to SMALL_BUCKET documents
-    is searched within one task. In a larger one the first document is compared
+    ``members`` has bucket, doc_id, the document's ``size`` in shingles and the
+    bands ``used`` for the bucket. A bucket of up to ``task_shingles`` is
+    searched within one task. In a larger one the first document is compared
     with all others, and the rest is dealt into smaller buckets by agreement in
     one more band, round by round. With the distance
     1 - similarity, which obeys the triangle inequality, two documents at
@@ -169,10 +188,11 @@ def similar_links(members: DataFrame, distinct: DataFrame, bags: DataFrame, simi
     found = members.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b")).limit(0)
     searched = []
     while True:
-        sizes = members.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n"))
-        sizes = cut_lineage(sizes.where("n > 1"), "bucket-sizes")
-        searched.append(members.join(sizes.where(F.col("n") <= SMALL_BUCKET), "bucket").select("bucket", "doc_id"))
-        firsts = sizes.where(F.col("n") > SMALL_BUCKET).drop("n")
+        sizes = members.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n"), F.sum("size").alias("load"))
+        sizes = cut_lineage(sizes.where("n > 1").drop("n"), "bucket-sizes")
+        small = F.col("load") <= task_shingles
+        searched.append(members.join(sizes.where(small), "bucket").select("bucket", "doc_id"))
+        firsts = sizes.where(~small).drop("load")
         if firsts.isEmpty():
             break
         led = cut_lineage(members.join(firsts, "bucket").where("doc_id <> first"), "bucket-members")
@@ -193,17 +213,15 @@ def similar_links(members: DataFrame, distinct: DataFrame, bags: DataFrame, simi
             (F.col("distance") > reach + 1e-12) | (F.col("distance") >= F.col("nearest") - reach - 1e-12)
         )
         members = cut_lineage(in_buckets(left.select("doc_id", "used").join(distinct, "doc_id")), "bucket-left")
-    # A small bucket whose documents the large ones have joined already can add nothing.
-    small = reduce(DataFrame.unionByName, searched)
-    joined = components(found)
-    group = F.coalesce("component", "doc_id")
-    sets = small.join(joined, small["doc_id"] == joined["node"], "left").groupBy("bucket")
-    sets = sets.agg(F.sort_array(F.collect_list("doc_id")).alias("docs"), (F.min(group) < F.max(group)).alias("apart"))
-    return found.unionByName(links_within(sets.where("apart").select("docs"), bags, similarity))
+    return found.unionByName(links_within(reduce(DataFrame.unionByName, searched), bags, similarity))
 
 
 def near_copies(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    similarity: float = SIMILARITY,
+    task_shingles: int = TASK_SHINGLES,
 ) -> DataFrame:
     """Per input row: doc_id, class_id (the smallest doc_id of its group) and kept (whether it is that one).
 
@@ -213,20 +231,22 @@ def near_copies(
     equal or different; null, empty and blank texts form one group. Rows that
     share an identifier count as one document, and so do all rows with a null
     one, which come last. An empty table gives an empty result.
+    ``task_shingles`` bounds what one task compares, not what is found.
     """
     order = F.coalesce(F.col(f"`{id_col}`").cast("long"), F.lit(LAST_ID))
     texts = docs.select(order.alias("doc_id"), F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text"))
-    signed = cut_lineage(texts.mapInPandas(_signed, "doc_id long, mark binary, bands array<long>"), "signatures")
-    distinct = signed.groupBy("mark").agg(F.min("doc_id").alias("own_id"), F.min_by("bands", "doc_id").alias("bands"))
+    signed = cut_lineage(texts.mapInPandas(_signed, "doc_id long, mark binary, bands array<long>, size long"), "signatures")
+    first = F.min_by(F.struct("bands", "size"), "doc_id").alias("first")
+    distinct = signed.groupBy("mark").agg(F.min("doc_id").alias("own_id"), first).select("mark", "own_id", "first.*")
     distinct = cut_lineage(distinct, "distinct-texts")
-    banded = distinct.select(F.col("own_id").alias("doc_id"), "bands")
-    members = banded.select(F.explode("bands").alias("bucket"), "doc_id")
+    banded = distinct.select(F.col("own_id").alias("doc_id"), "bands", "size")
+    members = banded.select(F.explode("bands").alias("bucket"), "doc_id", "size")
     shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
     members = members.join(cut_lineage(shared, "shared-buckets"), "bucket").withColumn("used", F.array("bucket"))
     members = cut_lineage(members, "bucket-members")
     wanted = members.select("doc_id").distinct()
     bags = texts.join(wanted, "doc_id", "left_semi").mapInPandas(_bags, "doc_id long, bag array<long>")
-    groups = components(similar_links(members, banded, cut_lineage(bags, "bags"), similarity))
+    groups = components(similar_links(members, banded, cut_lineage(bags, "bags"), similarity, task_shingles))
     named = distinct.join(groups, distinct["own_id"] == groups["node"], "left")
     named = cut_lineage(named.select("mark", F.coalesce("component", "own_id").alias("class_id")), "classes")
     by_id = signed.select("doc_id", "mark").join(named, "mark")
