@@ -15,7 +15,8 @@ def components(links: DataFrame) -> DataFrame:
     label of that label, until nothing changes. Labels are written out after
     each step, so steps do not pile up and survive lost executors.
     """
-    both = links.select("a", "b").union(links.select("b", "a")).distinct()
+    ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = links.select(F.inline(ways)).distinct()
     both = cut_lineage(both, "links")
     labels = cut_lineage(both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("component")), "labels")
     while True:
