@@ -2,30 +2,34 @@
 
 A shuffle join sends all rows of a key to one task, so a key holding a third
 of the data makes that task hold a third of the work. ``salted_join`` first
-finds the keys above a share of the big side (a cheap aggregate over the key
-column), spreads each such key's rows over ``salts`` sub-keys, and copies only
-those keys' rows of the other side once per sub-key. All other keys join as
-usual. At most ``1 / min_share`` keys can reach the share, so the list of hot
-keys brought to the driver has a proven size bound.
+finds the keys that would fill more than an average shuffle partition (a cheap
+aggregate over the key column), spreads each such key's rows over as many
+sub-keys as it would fill partitions, and copies only those keys' rows of the
+other side once per sub-key. All other keys join as usual. Fewer keys than
+there are partitions can be above the average, so the list of hot keys brought
+to the driver has a proven size bound.
 """
 
 from __future__ import annotations
 
+from itertools import chain
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HOT_SHARE = 0.01
-SALTS = 32
 SALT = "_salt"
 
 
-def hot_keys(df: DataFrame, key: str, min_share: float = HOT_SHARE) -> list:
-    """Values of ``key`` holding at least ``min_share`` of the rows (at most ``1 / min_share`` of them)."""
+def hot_keys(df: DataFrame, key: str, partitions: int | None = None) -> dict:
+    """Values of ``key`` with more rows than an average partition, and how many partitions each would fill.
+
+    ``partitions`` defaults to the session's number of shuffle partitions.
+    """
+    partitions = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n")).scalar()
-    bound = int(1 / min_share)
-    hot = counts.where(F.col(key).isNotNull() & (F.col("_n") >= F.lit(min_share) * total)).select(key)
-    return [row[0] for row in hot.limit(bound).collect()]
+    filled = F.col("_n") * partitions / counts.agg(F.sum("_n")).scalar()
+    hot = counts.where(F.col(key).isNotNull()).select(key, F.ceil(filled).cast("int").alias("_fills")).where("_fills > 1")
+    return {row[0]: row[1] for row in hot.collect()}
 
 
 def salted_join(
@@ -33,10 +37,9 @@ def salted_join(
     small: DataFrame,
     key: str,
     how: str = "inner",
-    min_share: float = HOT_SHARE,
-    salts: int = SALTS,
+    partitions: int | None = None,
     seed: int = 17,
-    hot: list | None = None,
+    hot: dict | None = None,
 ) -> DataFrame:
     """Equi-join on ``key`` (``how`` is 'inner' or 'left', ``big`` on the left), salting hot keys.
 
@@ -50,11 +53,10 @@ def salted_join(
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports 'inner' and 'left' joins")
     if hot is None:
-        hot = hot_keys(big, key, min_share)
+        hot = hot_keys(big, key, partitions)
     if not hot:
         return big.join(small, key, how)
-    is_hot = F.col(key).isin(hot)
-    salted_big = big.withColumn(SALT, F.when(is_hot, F.floor(F.rand(seed) * salts).cast("int")).otherwise(F.lit(0)))
-    copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-    salted_small = small.withColumn(SALT, F.explode(copies))
+    salts = F.coalesce(F.create_map(*map(F.lit, chain(*hot.items())))[F.col(key)], F.lit(1))
+    salted_big = big.withColumn(SALT, F.floor(F.rand(seed) * salts).cast("int"))
+    salted_small = small.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted_big.join(salted_small, [key, SALT], how).drop(SALT)

@@ -7,15 +7,14 @@ stopped and resumed.
 
 Resent events are dropped with a watermark on event time (``changed_at``): the
 dedup state holds only the last 14 days of event time, one key per event.
-That is the only streaming state. Keyed results (current order state,
-deliveries per day and order, first delivery per order) are written as
-partial aggregates: each micro-batch summarizes its own events per key and
-writes them to a partition named after the batch id, and readers merge the
-partials (sums, minimums, maximums). Writing a batch again replaces that
-partition, so replays after a failure are idempotent, and no per-order state
-accumulates in the stream however many orders there are. For long runs the
-partials are compacted into snapshots (``compact_*``); readers given a
-snapshot read it plus only the batches written after it.
+That is the only streaming state. What a query keeps per order (its current
+status, its first delivery) lives in a table cut into buckets of orders: each
+micro-batch rewrites the buckets it touches as a new version named after the
+batch id, starting from the versions before it, and readers take the newest
+version of each bucket. Deliveries per day are sums, so each micro-batch just
+writes its own and readers add them up; for long runs these are compacted into
+snapshots. Writing a batch again replaces what it wrote before, so replays
+after a failure change nothing.
 """
 
 from __future__ import annotations
@@ -28,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderlens.functions.times import DEFAULT_ZONE, clock_timestamp, local_to_utc, utc_date_of_instant
 from orderlens.operators.deliveries import LATE_THRESHOLD_DAYS
+from orderlens.plans.status_feed import STUCK_AFTER_DAYS, stuck_orders
 
 FEED_SCHEMA = (
     "update_id bigint, order_id string, order_status string, "
@@ -36,6 +36,8 @@ FEED_SCHEMA = (
 MAX_LATENESS = "14 days"
 DELIVERED = "delivered"
 BATCH_COLUMN = "batch_id"
+# Buckets of a table with one row per order; a bucket is rewritten by one task, so large feeds need more.
+BUCKETS = 16
 
 
 def feed_stream(spark: SparkSession, input_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -108,12 +110,8 @@ def compact_partials(
     return folder, int(last)
 
 
-def _start(df: DataFrame, table_dir: str, summarize, checkpoint_dir: str, processing_time: str | None) -> StreamingQuery:
-    writer = (
-        df.writeStream.outputMode("append")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(partial_writer(table_dir, summarize))
-    )
+def _start(df: DataFrame, write, checkpoint_dir: str, processing_time: str | None) -> StreamingQuery:
+    writer = df.writeStream.outputMode("append").option("checkpointLocation", checkpoint_dir).foreachBatch(write)
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)
     return writer.start()
@@ -137,9 +135,40 @@ def read_feed_dedup(spark: SparkSession, output_dir: str) -> DataFrame:
     return spark.read.schema(FEED_SCHEMA).parquet(output_dir)
 
 
+# -- tables with one row per order ---------------------------------------------------
+
+
+def newest_buckets(spark: SparkSession, table_dir: str, schema: str, before: int | None = None) -> DataFrame:
+    """The newest version of each bucket, of those written by batches under ``before`` if given."""
+    rows = spark.read.schema(f"{schema}, {BATCH_COLUMN} bigint, bucket int").parquet(table_dir)
+    if before is not None:
+        rows = rows.where(F.col(BATCH_COLUMN) < F.lit(before))
+    newest = rows.groupBy("bucket").agg(F.max(BATCH_COLUMN).alias(BATCH_COLUMN))
+    return rows.join(newest, ["bucket", BATCH_COLUMN], "left_semi").drop(BATCH_COLUMN)
+
+
+def rows_before(changes: DataFrame, table_dir: str, batch_id: int, schema: str) -> DataFrame:
+    """What the table held, before this batch, in the buckets that ``changes`` touches."""
+    spark = changes.sparkSession
+    if batch_id == 0:
+        return spark.createDataFrame([], f"{schema}, bucket int")
+    return newest_buckets(spark, table_dir, schema, before=batch_id).join(changes.select("bucket").distinct(), "bucket", "left_semi")
+
+
+def in_buckets(rows: DataFrame, buckets: int) -> DataFrame:
+    return rows.withColumn("bucket", F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int"))
+
+
+def upsert(changes: DataFrame, table_dir: str, batch_id: int, schema: str, merges) -> None:
+    """Merge ``changes`` into the table keyed by order_id, rewriting only the buckets they touch."""
+    rows = rows_before(changes, table_dir, batch_id, schema).unionByName(changes)
+    merged = rows.groupBy("bucket", "order_id").agg(*merges()).repartition("bucket")
+    merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{table_dir}/{BATCH_COLUMN}={batch_id}")
+
+
 # -- current state of each order -------------------------------------------------
 
-ORDER_STATE_PARTIALS = (
+ORDER_STATE = (
     "order_id string, latest struct<changed_at: timestamp, update_id: bigint, order_status: string>, "
     "first_changed_at timestamp, events bigint"
 )
@@ -153,30 +182,34 @@ def summarize_order_state(events: DataFrame) -> DataFrame:
     )
 
 
-def start_order_state(
-    spark, input_dir: str, table_dir: str, checkpoint_dir: str, processing_time=None, max_files_per_trigger=None
-) -> StreamingQuery:
-    events = distinct_events(feed_stream(spark, input_dir, max_files_per_trigger))
-    return _start(events, table_dir, summarize_order_state, checkpoint_dir, processing_time)
-
-
 def order_state_merges():
     return [F.max("latest").alias("latest"), F.min("first_changed_at").alias("first_changed_at"), F.sum("events").alias("events")]
 
 
-def compact_order_state(spark: SparkSession, table_dir: str, snapshot_dir: str, snapshot=None, upto=None):
-    return compact_partials(spark, table_dir, snapshot_dir, ORDER_STATE_PARTIALS, ["order_id"], order_state_merges, snapshot, upto)
+def order_state_writer(table_dir: str, buckets: int = BUCKETS):
+    """A ``foreachBatch`` function that merges each micro-batch's events into the table of order states."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        upsert(in_buckets(summarize_order_state(batch), buckets), table_dir, batch_id, ORDER_STATE, order_state_merges)
+
+    return write
+
+
+def start_order_state(
+    spark, input_dir: str, table_dir: str, checkpoint_dir: str, processing_time=None, max_files_per_trigger=None, buckets=BUCKETS
+) -> StreamingQuery:
+    """Keep each order's current status. ``buckets`` must stay the same over the table's life."""
+    events = distinct_events(feed_stream(spark, input_dir, max_files_per_trigger))
+    return _start(events, order_state_writer(table_dir, buckets), checkpoint_dir, processing_time)
 
 
-def read_order_state(spark: SparkSession, table_dir: str, snapshot: tuple[str, int] | None = None) -> DataFrame:
-    """Each order's current status: the merge of all batch summaries (and a compacted snapshot).
+def read_order_state(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each order's current status, one row per order.
 
     A late event older than the current latest never replaces it, since the
     merge keeps the greatest (changed_at, update_id).
     """
-    partials = read_partials(spark, table_dir, ORDER_STATE_PARTIALS, snapshot)
-    merged = partials.groupBy("order_id").agg(*order_state_merges())
-    return merged.select(
+    return newest_buckets(spark, table_dir, ORDER_STATE).select(
         "order_id",
         F.col("latest.order_status").alias("order_status"),
         F.col("latest.changed_at").alias("changed_at"),
@@ -185,6 +218,12 @@ def read_order_state(spark: SparkSession, table_dir: str, snapshot: tuple[str, i
     )
 
 
+def read_stuck_orders(spark: SparkSession, table_dir: str, after_days: int = STUCK_AFTER_DAYS) -> DataFrame:
+    """Orders of the state table in a non-final status, idle for over ``after_days`` before the newest event of all."""
+    state = read_order_state(spark, table_dir)
+    return stuck_orders(state, state.agg(F.max("changed_at")).scalar(), after_days)
+
+
 # -- deliveries per day ------------------------------------------------------------
 
 DAILY_PARTIALS = "window struct<start: timestamp, end: timestamp>, order_id string, deliveries bigint"
@@ -203,7 +242,7 @@ def start_delivered_per_day(
     spark, input_dir: str, table_dir: str, checkpoint_dir: str, processing_time=None, max_files_per_trigger=None
 ) -> StreamingQuery:
     events = distinct_events(feed_stream(spark, input_dir, max_files_per_trigger))
-    return _start(events, table_dir, summarize_deliveries, checkpoint_dir, processing_time)
+    return _start(events, partial_writer(table_dir, summarize_deliveries), checkpoint_dir, processing_time)
 
 
 def daily_merges():
@@ -225,7 +264,8 @@ def read_delivered_per_day(spark: SparkSession, table_dir: str, snapshot: tuple[
 # -- late-delivery alerts -----------------------------------------------------------
 
 PURCHASE_LOOKUP_SCHEMA = "order_id string, purchase_utc_date date"
-ALERT_PARTIALS = "order_id string, purchase_utc_date date, first struct<changed_at: timestamp, update_id: bigint>"
+FIRST_DELIVERIES = "order_id string, purchase_utc_date date, first struct<changed_at: timestamp, update_id: bigint>"
+ALERTS = "order_id string, delivered_at timestamp, update_id bigint, delay_days int"
 
 
 def purchase_lookup(orders: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
@@ -240,47 +280,62 @@ def purchase_lookup(orders: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     )
 
 
-def summarize_first_delivery(events: DataFrame) -> DataFrame:
-    """Per order in a batch: its earliest delivery event (ties: smallest update_id)."""
-    return events.groupBy("order_id", "purchase_utc_date").agg(
-        F.min(F.struct(F.col("changed_at"), F.col("update_id"))).alias("first")
-    )
+def first_delivery_merges():
+    return [F.min("purchase_utc_date").alias("purchase_utc_date"), F.min("first").alias("first")]
 
 
-def start_late_alerts(
-    spark, input_dir: str, lookup_dir: str, table_dir: str, checkpoint_dir: str, processing_time=None, max_files_per_trigger=None
-) -> StreamingQuery:
-    """Track each order's first delivery event, joined to the purchase lookup written at ``lookup_dir``.
+def late_alert_writer(alerts_dir: str, deliveries_dir: str, threshold: int = LATE_THRESHOLD_DAYS, buckets: int = BUCKETS):
+    """A ``foreachBatch`` function that appends the alerts a micro-batch reveals.
 
-    The join to the order log is a stream-static join against a lookup that is
-    materialized once before the stream starts. A minimum is unaffected by
-    resent events, so this query keeps no streaming state at all.
+    The table at ``deliveries_dir`` holds each order's earliest delivery so far
+    (ties: smallest update_id). An order is reported when its first delivery
+    becomes known and is late, and again when an earlier one arrives after a
+    report: that row corrects the one before, even if the order is not late now.
     """
-    lookup = spark.read.schema(PURCHASE_LOOKUP_SCHEMA).parquet(lookup_dir)
-    delivered = feed_stream(spark, input_dir, max_files_per_trigger).where(F.col("order_status") == DELIVERED).join(lookup, "order_id")
-    return _start(delivered, table_dir, summarize_first_delivery, checkpoint_dir, processing_time)
 
+    def delay(first: str):
+        return F.datediff(utc_date_of_instant(F.col(f"{first}.changed_at")), F.col("purchase_utc_date"))
 
-def alert_merges():
-    return [F.min("first").alias("first")]
+    def write(batch: DataFrame, batch_id: int) -> None:
+        first = F.min(F.struct("changed_at", "update_id")).alias("first")
+        firsts = in_buckets(batch.groupBy("order_id", "purchase_utc_date").agg(first), buckets)
+        known = rows_before(firsts, deliveries_dir, batch_id, FIRST_DELIVERIES).select("order_id", F.col("first").alias("known"))
+        news = firsts.join(known, "order_id", "left").where("known IS NULL OR first < known")
+        alerts = news.where((delay("first") > threshold) | (delay("known") > threshold)).select(
+            "order_id", F.col("first.changed_at").alias("delivered_at"), "first.update_id", delay("first").alias("delay_days")
+        )
+        alerts.write.mode("overwrite").parquet(f"{alerts_dir}/{BATCH_COLUMN}={batch_id}")
+        upsert(firsts, deliveries_dir, batch_id, FIRST_DELIVERIES, first_delivery_merges)
 
+    return write
 
-def compact_late_alerts(spark: SparkSession, table_dir: str, snapshot_dir: str, snapshot=None, upto=None):
-    return compact_partials(
-        spark, table_dir, snapshot_dir, ALERT_PARTIALS, ["order_id", "purchase_utc_date"], alert_merges, snapshot, upto
-    )
 
+def start_late_alerts(
+    spark,
+    input_dir: str,
+    lookup_dir: str,
+    alerts_dir: str,
+    deliveries_dir: str,
+    checkpoint_dir: str,
+    processing_time=None,
+    max_files_per_trigger=None,
+    threshold: int = LATE_THRESHOLD_DAYS,
+    buckets: int = BUCKETS,
+) -> StreamingQuery:
+    """Append an alert for each order delivered more than ``threshold`` UTC calendar days after purchase.
 
-def read_late_alerts(
-    spark: SparkSession, table_dir: str, threshold: int = LATE_THRESHOLD_DAYS, snapshot: tuple[str, int] | None = None
-) -> DataFrame:
-    """Orders delivered more than ``threshold`` UTC calendar days after purchase."""
-    first = (
-        read_partials(spark, table_dir, ALERT_PARTIALS, snapshot)
-        .groupBy("order_id", "purchase_utc_date")
-        .agg(*alert_merges())
-    )
-    delivered_at = F.col("first.changed_at")
-    delay = F.datediff(utc_date_of_instant(delivered_at), F.col("purchase_utc_date"))
-    alerts = first.select("order_id", delivered_at.alias("delivered_at"), delay.cast("int").alias("delay_days"))
-    return alerts.where(F.col("delay_days") > F.lit(threshold))
+    The order log comes in by a stream-static join against the purchase lookup
+    written at ``lookup_dir`` before the stream starts. A minimum is unaffected
+    by resent events, so this query keeps no streaming state at all.
+    """
+    lookup = spark.read.schema(PURCHASE_LOOKUP_SCHEMA).parquet(lookup_dir)
+    delivered = feed_stream(spark, input_dir, max_files_per_trigger).where(F.col("order_status") == DELIVERED).join(lookup, "order_id")
+    return _start(delivered, late_alert_writer(alerts_dir, deliveries_dir, threshold, buckets), checkpoint_dir, processing_time)
+
+
+def read_late_alerts(spark: SparkSession, alerts_dir: str, threshold: int = LATE_THRESHOLD_DAYS) -> DataFrame:
+    """The alerts that stand: per order the one for its earliest delivery, if that is late."""
+    alerts = read_partials(spark, alerts_dir, ALERTS)
+    last = F.min(F.struct("delivered_at", "update_id", "delay_days")).alias("last")
+    standing = alerts.groupBy("order_id").agg(last).select("order_id", "last.delivered_at", "last.delay_days")
+    return standing.where(F.col("delay_days") > F.lit(threshold))

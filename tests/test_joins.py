@@ -11,21 +11,27 @@ def test_salted_join_equals_plain_join(spark):
         [("hot", i) for i in range(300)] + [("a", 1), ("b", 2), (None, 3), ("zz", 4)], "k string, v int"
     )
     small = spark.createDataFrame([("hot", "H"), ("a", "A"), ("b", "B"), (None, "N")], "k string, w string")
-    assert hot_keys(big, "k", 0.1) == ["hot"]
+    assert hot_keys(big, "k", 10) == {"hot": 10}
     for how in ("inner", "left"):
-        assert _rows(salted_join(big, small, "k", how, min_share=0.1, salts=8)) == _rows(big.join(small, "k", how))
+        assert _rows(salted_join(big, small, "k", how, partitions=10)) == _rows(big.join(small, "k", how))
 
 
 def test_salted_join_without_hot_keys(spark):
     big = spark.createDataFrame([(str(i), i) for i in range(50)], "k string, v int")
     small = spark.createDataFrame([(str(i), i * 2) for i in range(0, 50, 2)], "k string, w int")
-    assert hot_keys(big, "k", 0.1) == []
-    assert _rows(salted_join(big, small, "k", "left", min_share=0.1)) == _rows(big.join(small, "k", "left"))
+    assert hot_keys(big, "k", 10) == {}
+    assert _rows(salted_join(big, small, "k", "left", partitions=10)) == _rows(big.join(small, "k", "left"))
 
 
 def test_precomputed_hot_keys_give_the_same_join(spark):
     # Made-up skewed input: key "hot" holds most rows.
     big = spark.createDataFrame([("hot", i) for i in range(200)] + [("a", 1)], "k string, v int")
     small = spark.createDataFrame([("hot", "H"), ("a", "A")], "k string, w string")
-    hot = hot_keys(big, "k", 0.1)
-    assert _rows(salted_join(big, small, "k", hot=hot, salts=4)) == _rows(big.join(small, "k"))
+    hot = hot_keys(big, "k", 4)
+    assert _rows(salted_join(big, small, "k", hot=hot)) == _rows(big.join(small, "k"))
+
+
+def test_a_hot_key_is_spread_in_proportion_to_the_partitions(spark):
+    # Made-up skewed input: one key holds a tenth of the rows, all others one row each.
+    big = spark.range(2000).selectExpr("if(id < 200, -1, id) AS k")
+    assert [hot_keys(big, "k", n) for n in (5, 50, 200)] == [{}, {-1: 5}, {-1: 20}]

@@ -59,22 +59,58 @@ def test_order_state_and_daily_deliveries(spark, tmp_path):
     assert days == {5: (1, 1), 18: (1, 1), 20: (1, 1)}
 
 
-def test_first_delivery_alerts(spark, tmp_path):
+def test_late_alerts_are_appended_and_corrected(spark, tmp_path):
     lookup = str(tmp_path / "lookup")
-    spark.createDataFrame([("o1", dt.date(2018, 2, 20)), ("o2", dt.date(2018, 3, 1))], SF.PURCHASE_LOOKUP_SCHEMA).write.parquet(lookup)
-    table = str(tmp_path / "alerts")
-    _run(spark, tmp_path, lambda src: SF.start_late_alerts(spark, src, lookup, table, str(tmp_path / "ck")), [FIRST, SECOND])
-    got = {r.order_id: (r.delivered_at.day, r.delay_days) for r in SF.read_late_alerts(spark, table).collect()}
+    bought = [("o1", dt.date(2018, 2, 20)), ("o2", dt.date(2018, 3, 1)), ("o3", dt.date(2018, 3, 1))]
+    spark.createDataFrame(bought, SF.PURCHASE_LOOKUP_SCHEMA).write.parquet(lookup)
+    alerts, deliveries, checkpoint = (str(tmp_path / x) for x in ("alerts", "deliveries", "ck"))
+    third = [
+        (6, "o2", "delivered", ts(18), ts(21), "carrier_api"),  # earlier delivery arriving in a later batch
+        (7, "o3", "delivered", ts(15), ts(15, 13), "carrier_api"),
+    ]
+    fourth = [
+        (8, "o3", "delivered", ts(4), ts(15, 14), "backfill"),  # 11 days late: o3 was in time after all
+        (9, "o1", "delivered", ts(25), ts(25), "carrier_api"),  # a second delivery changes nothing
+        (2, "o1", "delivered", ts(5), ts(5, 13), "carrier_api"),  # resent copy
+    ]
+    start = lambda src: SF.start_late_alerts(spark, src, lookup, alerts, deliveries, checkpoint)
+    _run(spark, tmp_path, start, [FIRST, SECOND[:1], third, fourth])
+    rows = spark.read.parquet(alerts).orderBy("batch_id", "order_id").collect()
+    assert [(r.order_id, r.delivered_at.day, r.delay_days) for r in rows] == [
+        ("o1", 5, 13), ("o2", 20, 19), ("o2", 18, 17), ("o3", 15, 14), ("o3", 4, 3)
+    ]
+    got = {r.order_id: (r.delivered_at.day, r.delay_days) for r in SF.read_late_alerts(spark, alerts).collect()}
     assert got == {"o1": (5, 13), "o2": (18, 17)}
 
 
-def test_replayed_batch_is_idempotent(spark, tmp_path):
+def test_order_states_are_replayed_safely_and_only_touched_buckets_rewritten(spark, tmp_path):
     table = str(tmp_path / "t")
-    write = SF.partial_writer(table, SF.summarize_order_state)
-    batch = spark.createDataFrame(FIRST[:2] + FIRST[3:], SF.FEED_SCHEMA)
-    write(batch, 0)
-    write(batch, 0)
-    assert sorted(r.events for r in SF.read_order_state(spark, table).collect()) == [1, 2]
+    write = SF.order_state_writer(table, buckets=64)
+    first = spark.createDataFrame(FIRST[:2] + FIRST[3:], SF.FEED_SCHEMA)
+    second = spark.createDataFrame(SECOND[1:2], SF.FEED_SCHEMA)
+    for batch, batch_id in ((first, 0), (first, 0), (second, 1), (second, 1)):
+        write(batch, batch_id)
+    assert {r.order_id: r.events for r in SF.read_order_state(spark, table).collect()} == {"o1": 3, "o2": 1}
+    assert [r.order_id for r in spark.read.parquet(f"{table}/batch_id=1").collect()] == ["o1"]
+
+
+def test_stuck_orders_come_from_the_streamed_states(spark, tmp_path):
+    def at(day):
+        return dt.datetime(2018, 1, 1, tzinfo=UTC) + dt.timedelta(days=day)
+
+    # Made-up feed: o1 stops after 'shipped'; o2 is delivered; o4's older event arrives 11 days late.
+    first = [
+        (1, "o1", "created", at(0), at(0), "seller_portal"),
+        (2, "o1", "shipped", at(2), at(2), "carrier_api"),
+        (2, "o1", "shipped", at(2), at(2), "carrier_api"),  # resent copy
+        (3, "o2", "delivered", at(3), at(3), "carrier_api"),
+        (4, "o4", "delivered", at(5), at(5), "carrier_api"),
+    ]
+    second = [(6, "o4", "shipped", at(4), at(15), "backfill"), (7, "o3", "approved", at(40), at(40), "seller_portal")]
+    table = str(tmp_path / "state")
+    _run(spark, tmp_path, lambda src: SF.start_order_state(spark, src, table, str(tmp_path / "ck")), [first, second])
+    got = [(r.order_id, r.order_status, r.idle_days) for r in SF.read_stuck_orders(spark, table).collect()]
+    assert got == [("o1", "shipped", 38)]
 
 
 def test_late_export_stream_survives_restart(spark, tmp_path):
@@ -99,62 +135,16 @@ def test_late_export_stream_survives_restart(spark, tmp_path):
     assert LE.read_late_export(spark, out).where(F.col("order_id").isNull()).count() == 0
 
 
-def test_stuck_order_watch_alerts_idle_non_final_orders(spark, tmp_path):
-    from orderlens.streaming import stuck_orders as SO
-
-    def at(day):
-        return dt.datetime(2018, 1, 1, tzinfo=UTC) + dt.timedelta(days=day)
-
-    # Made-up feed: o1 stops after 'shipped'; o2 is delivered; o3 keeps moving and
-    # advances event time; o4's late, older event must not revive it.
-    first = [
-        (1, "o1", "created", at(0), at(0), "seller_portal"),
-        (2, "o1", "shipped", at(2), at(2), "carrier_api"),
-        (3, "o2", "delivered", at(3), at(3), "carrier_api"),
-        (4, "o4", "delivered", at(5), at(5), "carrier_api"),
-        (5, "o3", "created", at(10), at(10), "seller_portal"),
-    ]
-    second = [
-        (6, "o4", "shipped", at(4), at(15), "backfill"),
-        (7, "o3", "approved", at(30), at(30), "seller_portal"),
-        (8, "o3", "shipped", at(70), at(70), "carrier_api"),
-    ]
-    src, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
-    query = None
-    try:
-        for rows in (first, second):
-            _land(spark, rows, src)
-            if query is None:
-                query = SO.start_stuck_order_watch(spark, src, out, ck)
-            query.processAllAvailable()
-        # one more landing lets the advanced watermark fire the timeouts
-        _land(spark, [(9, "o5", "created", at(71), at(71), "seller_portal")], src)
-        query.processAllAvailable()
-    finally:
-        query.stop()
-    got = {r.order_id: (r.order_status, r.changed_at.day) for r in SO.read_stuck_order_alerts(spark, out).collect()}
-    assert got == {"o1": ("shipped", 3)}
-
-
 def test_compacted_snapshots_read_the_same(spark, tmp_path):
-    table, snaps = str(tmp_path / "state"), str(tmp_path / "snapshots")
-    write = SF.partial_writer(table, SF.summarize_order_state)
-    write(spark.createDataFrame(FIRST[:2] + FIRST[3:], SF.FEED_SCHEMA), 0)
-    write(spark.createDataFrame(SECOND[:1], SF.FEED_SCHEMA), 1)
-    snapshot = SF.compact_order_state(spark, table, snaps)
-    assert snapshot[1] == 1
-    write(spark.createDataFrame(SECOND[1:], SF.FEED_SCHEMA), 2)
-    full = sorted(map(tuple, SF.read_order_state(spark, table).collect()))
-    assert sorted(map(tuple, SF.read_order_state(spark, table, snapshot).collect())) == full
-    again = SF.compact_order_state(spark, table, snaps, snapshot)
-    assert again[1] == 2
-    assert sorted(map(tuple, SF.read_order_state(spark, table, again).collect())) == full
-
-    daily, dsnaps = str(tmp_path / "daily"), str(tmp_path / "dsnaps")
-    dwrite = SF.partial_writer(daily, SF.summarize_deliveries)
-    dwrite(spark.createDataFrame(FIRST, SF.FEED_SCHEMA), 0)
-    dsnap = SF.compact_delivered_per_day(spark, daily, dsnaps)
-    dwrite(spark.createDataFrame(SECOND, SF.FEED_SCHEMA), 1)
-    assert sorted(map(tuple, SF.read_delivered_per_day(spark, daily, dsnap).collect())) == sorted(
-        map(tuple, SF.read_delivered_per_day(spark, daily).collect())
-    )
+    daily, snapshots = str(tmp_path / "daily"), str(tmp_path / "snapshots")
+    write = SF.partial_writer(daily, SF.summarize_deliveries)
+
+    def days(snapshot=None):
+        return sorted(map(tuple, SF.read_delivered_per_day(spark, daily, snapshot).collect()))
+
+    write(spark.createDataFrame(FIRST, SF.FEED_SCHEMA), 0)
+    snapshot = SF.compact_delivered_per_day(spark, daily, snapshots)
+    write(spark.createDataFrame(SECOND, SF.FEED_SCHEMA), 1)
+    assert snapshot[1] == 0 and days(snapshot) == days()
+    again = SF.compact_delivered_per_day(spark, daily, snapshots, snapshot)
+    assert again[1] == 1 and days(again) == days()
