@@ -65,7 +65,13 @@ def test_hot_customer_is_salted_in_row_level_joins(spark, mid_dir):
     from orderlens.operators.joins import hot_keys
 
     orders = spark.read.parquet(f"{mid_dir}/purchase_orders.parquet")
-    hot = hot_keys(orders.where("order_status = 'delivered'"), "customer_id")
-    assert hot, "the orders log has a customer above the salting share"
-    plan = zones.late_by_state_zone(spark, mid_dir)._jdf.queryExecution().optimizedPlan().toString()
+    # The customer holds about a tenth of the orders: more than one of 64 partitions, less than one of 8.
+    width = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        hot = hot_keys(orders.where("order_status = 'delivered'"), "customer_id")
+        plan = zones.late_by_state_zone(spark, mid_dir)._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", width)
+    assert hot, "the orders log has a customer that fills more than a partition"
     assert "_salt" in plan
