@@ -1,5 +1,6 @@
 import pytest
 
+from orderlens.operators import deliveries as D
 from orderlens.plans import late_deliveries as L
 from tests.compare import assert_same_rows
 
@@ -36,3 +37,43 @@ def test_count_check_with_expected_sizes(spark, mid_dir):
     assert checked["local"].matches_expected is True
     assert checked["utc"].matches_expected is False
     assert rows["local"].matches_expected is None and rows["local"].non_empty
+
+
+def test_known_delays(spark):
+    # Purchase and delivery times of real marketplace orders, with their delays in calendar days.
+    known = [
+        ("2017-10-02 10:56:33", "2017-10-10 21:25:13", 8),
+        ("2018-07-24 20:41:37", "2018-08-07 15:27:45", 14),
+        ("2018-08-08 08:38:49", "2018-08-17 18:06:29", 9),
+        ("2017-11-18 19:28:06", "2017-12-02 00:28:42", 14),
+        ("2018-02-13 21:18:39", "2018-02-16 18:17:02", 3),
+        ("2017-07-09 21:57:05", "2017-07-26 10:57:55", 17),
+        ("2017-05-16 13:10:30", "2017-05-26 12:55:51", 10),
+        ("2017-01-23 18:29:09", "2017-02-02 14:08:10", 10),
+        ("2017-07-29 11:55:02", "2017-08-16 17:14:30", 18),
+        ("2017-05-16 19:41:10", "2017-05-29 11:18:31", 13),
+        ("2017-07-13 19:58:11", "2017-07-19 14:04:48", 6),
+        ("2018-06-07 10:06:19", "2018-06-19 12:05:52", 12),
+        ("2018-07-25 17:44:10", "2018-07-30 15:52:25", 5),
+        ("2018-03-01 14:14:28", "2018-03-12 23:36:26", 11),
+        ("2018-06-07 19:03:12", "2018-06-21 15:34:32", 14),
+        ("2018-01-02 19:00:43", "2018-01-20 01:38:59", 18),
+        ("2017-12-26 23:41:31", "2018-01-08 22:36:36", 13),
+        ("2017-11-21 00:03:41", "2017-11-27 18:28:00", 6),
+        ("2017-10-26 15:54:26", "2017-11-08 22:22:00", 13),
+        ("2017-09-18 14:31:30", "2017-10-09 22:23:46", 21),
+    ]
+    orders = spark.createDataFrame(known, f"{D.PURCHASE} string, {D.DELIVERY} string, known int")
+    assert D.delay_days(orders).where(f"{D.DELAY} IS DISTINCT FROM known").count() == 0
+
+
+def test_known_conversions_to_utc(spark):
+    # One local time in summer time and one outside it.
+    known = [
+        ("2017-11-18 19:28:06", "2017-11-18 21:28:06", "Summer_time"),
+        ("2018-02-20 19:28:06", "2018-02-20 22:28:06", "Winter_time"),
+    ]
+    times = spark.createDataFrame(known, "at string, known string, label string")
+    labelled = D.label_season(D.normalize_to_utc(times, ["at"]), "at")
+    found = D.format_timestamps(labelled, ["at"]).collect()
+    assert [(r["at"], r[D.SEASON]) for r in found] == [(r["known"], r["label"]) for r in found]
