@@ -4,9 +4,10 @@ Every window of 100 bytes is looked for, but neither all windows nor all
 suffixes are moved. A window belongs to the bucket of the smallest hash among
 its 32-byte strings, so equal windows share a bucket wherever they lie, and
 neighbouring windows mostly do too: they form a stretch. Buckets that occur
-once are done. In the others equal stretches are matched as a whole, and only
-where a bucket holds different stretches are their windows told apart one by
-one. What a task holds is bounded by a document's length.
+once are done. In the others equal stretches are matched as a whole. Different stretches
+of a bucket can only share a window if they also agree in the bytes just left or
+just right of the bucket's sample, and only where they do are their windows told
+apart one by one. What a task holds is bounded by a document's length.
 """
 
 from __future__ import annotations
@@ -115,6 +116,20 @@ def stretches(block: Block) -> tuple[np.ndarray, ...]:
     return samples, least[first], first, last
 
 
+def flanks(samples: np.ndarray, place: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Short hashes of the bytes left and right of each stretch's sample at ``place``; 0 where they leave the stretch.
+
+    A window holds at least ``SAMPLE_BYTES`` bytes on one side of the sample, so
+    stretches that share a window share one of these. Left ones are even, right ones odd.
+    """
+    sides = []
+    for side, at in enumerate((place - SAMPLE_BYTES, place + SAMPLE_BYTES)):
+        inside = (at >= first) & (at + SAMPLE_BYTES <= last + WINDOW)
+        short = (samples[np.where(inside, at, 0)] >> np.uint64(35)).astype(np.int32) * 4 + 2 + side
+        sides.append(np.where(inside, short, 0).astype(np.int32))
+    return sides[0], sides[1]
+
+
 def _buckets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for block in blocks((row, 0, utf8(text)) for row, text in enumerate(batch["text"])):
@@ -135,6 +150,7 @@ def _stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for i in np.flatnonzero(last - first > WINDOW):
                 between = window_hashes(samples, np.arange(first[i], last[i], WINDOW))
                 content[i] += (scrambled(between + np.arange(len(between), dtype=np.uint64) * ODD)).sum()
+            left, right = flanks(samples, place, first, last)
             yield pd.DataFrame(
                 {
                     "bucket": bucket.view(np.int64),
@@ -143,6 +159,8 @@ def _stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     "first": block.in_text(first),
                     "last": block.in_text(last),
                     "again": place < last,
+                    "left": left,
+                    "right": right,
                 }
             )
 
@@ -215,21 +233,25 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     counted = texts.mapInPandas(_buckets, "bucket long").groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
     repeated = cut_lineage(counted.where("n > 1").select("bucket", F.lit(True).alias("repeated")), "repeated-buckets")
 
-    schema = "bucket long, content long, doc_id long, first long, last long, again boolean"
+    schema = "bucket long, content long, doc_id long, first long, last long, again boolean, left int, right int"
     runs = texts.mapInPandas(_stretches, schema).join(repeated, "bucket", "left").where("repeated OR again")
     runs = cut_lineage(runs.drop("repeated"), "repeated-stretches")
     place = F.struct("doc_id", "first")
     earliest = runs.groupBy("bucket", "content").agg(
-        F.min(place).alias("earliest"), F.min_by("last", place).alias("last"), F.bool_or("again").alias("again")
+        F.min(place).alias("earliest"),
+        F.min_by("last", place).alias("last"),
+        *(F.max(c).alias(c) for c in ("again", "left", "right")),
     )
     earliest = cut_lineage(earliest, "earliest-stretches")
     later = runs.join(earliest.select("bucket", "content", "earliest"), ["bucket", "content"]).where(place > F.col("earliest"))
     spans = [later.select("doc_id", "first", "last")]
 
-    mixed = earliest.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    mixed = cut_lineage(mixed.select("bucket", F.lit(True).alias("mixed")), "mixed-buckets")
-    unsure = earliest.join(mixed, "bucket", "left").where("mixed OR again").select("earliest.doc_id", "earliest.first", "last")
-    unsure = unsure.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("pairs"))
+    # Flank 0 stands for the whole bucket, which counts where a stretch holds the sample in several places.
+    flanked = earliest.select("bucket", "earliest.*", "last", "again", F.explode(F.array(F.lit(0), "left", "right")).alias("flank"))
+    shared = flanked.groupBy("bucket", "flank").agg(F.count(F.lit(1)).alias("n"), F.max("again").alias("again"))
+    shared = cut_lineage(shared.where("IF(flank = 0, again, n > 1)").select("bucket", "flank"), "shared-flanks")
+    unsure = flanked.join(shared, ["bucket", "flank"], "left_semi").select("doc_id", "first", "last")
+    unsure = unsure.groupBy("doc_id").agg(F.collect_set(F.struct("first", "last")).alias("pairs"))
     unsure = unsure.select("doc_id", F.col("pairs.first").alias("firsts"), F.col("pairs.last").alias("lasts"))
     windows = texts.join(unsure, "doc_id").mapInPandas(_windows, "doc_id long, window long, first long, span boolean")
     windows = cut_lineage(windows, "windows")
