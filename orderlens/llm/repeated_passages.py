@@ -6,8 +6,8 @@ its 32-byte strings, so equal windows share a bucket wherever they lie, and
 neighbouring windows mostly do too: they form a stretch. Buckets that occur
 once are done. In the others equal stretches are matched as a whole. Different stretches
 of a bucket can only share a window if they also agree in the bytes just left or
-just right of the bucket's sample, and only where they do are their windows told
-apart one by one. What a task holds is bounded by a document's length.
+just right of the bucket's sample, and only the windows that hold such bytes are
+told apart one by one. What a task holds is bounded by a document's length.
 """
 
 from __future__ import annotations
@@ -117,16 +117,16 @@ def stretches(block: Block) -> tuple[np.ndarray, ...]:
 
 
 def flanks(samples: np.ndarray, place: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Short hashes of the bytes left and right of each stretch's sample at ``place``; 0 where they leave the stretch.
+    """Short hashes of the bytes left and right of each stretch's sample at ``place``; 0 where no window holds them.
 
-    A window holds at least ``SAMPLE_BYTES`` bytes on one side of the sample, so
-    stretches that share a window share one of these. Left ones are even, right ones odd.
+    A window that starts at least ``SAMPLE_BYTES`` before the sample holds the
+    left bytes, any other the right ones. Left hashes are even, right ones odd.
     """
+    held = (first <= place - SAMPLE_BYTES, last > place - SAMPLE_BYTES)
     sides = []
     for side, at in enumerate((place - SAMPLE_BYTES, place + SAMPLE_BYTES)):
-        inside = (at >= first) & (at + SAMPLE_BYTES <= last + WINDOW)
-        short = (samples[np.where(inside, at, 0)] >> np.uint64(35)).astype(np.int32) * 4 + 2 + side
-        sides.append(np.where(inside, short, 0).astype(np.int32))
+        short = (samples[np.where(held[side], at, 0)] >> np.uint64(35)).astype(np.int32) * 4 + 2 + side
+        sides.append(np.where(held[side], short, 0).astype(np.int32))
     return sides[0], sides[1]
 
 
@@ -159,6 +159,7 @@ def _stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     "first": block.in_text(first),
                     "last": block.in_text(last),
                     "again": place < last,
+                    "sample": place - first,
                     "left": left,
                     "right": right,
                 }
@@ -166,10 +167,10 @@ def _stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _listed(batch: pd.DataFrame) -> Iterator[Piece]:
-    """The bytes of the listed stretches; those that follow each other come as one piece."""
+    """The bytes of the listed windows; ranges that overlap or follow each other come as one piece."""
     for row, (text, firsts, lasts) in enumerate(zip(batch["text"], batch["firsts"], batch["lasts"], strict=True)):
         raw, order = utf8(text), np.argsort(firsts)
-        firsts, lasts = firsts[order], lasts[order]
+        firsts, lasts = firsts[order], np.maximum.accumulate(lasts[order])
         cuts = np.flatnonzero(firsts[1:] > lasts[:-1] + 1) + 1
         for first, last in zip(firsts[np.append(0, cuts)], lasts[np.append(cuts - 1, len(lasts) - 1)], strict=True):
             yield row, int(first), raw[first : last + WINDOW]
@@ -233,21 +234,33 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     counted = texts.mapInPandas(_buckets, "bucket long").groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
     repeated = cut_lineage(counted.where("n > 1").select("bucket", F.lit(True).alias("repeated")), "repeated-buckets")
 
-    schema = "bucket long, content long, doc_id long, first long, last long, again boolean, left int, right int"
+    schema = "bucket long, content long, doc_id long, first long, last long, again boolean, sample long, left int, right int"
     runs = texts.mapInPandas(_stretches, schema).join(repeated, "bucket", "left").where("repeated OR again")
     runs = cut_lineage(runs.drop("repeated"), "repeated-stretches")
     place = F.struct("doc_id", "first")
     earliest = runs.groupBy("bucket", "content").agg(
         F.min(place).alias("earliest"),
         F.min_by("last", place).alias("last"),
-        *(F.max(c).alias(c) for c in ("again", "left", "right")),
+        *(F.max(c).alias(c) for c in ("again", "sample", "left", "right")),
     )
     earliest = cut_lineage(earliest, "earliest-stretches")
     later = runs.join(earliest.select("bucket", "content", "earliest"), ["bucket", "content"]).where(place > F.col("earliest"))
     spans = [later.select("doc_id", "first", "last")]
 
     # Flank 0 stands for the whole bucket, which counts where a stretch holds the sample in several places.
-    flanked = earliest.select("bucket", "earliest.*", "last", "again", F.explode(F.array(F.lit(0), "left", "right")).alias("flank"))
+    left_of = F.col("earliest.first") + F.col("sample") - SAMPLE_BYTES
+    begin = F.col("earliest.first")
+    ranges = F.array(
+        *(
+            F.struct(flank.alias("flank"), first.alias("first"), last.alias("last"))
+            for flank, first, last in (
+                (F.lit(0), begin, F.col("last")),
+                (F.col("left"), begin, F.least("last", left_of)),
+                (F.col("right"), F.greatest(begin, left_of + 1), F.col("last")),
+            )
+        )
+    )
+    flanked = earliest.select("bucket", "earliest.doc_id", "again", F.inline(ranges))
     shared = flanked.groupBy("bucket", "flank").agg(F.count(F.lit(1)).alias("n"), F.max("again").alias("again"))
     shared = cut_lineage(shared.where("IF(flank = 0, again, n > 1)").select("bucket", "flank"), "shared-flanks")
     unsure = flanked.join(shared, ["bucket", "flank"], "left_semi").select("doc_id", "first", "last")
