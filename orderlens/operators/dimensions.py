@@ -10,12 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.functions.times import stripped
+
 UNKNOWN_STATE = "UNKNOWN"
 
 
 def normalized_state(column: str = "customer_state") -> Column:
-    """State code trimmed and upper-cased (null stays null)."""
-    return F.upper(F.trim(F.col(column)))
+    """State code trimmed of white space and upper-cased (null stays null)."""
+    return F.upper(stripped(column))
 
 
 def buyer_states(buyers: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ TABLES = (
     "order_status_feed",
     "buyer_contacts",
     "order_reviews",
+    "products",
 )
 
 # The orders log as exported: every column a nullable string, in this order.

@@ -17,6 +17,7 @@ TABLE_NAMES = (
     "order_status_feed",
     "buyer_contacts",
     "order_reviews",
+    "products",
 )
 
 
