@@ -54,5 +54,5 @@ def cut_lineage(df: DataFrame, label: str = "lineage") -> DataFrame:
     """
     spark = df.sparkSession
     path = fresh_dir(spark, label)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
