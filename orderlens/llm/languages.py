@@ -162,9 +162,24 @@ def identify_languages(docs: DataFrame) -> DataFrame:
     )
 
 
+def has_letters(text: Column, is_letter: np.ndarray) -> Column:
+    """Whether ``text`` has a letter; null has none."""
+
+    def lettered(texts: pd.Series) -> pd.Series:
+        return pd.Series([any(len(slots) for slots in gram_slots(x or "", is_letter)) for x in texts], dtype=bool)
+
+    lettered.__annotations__ = {"texts": pd.Series, "return": pd.Series}
+    return F.pandas_udf(lettered, "boolean")(text)
+
+
 def drop_unidentified(docs: DataFrame) -> DataFrame:
-    """``docs`` without the texts that are in no language: null, empty and letterless ones."""
+    """``docs`` without the texts that are in no language: null, empty and letterless ones.
+
+    Where no language could be learned, all texts with a letter stay.
+    """
     model = train_languages(docs.where(~held_out(F.col("doc_id"))))
+    if not model.languages:
+        return docs.where(has_letters(F.col("text"), model.is_letter))
     return docs.where(language_of(F.col("text"), model)["lang"] != UNKNOWN)
 
 
