@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm.common import keep_rows
+from orderlens.llm.common import keep_rows, normalised
 from orderlens.llm.graphs import components
 from orderlens.session import cut_lineage
 from orderlens.sources import read_table
@@ -34,7 +34,7 @@ BANDS = 30
 BAND_ROWS = 5
 # A bucket whose texts have up to so many shingles (16 MB) is searched by one task.
 TASK_SHINGLES = 2**21
-# Stands for a null identifier: such rows count as one document after all others.
+# Stands for a null identifier: such rows come after all others.
 LAST_ID = 2**63 - 1
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -112,7 +112,7 @@ def _signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for column in rows.T:
                 mixed = scrambled(mixed * ODD + column)
             bands.append(mixed.view(np.int64))
-        yield pd.DataFrame({"doc_id": batch["doc_id"], "mark": marks, "bands": bands, "size": sizes})
+        yield batch[["doc_id", "text_sha256"]].assign(mark=marks, bands=bands, size=sizes)
 
 
 def _bags(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -123,16 +123,16 @@ def _bags(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             bag = shingles(text)
             turn = np.arange(len(bag)) - np.searchsorted(bag, bag)
             bags.append(scrambled(bag + turn.astype(np.uint64) * ODD).view(np.int64))
-        yield pd.DataFrame({"doc_id": batch["doc_id"], "bag": bags})
+        yield pd.DataFrame({"text_no": batch["text_no"], "bag": bags})
 
 
 def spanning_links(group: pd.DataFrame, similarity: float) -> pd.DataFrame:
-    """Links (a, b) that join all documents of ``group`` (doc_id, bag) that links of ``similarity`` join.
+    """Links (a, b) that join all documents of ``group`` (text_no, bag) that links of ``similarity`` join.
 
     Goes from each document found to those not found yet, so every further
     search is over what no link has reached so far.
     """
-    ids, sizes = group["doc_id"].to_numpy(), group["bag"].map(len).to_numpy()
+    ids, sizes = group["text_no"].to_numpy(), group["bag"].map(len).to_numpy()
     words, codes = np.unique(np.concatenate(group["bag"].tolist()), return_inverse=True)
     bags = np.split(codes, np.cumsum(sizes)[:-1])
     left, wanted, found, links = np.arange(len(ids)), np.zeros(len(words), dtype=bool), [], []
@@ -153,20 +153,20 @@ def spanning_links(group: pd.DataFrame, similarity: float) -> pd.DataFrame:
 
 
 def links_within(buckets: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
-    """Links (a, b) that join all that is similar within each of ``buckets`` (bucket, doc_id), none over TASK_SHINGLES."""
-    sets = buckets.groupBy("bucket").agg(F.sort_array(F.collect_list("doc_id")).alias("docs")).select("docs").distinct()
-    listed = sets.select(F.xxhash64("docs").alias("set"), F.explode("docs").alias("doc_id"))
-    return listed.join(bags, "doc_id").groupBy("set").applyInPandas(lambda g: spanning_links(g, similarity), "a long, b long")
+    """Links (a, b) that join all that is similar within each of ``buckets`` (bucket, text_no), none over TASK_SHINGLES."""
+    sets = buckets.groupBy("bucket").agg(F.sort_array(F.collect_list("text_no")).alias("docs")).select("docs").distinct()
+    listed = sets.select(F.xxhash64("docs").alias("set"), F.explode("docs").alias("text_no"))
+    return listed.join(bags, "text_no").groupBy("set").applyInPandas(lambda g: spanning_links(g, similarity), "a long, b long")
 
 
 def in_buckets(members: DataFrame) -> DataFrame:
-    """A row per document of ``members`` (doc_id, bands, size, used) and band not yet used: bucket, doc_id, size and used.
+    """A row per document of ``members`` (text_no, bands, size, used) and band not yet used: bucket, text_no, size and used.
 
     A bucket holds the documents that agree in all bands of ``used``.
     """
     more = members.withColumn("band", F.explode(F.array_except("bands", "used")))
     more = more.withColumn("used", F.sort_array(F.array_append("used", F.col("band"))))
-    return more.select(F.xxhash64("used").alias("bucket"), "doc_id", "size", "used").distinct()
+    return more.select(F.xxhash64("used").alias("bucket"), "text_no", "size", "used").distinct()
 
 
 def similar_links(
@@ -174,7 +174,7 @@ def similar_links(
 ) -> DataFrame:
     """Links (a, b) of at least ``similarity`` among the documents that share a bucket.
 
-    ``members`` has bucket, doc_id, the document's ``size`` in shingles and the
+    ``members`` has bucket, text_no, the document's ``size`` in shingles and the
     bands ``used`` for the bucket. A bucket of up to ``task_shingles`` is
     searched within one task. In a larger one the first document is compared
     with all others, and the rest is dealt into smaller buckets by agreement in
@@ -185,37 +185,70 @@ def similar_links(
     to the next round, and the union of links joins all that any link joins.
     """
     reach = 1 - similarity
-    found = members.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b")).limit(0)
+    found = members.select(F.col("text_no").alias("a"), F.col("text_no").alias("b")).limit(0)
     searched = []
     while True:
-        sizes = members.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n"), F.sum("size").alias("load"))
+        sizes = members.groupBy("bucket").agg(F.min("text_no").alias("first"), F.count(F.lit(1)).alias("n"), F.sum("size").alias("load"))
         sizes = cut_lineage(sizes.where("n > 1").drop("n"), "bucket-sizes")
         small = F.col("load") <= task_shingles
-        searched.append(members.join(sizes.where(small), "bucket").select("bucket", "doc_id"))
+        searched.append(members.join(sizes.where(small), "bucket").select("bucket", "text_no"))
         firsts = sizes.where(~small).drop("load")
         if firsts.isEmpty():
             break
-        led = cut_lineage(members.join(firsts, "bucket").where("doc_id <> first"), "bucket-members")
-        pairs = led.select("doc_id", "first").distinct()
-        own = pairs.join(bags, "doc_id")
-        both = own.join(bags.select(F.col("doc_id").alias("first"), F.col("bag").alias("first_bag")), "first")
+        led = cut_lineage(members.join(firsts, "bucket").where("text_no <> first"), "bucket-members")
+        pairs = led.select("text_no", "first").distinct()
+        own = pairs.join(bags, "text_no")
+        both = own.join(bags.select(F.col("text_no").alias("first"), F.col("bag").alias("first_bag")), "first")
         common = F.size(F.array_intersect("bag", "first_bag"))
         distance = 1 - F.col("common") / (F.col("sizes") - F.col("common"))
-        measured = both.select("doc_id", "first", common.alias("common"), (F.size("bag") + F.size("first_bag")).alias("sizes"))
-        measured = cut_lineage(measured.select("doc_id", "first", distance.alias("distance")), "bucket-distances")
-        links = measured.where(F.col("distance") <= reach + 1e-12).select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
+        measured = both.select("text_no", "first", common.alias("common"), (F.size("bag") + F.size("first_bag")).alias("sizes"))
+        measured = cut_lineage(measured.select("text_no", "first", distance.alias("distance")), "bucket-distances")
+        links = measured.where(F.col("distance") <= reach + 1e-12).select(F.col("text_no").alias("a"), F.col("first").alias("b"))
         found = found.unionByName(links)
         near = F.when(F.col("distance") > reach + 1e-12, F.col("distance"))
-        apart = led.join(measured, ["doc_id", "first"])
+        apart = led.join(measured, ["text_no", "first"])
         nearest = apart.groupBy("bucket").agg(F.min(near).alias("nearest")).where("nearest IS NOT NULL")
         nearest = cut_lineage(nearest, "bucket-nearest")
         left = apart.join(nearest, "bucket").where(
             (F.col("distance") > reach + 1e-12) | (F.col("distance") >= F.col("nearest") - reach - 1e-12)
         )
-        members = cut_lineage(in_buckets(left.select("doc_id", "used").join(distinct, "doc_id")), "bucket-left")
+        members = cut_lineage(in_buckets(left.select("text_no", "used").join(distinct, "text_no")), "bucket-left")
     return found.unionByName(links_within(reduce(DataFrame.unionByName, searched), bags, similarity))
 
 
+def classified(docs: DataFrame, id_col: str, text_col: str, similarity: float, task_shingles: int) -> DataFrame:
+    """What :func:`near_copies` returns, with text_sha256 of the normalised text, which tells apart rows that share a doc_id."""
+    order = F.coalesce(F.col(f"`{id_col}`").cast("long"), F.lit(LAST_ID))
+    text = F.col(f"`{text_col}`")
+    texts = docs.select(
+        order.alias("doc_id"), F.sha2(normalised(text), 256).alias("text_sha256"), F.coalesce(text, F.lit("")).alias("text")
+    )
+    schema = "doc_id long, text_sha256 string, mark binary, bands array<long>, size long"
+    signed = cut_lineage(texts.mapInPandas(_signed, schema), "signatures")
+    row = F.struct("doc_id", "text_sha256")
+    first = F.min_by(F.struct("bands", "size"), row).alias("first")
+    distinct = signed.groupBy("mark").agg(F.min(row).alias("own"), first).select("mark", "own", "first.*")
+    # Texts are numbered in the order of their first rows, so that the smallest number leads a group.
+    distinct = cut_lineage(distinct.orderBy("own").withColumn("text_no", F.monotonically_increasing_id()), "distinct-texts")
+    banded = distinct.select("text_no", "bands", "size")
+    members = banded.select(F.explode("bands").alias("bucket"), "text_no", "size")
+    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
+    members = members.join(cut_lineage(shared, "shared-buckets"), "bucket").withColumn("used", F.array("bucket"))
+    members = cut_lineage(members, "bucket-members")
+    wanted = distinct.join(members.select("text_no").distinct(), "text_no", "left_semi").select("own.*", "text_no")
+    bags = texts.join(wanted, ["doc_id", "text_sha256"]).select("text_no", "text").mapInPandas(_bags, "text_no long, bag array<long>")
+    groups = components(similar_links(members, banded, cut_lineage(bags, "bags"), similarity, task_shingles))
+    named = distinct.join(groups, distinct["text_no"] == groups["node"], "left")
+    named = named.select("mark", "own", "text_no", F.coalesce("component", "text_no").alias("class_no"))
+    leaders = distinct.select(F.col("text_no").alias("class_no"), F.col("own.doc_id").alias("class_id"))
+    leads = F.when(F.col("text_no") == F.col("class_no"), F.col("own.text_sha256")).alias("kept_sha256")
+    named = cut_lineage(named.join(leaders, "class_no").select("mark", "class_id", leads), "classes")
+    by_id = signed.select("doc_id", "text_sha256", "mark").join(named, "mark")
+    kept = (F.col("doc_id") == F.col("class_id")) & F.col("text_sha256").eqNullSafe(F.col("kept_sha256"))
+    given = [F.when(F.col(c) != LAST_ID, F.col(c)).alias(c) for c in ("doc_id", "class_id")]
+    return by_id.select(*given, kept.alias("kept"), "text_sha256")
+
+
 def near_copies(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -223,40 +256,24 @@ def near_copies(
     similarity: float = SIMILARITY,
     task_shingles: int = TASK_SHINGLES,
 ) -> DataFrame:
-    """Per input row: doc_id, class_id (the smallest doc_id of its group) and kept (whether it is that one).
+    """Per input row: doc_id, class_id (the smallest doc_id of its group) and kept (whether it is the group's first row).
 
     Texts are linked when the multisets of their five-word runs have a weighted
     Jaccard similarity of at least ``similarity``; groups are what links join.
     Texts with the same runs are one text here. Texts under five words are
     equal or different; null, empty and blank texts form one group. Rows that
-    share an identifier count as one document, and so do all rows with a null
-    one, which come last. An empty table gives an empty result.
-    ``task_shingles`` bounds what one task compares, not what is found.
+    share an identifier, or have none, are judged each by its own text; null
+    identifiers come last. Rows that repeat both identifier and text are
+    answered alike. An empty table gives an empty result. ``task_shingles``
+    bounds what one task compares, not what is found.
     """
-    order = F.coalesce(F.col(f"`{id_col}`").cast("long"), F.lit(LAST_ID))
-    texts = docs.select(order.alias("doc_id"), F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text"))
-    signed = cut_lineage(texts.mapInPandas(_signed, "doc_id long, mark binary, bands array<long>, size long"), "signatures")
-    first = F.min_by(F.struct("bands", "size"), "doc_id").alias("first")
-    distinct = signed.groupBy("mark").agg(F.min("doc_id").alias("own_id"), first).select("mark", "own_id", "first.*")
-    distinct = cut_lineage(distinct, "distinct-texts")
-    banded = distinct.select(F.col("own_id").alias("doc_id"), "bands", "size")
-    members = banded.select(F.explode("bands").alias("bucket"), "doc_id", "size")
-    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
-    members = members.join(cut_lineage(shared, "shared-buckets"), "bucket").withColumn("used", F.array("bucket"))
-    members = cut_lineage(members, "bucket-members")
-    wanted = members.select("doc_id").distinct()
-    bags = texts.join(wanted, "doc_id", "left_semi").mapInPandas(_bags, "doc_id long, bag array<long>")
-    groups = components(similar_links(members, banded, cut_lineage(bags, "bags"), similarity, task_shingles))
-    named = distinct.join(groups, distinct["own_id"] == groups["node"], "left")
-    named = cut_lineage(named.select("mark", F.coalesce("component", "own_id").alias("class_id")), "classes")
-    by_id = signed.select("doc_id", "mark").join(named, "mark")
-    given = [F.when(F.col(c) != LAST_ID, F.col(c)).alias(c) for c in ("doc_id", "class_id")]
-    return by_id.select(*given, (F.col("doc_id") == F.col("class_id")).alias("kept"))
+    return classified(docs, id_col, text_col, similarity, task_shingles).drop("text_sha256")
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each group of near copies, the one with the smallest doc_id."""
-    return keep_rows(docs, near_copies(docs).where("kept").select("doc_id"))
+    found = classified(docs, "doc_id", "text", SIMILARITY, TASK_SHINGLES)
+    return keep_rows(docs, found.where("kept").select("doc_id", "text_sha256"))
 
 
 def near_copies_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -139,7 +139,7 @@ def _buckets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Each stretch with a hash of its bytes; ``again`` if it may hold a window twice."""
     for batch in batches:
-        ids = batch["doc_id"].to_numpy()
+        ids, texts = batch["doc_id"].to_numpy(), batch["text_key"].to_numpy()
         for block in blocks((row, 0, utf8(text)) for row, text in enumerate(batch["text"])):
             samples, bucket, first, last = stretches(block)
             # A window can only come twice if the bucket's sample leaves the windows of the stretch and returns.
@@ -156,6 +156,7 @@ def _stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     "bucket": bucket.view(np.int64),
                     "content": content.view(np.int64),
                     "doc_id": ids[block.rows[block.piece_of(first)]],
+                    "text_key": texts[block.rows[block.piece_of(first)]],
                     "first": block.in_text(first),
                     "last": block.in_text(last),
                     "again": place < last,
@@ -190,15 +191,17 @@ def _windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows, values, at = (np.concatenate(x) for x in zip(*parts, strict=True))
         order = np.lexsort((at, values, rows))
         rows, values, at = rows[order], values[order], at[order]
-        ids = batch["doc_id"].to_numpy()[rows]
+        ids, texts = batch["doc_id"].to_numpy()[rows], batch["text_key"].to_numpy()[rows]
         new = np.append(True, (rows[1:] != rows[:-1]) | (values[1:] != values[:-1]))
-        yield pd.DataFrame({"doc_id": ids[new], "window": values[new].view(np.int64), "first": at[new], "span": False})
-        ids, rows, at = ids[~new], rows[~new], at[~new]
+        yield pd.DataFrame(
+            {"doc_id": ids[new], "text_key": texts[new], "window": values[new].view(np.int64), "first": at[new], "span": False}
+        )
+        ids, texts, rows, at = ids[~new], texts[~new], rows[~new], at[~new]
         order = np.lexsort((at, rows))
-        ids, rows, at = ids[order], rows[order], at[order]
+        ids, texts, rows, at = ids[order], texts[order], rows[order], at[order]
         start = np.append(True, (rows[1:] != rows[:-1]) | (at[1:] > at[:-1] + 1))[: len(at)]
         last = at[np.append(start[1:], True)[: len(at)]]
-        yield pd.DataFrame({"doc_id": ids[start], "window": last, "first": at[start], "span": True})
+        yield pd.DataFrame({"doc_id": ids[start], "text_key": texts[start], "window": last, "first": at[start], "span": True})
 
 
 def _without(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -225,19 +228,24 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     Strings are judged on the input, may overlap, and never cross documents.
 
     Null and empty texts, and those under 100 bytes, stay as they are.
-    Identifiers should be unique: rows that share one are taken as versions of
-    one document and lose bytes at the same places, and so do all rows with a
-    null one, which come last. An empty table gives an empty result.
+    Rows that share an identifier, or have none, are documents of their own if
+    their texts differ, in an order of their own; null identifiers come last.
+    Rows that repeat both identifier and text lose the same bytes. An empty
+    table gives an empty result.
     """
     order = F.coalesce(F.col(f"`{id_col}`").cast("long"), F.lit(LAST_ID))
     texts = docs.select(order.alias("doc_id"), F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text"))
+    # The key tells rows of one identifier apart; where identifiers are unique it is 0, which takes next to no space.
+    shared = not texts.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").isEmpty()
+    texts = texts.withColumn("text_key", F.xxhash64("text") if shared else F.lit(0).cast("long"))
     counted = texts.mapInPandas(_buckets, "bucket long").groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
     repeated = cut_lineage(counted.where("n > 1").select("bucket", F.lit(True).alias("repeated")), "repeated-buckets")
 
-    schema = "bucket long, content long, doc_id long, first long, last long, again boolean, sample long, left int, right int"
+    schema = "bucket long, content long, doc_id long, text_key long, first long, last long, again boolean"
+    schema += ", sample long, left int, right int"
     runs = texts.mapInPandas(_stretches, schema).join(repeated, "bucket", "left").where("repeated OR again")
     runs = cut_lineage(runs.drop("repeated"), "repeated-stretches")
-    place = F.struct("doc_id", "first")
+    place = F.struct("doc_id", "text_key", "first")
     earliest = runs.groupBy("bucket", "content").agg(
         F.min(place).alias("earliest"),
         F.min_by("last", place).alias("last"),
@@ -245,7 +253,7 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     )
     earliest = cut_lineage(earliest, "earliest-stretches")
     later = runs.join(earliest.select("bucket", "content", "earliest"), ["bucket", "content"]).where(place > F.col("earliest"))
-    spans = [later.select("doc_id", "first", "last")]
+    spans = [later.select("doc_id", "text_key", "first", "last")]
 
     # Flank 0 stands for the whole bucket, which counts where a stretch holds the sample in several places.
     left_of = F.col("earliest.first") + F.col("sample") - SAMPLE_BYTES
@@ -260,23 +268,26 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
             )
         )
     )
-    flanked = earliest.select("bucket", "earliest.doc_id", "again", F.inline(ranges))
+    flanked = earliest.select("bucket", "earliest.doc_id", "earliest.text_key", "again", F.inline(ranges))
     shared = flanked.groupBy("bucket", "flank").agg(F.count(F.lit(1)).alias("n"), F.max("again").alias("again"))
     shared = cut_lineage(shared.where("IF(flank = 0, again, n > 1)").select("bucket", "flank"), "shared-flanks")
-    unsure = flanked.join(shared, ["bucket", "flank"], "left_semi").select("doc_id", "first", "last")
-    unsure = unsure.groupBy("doc_id").agg(F.collect_set(F.struct("first", "last")).alias("pairs"))
-    unsure = unsure.select("doc_id", F.col("pairs.first").alias("firsts"), F.col("pairs.last").alias("lasts"))
-    windows = texts.join(unsure, "doc_id").mapInPandas(_windows, "doc_id long, window long, first long, span boolean")
+    unsure = flanked.join(shared, ["bucket", "flank"], "left_semi").select("doc_id", "text_key", "first", "last")
+    unsure = unsure.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("first", "last")).alias("pairs"))
+    unsure = unsure.select("doc_id", "text_key", F.col("pairs.first").alias("firsts"), F.col("pairs.last").alias("lasts"))
+    schema = "doc_id long, text_key long, window long, first long, span boolean"
+    windows = texts.join(unsure, ["doc_id", "text_key"]).mapInPandas(_windows, schema)
     windows = cut_lineage(windows, "windows")
-    spans.append(windows.where("span").select("doc_id", "first", F.col("window").alias("last")))
-    single = windows.where("NOT span").select("doc_id", "window", "first")
+    spans.append(windows.where("span").select("doc_id", "text_key", "first", F.col("window").alias("last")))
+    single = windows.where("NOT span").select("doc_id", "text_key", "window", "first")
     known = single.groupBy("window").agg(F.min(place).alias("earliest"), F.count(F.lit(1)).alias("n")).where("n > 1")
     known = cut_lineage(known.drop("n"), "repeated-windows")
-    spans.append(single.join(known, "window").where(place > F.col("earliest")).select("doc_id", "first", F.col("first").alias("last")))
+    later = single.join(known, "window").where(place > F.col("earliest"))
+    spans.append(later.select("doc_id", "text_key", "first", F.col("first").alias("last")))
 
-    gone = reduce(DataFrame.unionByName, spans).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("pairs"))
-    gone = gone.select("doc_id", F.col("pairs.first").alias("firsts"), F.col("pairs.last").alias("lasts"))
-    cleaned = texts.join(gone, "doc_id", "left").mapInPandas(
+    gone = reduce(DataFrame.unionByName, spans).groupBy("doc_id", "text_key")
+    gone = gone.agg(F.collect_list(F.struct("first", "last")).alias("pairs"))
+    gone = gone.select("doc_id", "text_key", F.col("pairs.first").alias("firsts"), F.col("pairs.last").alias("lasts"))
+    cleaned = texts.join(gone, ["doc_id", "text_key"], "left").mapInPandas(
         _without, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
     return cleaned.withColumn("doc_id", F.when(F.col("doc_id") != LAST_ID, F.col("doc_id")))
