@@ -14,12 +14,11 @@ are linked when their multisets really overlap enough.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm.common import keep_rows, normalised
@@ -34,6 +33,9 @@ BANDS = 30
 BAND_ROWS = 5
 # A bucket whose texts have up to so many shingles (16 MB) is searched by one task.
 TASK_SHINGLES = 2**21
+# How finely shingles are told apart to find the rare ones, and sizes to find partners.
+RARITY_SLOTS = 2**20
+SIZE_STEPS = 16
 # Stands for a null identifier: such rows come after all others.
 LAST_ID = 2**63 - 1
 ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -153,67 +155,124 @@ def spanning_links(group: pd.DataFrame, similarity: float) -> pd.DataFrame:
 
 
 def links_within(buckets: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
-    """Links (a, b) that join all that is similar within each of ``buckets`` (bucket, text_no), none over TASK_SHINGLES."""
+    """Links (a, b) that join all that is similar within each of ``buckets`` (bucket, text_no)."""
     sets = buckets.groupBy("bucket").agg(F.sort_array(F.collect_list("text_no")).alias("docs")).select("docs").distinct()
     listed = sets.select(F.xxhash64("docs").alias("set"), F.explode("docs").alias("text_no"))
     return listed.join(bags, "text_no").groupBy("set").applyInPandas(lambda g: spanning_links(g, similarity), "a long, b long")
 
 
-def in_buckets(members: DataFrame) -> DataFrame:
-    """A row per document of ``members`` (text_no, bands, size, used) and band not yet used: bucket, text_no, size and used.
+def rare_shingle_buckets(bags: DataFrame, similarity: float) -> DataFrame:
+    """bucket, text_no, size and reach: a bucket for every pair of ``bags`` (text_no, bag) of at least ``similarity``.
 
-    A bucket holds the documents that agree in all bands of ``used``.
+    All shingles have one order, rare ones first. A pair meets in the bucket of
+    its first common shingle, which must come early in both texts, or too
+    little would be left to agree in. ``reach`` is the largest size of a text
+    that the rest can still be similar enough to. Rarity is counted for slots
+    of hashes, which only changes how large buckets get.
     """
-    more = members.withColumn("band", F.explode(F.array_except("bands", "used")))
-    more = more.withColumn("used", F.sort_array(F.array_append("used", F.col("band"))))
-    return more.select(F.xxhash64("used").alias("bucket"), "text_no", "size", "used").distinct()
 
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(RARITY_SLOTS, dtype=np.int64)
+        for batch in batches:
+            for bag in batch["bag"]:
+                np.add.at(total, bag & (RARITY_SLOTS - 1), 1)
+        slots = np.flatnonzero(total)
+        yield pd.DataFrame({"slot": slots, "n": total[slots]})
+
+    counted = bags.select("bag").mapInPandas(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    common = np.zeros(RARITY_SLOTS, dtype=np.int64)
+    common[counted["slot"].to_numpy()] = counted["n"].to_numpy()
+
+    def early(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for text_no, bag in zip(batch["text_no"], batch["bag"], strict=True):
+                size = len(bag)
+                first = bag[np.lexsort((bag, common[bag & (RARITY_SLOTS - 1)]))][: int(size - similarity * size + 1e-6) + 1]
+                reach = (1 + similarity) / similarity * (size - np.arange(len(first))) - size + 1e-6
+                yield pd.DataFrame({"bucket": first, "text_no": text_no, "size": size, "reach": reach})
+
+    return bags.mapInPandas(early, "bucket long, text_no long, size long, reach double")
+
+
+def with_partners(members: DataFrame) -> DataFrame:
+    """``members`` (bucket, text_no, size, reach) whose bucket has a size within their reach that reaches them too."""
+    step = F.floor(F.log("size") * SIZE_STEPS)
+    sizes = members.groupBy("bucket", step.alias("step")).agg(
+        F.min("size").alias("least"), F.max("reach").alias("most"), F.count(F.lit(1)).alias("n")
+    )
+    sizes = sizes.groupBy("bucket").agg(F.collect_list(F.struct("least", "most")).alias("sizes"), F.sum("n").alias("n"))
+    sizes = cut_lineage(sizes.where("n > 1").drop("n"), "bucket-reaches")
+    fits = F.exists("sizes", lambda s: (s["least"] <= F.col("reach")) & (s["most"] >= F.col("size")))
+    return members.join(sizes, "bucket").where(fits).select("bucket", "text_no", "size")
 
-def similar_links(
-    members: DataFrame, distinct: DataFrame, bags: DataFrame, similarity: float, task_shingles: int = TASK_SHINGLES
-) -> DataFrame:
-    """Links (a, b) of at least ``similarity`` among the documents that share a bucket.
-
-    ``members`` has bucket, text_no, the document's ``size`` in shingles and the
-    bands ``used`` for the bucket. A bucket of up to ``task_shingles`` is
-    searched within one task. In a larger one the first document is compared
-    with all others, and the rest is dealt into smaller buckets by agreement in
-    one more band, round by round. With the distance
-    1 - similarity, which obeys the triangle inequality, two documents at
-    distances x and y from the first are at least abs(x - y) apart. So only
-    documents that could still have a link outside the first one's group go on
-    to the next round, and the union of links joins all that any link joins.
+
+def by_load(members: DataFrame, task_shingles: int) -> tuple[DataFrame, DataFrame]:
+    """``members`` of buckets that one task can search, and those of larger ones with the bucket's smallest text as ``first``."""
+    smallest = F.min(F.struct("size", "text_no"))["text_no"].alias("first")
+    sizes = members.groupBy("bucket").agg(smallest, F.count(F.lit(1)).alias("n"), F.sum("size").alias("load"))
+    sizes = cut_lineage(sizes.where("n > 1").drop("n"), "bucket-sizes")
+    small = F.col("load") <= task_shingles
+    return members.join(sizes.where(small), "bucket").select("bucket", "text_no"), members.join(sizes.where(~small), "bucket")
+
+
+def in_pieces(left: DataFrame, task_shingles: int) -> DataFrame:
+    """Buckets (bucket, text_no) of about ``task_shingles`` in which every two texts of a group meet, unless both are near.
+
+    ``left`` has first (the group), text_no, size and near.
+    """
+    count = F.ceil(2 * F.sum("size") / task_shingles)
+    def pieces(rows: Column) -> Column:
+        return F.ceil(2 * F.sum(F.when(rows, F.col("size")).otherwise(0)) / task_shingles)
+
+    near = F.col("near")
+    groups = cut_lineage(left.groupBy("first").agg(pieces(near).alias("n_near"), pieces(~near).alias("n_far")), "group-pieces")
+    turn = F.xxhash64("text_no")
+    # Far texts have the first pieces and meet all; near ones have the rest and meet the far ones.
+    own = F.when(near, F.col("n_far") + F.pmod(turn, "n_near")).otherwise(F.pmod(turn, "n_far"))
+    last = F.col("n_far") - 1 + F.when(near, 0).otherwise(F.col("n_near"))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), last))
+    met = left.join(groups, "first").select("first", "text_no", own.alias("own"), other.alias("other"))
+    return met.select(F.xxhash64("first", F.least("own", "other"), F.greatest("own", "other")).alias("bucket"), "text_no")
+
+
+def similar_links(members: DataFrame, bags: DataFrame, similarity: float, task_shingles: int = TASK_SHINGLES) -> DataFrame:
+    """Links (a, b) that join all texts of at least ``similarity`` that share a bucket of ``members`` (bucket, text_no, size).
+
+    A bucket of up to ``task_shingles`` is searched within one task. Texts of
+    larger ones are dealt anew by their rarest shingles, where all that are
+    similar meet. Where that leaves large buckets, their smallest text is
+    compared with all others. With the distance 1 - similarity, which obeys the
+    triangle inequality, two texts at distances x and y from it are at least
+    abs(x - y) apart. So only texts that could still have a link outside its
+    group go on, and those are compared piece by piece, every piece with every
+    other. No step leaves out a pair that could add to what is joined.
     """
+    small, large = by_load(members, task_shingles)
+    found = links_within(small, bags, similarity)
+    crowd = large.select("text_no").distinct()
+    if crowd.isEmpty():
+        return found
+    crowd = cut_lineage(bags.join(crowd, "text_no", "left_semi"), "crowded-bags")
+    dealt = cut_lineage(with_partners(rare_shingle_buckets(crowd, similarity)), "rare-shingles")
+    small, large = by_load(dealt, task_shingles)
+    found = found.unionByName(links_within(small, crowd, similarity))
+    led = cut_lineage(large.where("text_no <> first").select("text_no", "first", "size").distinct(), "led-texts")
+    if led.isEmpty():
+        return found
     reach = 1 - similarity
-    found = members.select(F.col("text_no").alias("a"), F.col("text_no").alias("b")).limit(0)
-    searched = []
-    while True:
-        sizes = members.groupBy("bucket").agg(F.min("text_no").alias("first"), F.count(F.lit(1)).alias("n"), F.sum("size").alias("load"))
-        sizes = cut_lineage(sizes.where("n > 1").drop("n"), "bucket-sizes")
-        small = F.col("load") <= task_shingles
-        searched.append(members.join(sizes.where(small), "bucket").select("bucket", "text_no"))
-        firsts = sizes.where(~small).drop("load")
-        if firsts.isEmpty():
-            break
-        led = cut_lineage(members.join(firsts, "bucket").where("text_no <> first"), "bucket-members")
-        pairs = led.select("text_no", "first").distinct()
-        own = pairs.join(bags, "text_no")
-        both = own.join(bags.select(F.col("text_no").alias("first"), F.col("bag").alias("first_bag")), "first")
-        common = F.size(F.array_intersect("bag", "first_bag"))
-        distance = 1 - F.col("common") / (F.col("sizes") - F.col("common"))
-        measured = both.select("text_no", "first", common.alias("common"), (F.size("bag") + F.size("first_bag")).alias("sizes"))
-        measured = cut_lineage(measured.select("text_no", "first", distance.alias("distance")), "bucket-distances")
-        links = measured.where(F.col("distance") <= reach + 1e-12).select(F.col("text_no").alias("a"), F.col("first").alias("b"))
-        found = found.unionByName(links)
-        near = F.when(F.col("distance") > reach + 1e-12, F.col("distance"))
-        apart = led.join(measured, ["text_no", "first"])
-        nearest = apart.groupBy("bucket").agg(F.min(near).alias("nearest")).where("nearest IS NOT NULL")
-        nearest = cut_lineage(nearest, "bucket-nearest")
-        left = apart.join(nearest, "bucket").where(
-            (F.col("distance") > reach + 1e-12) | (F.col("distance") >= F.col("nearest") - reach - 1e-12)
-        )
-        members = cut_lineage(in_buckets(left.select("text_no", "used").join(distinct, "text_no")), "bucket-left")
-    return found.unionByName(links_within(reduce(DataFrame.unionByName, searched), bags, similarity))
+    both = led.join(crowd, "text_no").join(crowd.select(F.col("text_no").alias("first"), F.col("bag").alias("first_bag")), "first")
+    common = F.size(F.array_intersect("bag", "first_bag"))
+    measured = both.select("text_no", "first", "size", common.alias("common"), (F.size("bag") + F.size("first_bag")).alias("sizes"))
+    distance = 1 - F.col("common") / (F.col("sizes") - F.col("common"))
+    near = F.col("distance") <= reach + 1e-12
+    measured = measured.select("text_no", "first", "size", distance.alias("distance")).withColumn("near", near)
+    measured = cut_lineage(measured, "led-distances")
+    found = found.unionByName(measured.where("near").select(F.col("text_no").alias("a"), F.col("first").alias("b")))
+    nearest = measured.where("NOT near").groupBy("first").agg(F.min("distance").alias("nearest"))
+    left = measured.join(cut_lineage(nearest, "led-nearest"), "first")
+    left = left.where(~F.col("near") | (F.col("distance") >= F.col("nearest") - reach - 1e-12))
+    left = cut_lineage(left.select("first", "text_no", "size", "near"), "led-left")
+    return found.unionByName(links_within(in_pieces(left, task_shingles), crowd, similarity))
 
 
 def classified(docs: DataFrame, id_col: str, text_col: str, similarity: float, task_shingles: int) -> DataFrame:
@@ -230,14 +289,13 @@ def classified(docs: DataFrame, id_col: str, text_col: str, similarity: float, t
     distinct = signed.groupBy("mark").agg(F.min(row).alias("own"), first).select("mark", "own", "first.*")
     # Texts are numbered in the order of their first rows, so that the smallest number leads a group.
     distinct = cut_lineage(distinct.orderBy("own").withColumn("text_no", F.monotonically_increasing_id()), "distinct-texts")
-    banded = distinct.select("text_no", "bands", "size")
-    members = banded.select(F.explode("bands").alias("bucket"), "text_no", "size")
+    members = distinct.select(F.explode("bands").alias("bucket"), "text_no", "size")
     shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
-    members = members.join(cut_lineage(shared, "shared-buckets"), "bucket").withColumn("used", F.array("bucket"))
+    members = members.join(cut_lineage(shared, "shared-buckets"), "bucket")
     members = cut_lineage(members, "bucket-members")
     wanted = distinct.join(members.select("text_no").distinct(), "text_no", "left_semi").select("own.*", "text_no")
     bags = texts.join(wanted, ["doc_id", "text_sha256"]).select("text_no", "text").mapInPandas(_bags, "text_no long, bag array<long>")
-    groups = components(similar_links(members, banded, cut_lineage(bags, "bags"), similarity, task_shingles))
+    groups = components(similar_links(members, cut_lineage(bags, "bags"), similarity, task_shingles))
     named = distinct.join(groups, distinct["text_no"] == groups["node"], "left")
     named = named.select("mark", "own", "text_no", F.coalesce("component", "text_no").alias("class_no"))
     leaders = distinct.select(F.col("text_no").alias("class_no"), F.col("own.doc_id").alias("class_id"))
