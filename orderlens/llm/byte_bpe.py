@@ -1,9 +1,10 @@
-"""Byte-level BPE encoding by merge replay over a block's vocabulary.
+"""Byte-level BPE encoding by merge replay over the vocabulary of a stretch of the corpus.
 
-A block of texts is cut into words, and each distinct word is encoded once.
-An inverted index maps every pair of neighbouring tokens that can merge to its
-positions in all words. Merges are applied in rank order, each to all of its
-positions at once, and only the pairs next to a merged one are looked up anew.
+Texts are cut into words, and each distinct word is encoded once and then
+remembered. An inverted index maps the pairs of neighbouring tokens that can
+merge, in bands of ranks, to their positions in all new words. Merges are
+applied in rank order, to the positions of all words at once, and only the
+pairs next to a merged one are looked up anew.
 """
 
 from __future__ import annotations
@@ -11,14 +12,15 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
-from heapq import heappop, heappush
+from contextlib import suppress
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.llm.pieces import PieceCoder, blocks
 from orderlens.sources import read_table
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -26,8 +28,11 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""".replace(
     r"\s", r"\p{White_Space}"
 ).replace(r"\S", r"\P{White_Space}")
-BLOCK_CHARS = 2**23
+FIND = regex.compile(SPLIT).findall
+MARKS = frozenset(".,;:!?")
 NO_MERGE = 2**31 - 1
+# Positions are listed by bands of this many ranks.
+BAND = 512
 
 
 class Merges:
@@ -35,6 +40,10 @@ class Merges:
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.ranks = ranks
+        self.whole = {}
+        for token, rank in ranks.items():
+            with suppress(UnicodeDecodeError):
+                self.whole[token.decode()] = rank.to_bytes(4, "little")
         self.byte_tokens = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int64)
         pairs = {}
         for token, rank in ranks.items():
@@ -59,6 +68,7 @@ class Merges:
         token = np.append(self.byte_tokens[np.frombuffer(b"".join(words), dtype=np.uint8)], -1)
         end = len(token) - 1
         starts = np.cumsum(lengths) - lengths
+        word = np.repeat(np.arange(len(words)), lengths)
         after, before = np.arange(1, end + 2), np.arange(-1, end)
         after[starts + lengths - 1], before[starts] = end, end
         alive = np.ones(end + 1, dtype=bool)
@@ -66,26 +76,30 @@ class Merges:
         merge[:end] = self.merge_of(token[:end], token[after[:end]])
 
         index: dict[int, list[np.ndarray]] = {}
-        waiting: list[int] = []
 
         def note(positions: np.ndarray) -> None:
-            ranks = merge[positions]
-            positions, ranks = positions[ranks < NO_MERGE], ranks[ranks < NO_MERGE]
-            order = np.argsort(ranks, kind="stable")
-            positions, ranks = positions[order], ranks[order]
-            cuts = np.flatnonzero(np.diff(ranks)) + 1
-            firsts = ranks[np.append(0, cuts)].tolist() if len(ranks) else []
-            for rank, group in zip(firsts, np.split(positions, cuts), strict=False):
-                if rank not in index:
-                    index[rank] = []
-                    heappush(waiting, rank)
-                index[rank].append(group)
+            positions = positions[merge[positions] < NO_MERGE]
+            band = merge[positions] // BAND
+            order = np.argsort(band, kind="stable")
+            positions, band = positions[order], band[order]
+            cuts = np.flatnonzero(np.diff(band)) + 1
+            firsts = band[np.append(0, cuts)].tolist() if len(band) else []
+            for key, group in zip(firsts, np.split(positions, cuts), strict=False):
+                index.setdefault(key, []).append(group)
 
         note(np.arange(end))
-        while waiting:
-            rank = heappop(waiting)
-            at = np.unique(np.concatenate(index.pop(rank)))
-            at = at[merge[at] == rank]
+        while index:
+            band = min(index)
+            at = np.concatenate(index.pop(band))
+            at = np.sort(at[merge[at] // BAND == band])
+            if not len(at):
+                continue
+            at = at[np.append(True, at[1:] != at[:-1])]
+            # Words do not touch each other, so each one may go on with its own lowest rank.
+            first = np.flatnonzero(np.append(True, word[at[1:]] != word[at[:-1]]))
+            lowest = np.repeat(np.minimum.reduceat(merge[at], first), np.diff(np.append(first, len(at))))
+            later = [at[merge[at] > lowest]]
+            at = at[merge[at] == lowest]
             # Of overlapping pairs, as in a run of one letter, every other one merges, from the left.
             overlaps = np.append(False, after[at[:-1]] == at[1:])
             if overlaps.any():
@@ -93,44 +107,51 @@ class Merges:
                 at = at[(turn - np.maximum.accumulate(np.where(overlaps, 0, turn))) % 2 == 0]
             # A merge may open one of lower rank with the next pair's first token, which then comes first.
             touching = np.append(False, after[after[at[:-1]]] == at[1:])
-            if touching.any() and (self.merge_of(np.full(touching.sum(), rank), token[at[touching]]) < rank).any():
-                index[rank] = [at[touching]]
-                heappush(waiting, rank)
-                at = at[~touching]
-            if not len(at):
-                continue
+            if touching.any():
+                next_to = at[touching]
+                if (self.merge_of(merge[next_to], token[next_to]) < merge[next_to]).any():
+                    later.append(next_to)
+                    at = at[~touching]
+            if sum(map(len, later)):
+                index[band] = later
             gone = after[at]
-            token[at], alive[gone], merge[gone] = rank, False, NO_MERGE
+            token[at], alive[gone], merge[gone] = merge[at], False, NO_MERGE
             after[at] = after[gone]
             before[after[at]] = at
             left = before[at]
             left = left[left != end]
             merge[at] = self.merge_of(token[at], token[after[at]])
             merge[left] = self.merge_of(token[left], token[after[left]])
-            note(np.union1d(at, left))
+            note(np.concatenate([at, left]))
         return token[:end][alive[:end]], np.add.reduceat(alive[:end], starts, dtype=np.int64)
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Each text's token ids as little-endian unsigned 32-bit integers."""
-        words: dict[str, int] = {}
-        find = regex.compile(SPLIT).findall
-        used = [np.array([words.setdefault(w, len(words)) for w in find(text)], dtype=np.int64) for text in texts]
-        if not words:
-            return [b""] * len(texts)
-        raw = [w.encode() for w in words]
-        whole = np.array([self.ranks.get(w, -1) for w in raw], dtype=np.int64)
-        counts = np.ones(len(raw), dtype=np.int64)
-        rest = np.flatnonzero(whole < 0)
-        replayed, counts[rest] = self.replay([raw[i] for i in rest]) if len(rest) else (np.empty(0, np.int64), 0)
-        starts = np.cumsum(counts) - counts
-        tokens = np.empty(counts.sum(), dtype="<u4")
-        in_rest = np.repeat(whole < 0, counts)
-        tokens[in_rest], tokens[~in_rest] = replayed, whole[whole >= 0]
-        out = []
-        for ids in used:
-            n = counts[ids]
-            out.append(tokens[np.repeat(starts[ids] - (np.cumsum(n) - n), n) + np.arange(n.sum())].tobytes())
-        return out
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """Each word's token ids as little-endian unsigned 32-bit integers."""
+        found = [self.whole.get(w) for w in words]
+        rest = [i for i, ids in enumerate(found) if ids is None]
+        if rest:
+            tokens, counts = self.replay([words[i].encode() for i in rest])
+            raw, ends = tokens.astype("<u4").tobytes(), (np.cumsum(counts) * 4).tolist()
+            for i, start, stop in zip(rest, [0, *ends], ends, strict=False):
+                found[i] = raw[start:stop]
+        return found
+
+    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """The token ids of stretches of text, each cut into words first."""
+        cut = [words_of(p) for p in pieces]
+        words = list({w for words in cut for w in words})
+        ids = dict(zip(words, self.encode_words(words), strict=True))
+        return [b"".join([ids[w] for w in words]) for words in cut]
+
+
+def words_of(piece: str) -> list[str]:
+    """``piece`` cut by ``SPLIT``; a word of letters alone, or with one usual mark behind it, needs no search."""
+    start = piece[:1] == " "
+    if piece[start:].isalpha():
+        return [piece]
+    if piece[-1:] in MARKS and piece[start:-1].isalpha():
+        return [piece[:-1], piece[-1]]
+    return FIND(piece)
 
 
 def read_merges(ranks_path: str) -> Merges:
@@ -139,39 +160,6 @@ def read_merges(ranks_path: str) -> Merges:
         return Merges({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
 
 
-def encoded(text: Column, merges: Merges) -> Column:
-    """The token ids of ``text`` as little-endian unsigned 32-bit integers; null and empty texts have none."""
-
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in batches:
-            out: list[bytes] = []
-            block: list[str] = []
-            chars = 0
-            for value in batch:
-                block.append(value or "")
-                chars += len(block[-1])
-                if chars >= BLOCK_CHARS:
-                    out += merges.encode(block)
-                    block, chars = [], 0
-            yield pd.Series(out + merges.encode(block), dtype=object)
-
-    encode.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
-    return F.pandas_udf(encode, "binary")(text)
-
-
-def decoded(ids: Column, merges: Merges) -> Column:
-    """The bytes that token ids, as :func:`encoded` gives them, stand for."""
-    tokens = {rank: token for token, rank in merges.ranks.items()}
-
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in batches:
-            ids = (np.frombuffer(x or b"", "<u4").tolist() for x in batch)
-            yield pd.Series([b"".join(map(tokens.__getitem__, x)) for x in ids], dtype=object)
-
-    decode.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
-    return F.pandas_udf(decode, "binary")(ids)
-
-
 def tokenized(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per input row: doc_id, its token ids (little-endian unsigned 32-bit) and the bytes they decode to.
 
@@ -180,8 +168,18 @@ def tokenized(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col
     columns are not read.
     """
     merges = read_merges(ranks_path)
-    ids = docs.select(F.col(f"`{id_col}`").alias("doc_id"), encoded(F.col(f"`{text_col}`"), merges).alias("ids"))
-    return ids.withColumn("decoded", decoded(F.col("ids"), merges))
+    texts = docs.select(F.col(f"`{id_col}`").alias("doc_id"), F.col(f"`{text_col}`").cast("string").alias("text"))
+
+    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = PieceCoder(merges.encode_pieces)
+        spelled = {rank: token for token, rank in merges.ranks.items()}
+        for block in blocks(batches):
+            ids = [b"".join(values) for values in coder.values([t or "" for t in block.column("text").to_pylist()])]
+            decoded = [b"".join(map(spelled.__getitem__, memoryview(x).cast("I").tolist())) for x in ids]
+            columns = [block.column("doc_id"), pa.array(ids, pa.binary()), pa.array(decoded, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "decoded"])
+
+    return texts.mapInArrow(tokens, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, ids binary, decoded binary")
 
 
 def token_digests(docs: DataFrame, ranks_path: str) -> DataFrame:
