@@ -33,11 +33,13 @@ class PieceCoder:
     """Encodes texts piece by piece. ``encode`` gets distinct pieces and returns a value for each.
 
     A text's value is the list of its pieces' values. About ``kept`` of them are
-    remembered from one call to the next, and those of the present call.
+    remembered from one call to the next, and those of the present call. Each
+    text is read as if ``prefix`` stood before it.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list], kept: int = KEPT_PIECES) -> None:
+    def __init__(self, encode: Callable[[list[str]], list], kept: int = KEPT_PIECES, prefix: str = "") -> None:
         self.encode = encode
+        self.prefix = prefix
         self.kept = kept
         self.known: dict[str, object] = {}
 
@@ -57,7 +59,7 @@ class PieceCoder:
                 new.update(p for p in cut[i] if p not in known)
         new = list(new.difference(odd).union(pieces[-1] for pieces in cut if pieces and pieces[-1] in odd))
         begun = list(set(firsts))
-        found = self.encode([" " + p for p in new] + begun)
+        found = self.encode([" " + p for p in new] + [self.prefix + p for p in begun])
         known.update(zip(new, found, strict=False))
         start = dict(zip(begun, found[len(new) :], strict=True))
         values = [[start[first], *map(known.__getitem__, pieces)] for first, pieces in zip(firsts, cut, strict=True)]
