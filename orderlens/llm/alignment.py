@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 from hashlib import sha256
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -75,7 +76,7 @@ class PairCounts:
     hash: PerfectHash
     pairs: np.ndarray
     documents: np.ndarray
-    highest: dict[int, int]
+    highest: np.ndarray
 
     def of(self, pairs: np.ndarray) -> np.ndarray:
         """The counts of ``pairs``; 0 for a pair that this table does not hold."""
@@ -85,6 +86,26 @@ class PairCounts:
         return np.where((numbers >= 0) & (self.pairs[numbers] == pairs), self.documents[numbers], 0)
 
 
+@dataclass
+class Links:
+    """The tokens of many valid pieces in a row, where their groups end, and which are linked."""
+
+    valid: np.ndarray
+    first: np.ndarray
+    second: np.ndarray
+    first_ends: np.ndarray
+    second_ends: np.ndarray
+    piece_ends: np.ndarray
+    link_ends: np.ndarray
+    group_ends: np.ndarray
+    pairs: np.ndarray
+
+    def per_piece(self, ends: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
+        """How many of ``ends``, or what weight of them, lie in each piece."""
+        piece = np.searchsorted(self.piece_ends, ends)
+        return np.bincount(piece, weights, len(self.piece_ends)).astype(np.int64)
+
+
 class Aligner:
     """Aligns stretches of text that begin with a space. Pairs are numbers: first id times ``second_ids`` plus second id."""
 
@@ -98,59 +119,75 @@ class Aligner:
             for i, piece in enumerate(map(self.second.id_to_piece, range(self.second_ids)))
         ]
         self.space = [self.second.piece_to_id(SPACE_SIGN)]
+        # Each id as text, with the sign behind it inside a group and at its end.
+        sizes = ((len(self.first_bytes), "|"), (self.second_ids, ";"))
+        self.spelled = [f"{i}{sign}" for n, last in sizes for sign in (",", last) for i in range(n)]
 
-    def groups(self, pieces: list[str]) -> Iterator[tuple[list[int], list[tuple[list[int], list[int]]]] | None]:
-        """Per piece its linked pairs and its groups of tokens between common ends; None if tokens spell other bytes."""
+    def links(self, pieces: list[str]) -> Links:
+        """How the tokens of both tokenizers meet; a piece is not valid if tokens of one spell other bytes."""
         # The second tokenizer puts a space before what it reads, except before nothing.
-        second = self.second.encode([p[1:] for p in pieces], num_threads=1)
-        for piece, a, b in zip(pieces, self.first.encode_pieces(pieces), second, strict=True):
-            b, raw = b or self.space, piece.encode()
-            a_bytes, b_bytes = [self.first_bytes[i] for i in a], [self.second_bytes[i] for i in b]
-            if b"".join(a_bytes) != raw or b"".join(b_bytes) != raw:
-                yield None
-                continue
-            pairs, groups = [], []
-            i = j = i_start = j_start = 0
-            a_end, b_end = len(a_bytes[0]), len(b_bytes[0])
-            while True:
-                pairs.append(a[i] * self.second_ids + b[j])
-                ended_a, ended_b = a_end <= b_end, b_end <= a_end
-                if ended_a and ended_b:
-                    groups.append((a[i_start : i + 1], b[j_start : j + 1]))
-                    i_start, j_start = i + 1, j + 1
-                    if i_start == len(a):
-                        break
-                if ended_a:
-                    i += 1
-                    a_end += len(a_bytes[i])
-                if ended_b:
-                    j += 1
-                    b_end += len(b_bytes[j])
-            yield pairs, groups
+        second = [ids or self.space for ids in self.second.encode([p[1:] for p in pieces], num_threads=1)]
+        encoded = self.first.encode_pieces(pieces)
+        sizes = np.array([len(p.encode()) for p in pieces], dtype=np.int64)
+        raw, stops, valid, tokens = "".join(pieces).encode(), np.cumsum(sizes), np.ones(len(pieces), dtype=bool), []
+        for ids, counts, table in (
+            (np.frombuffer(b"".join(encoded), np.uint32).astype(np.int64), [len(x) // 4 for x in encoded], self.first_bytes),
+            (np.array(list(chain.from_iterable(second)), dtype=np.int64), list(map(len, second)), self.second_bytes),
+        ):
+            spelled = [table[i] for i in ids.tolist()]
+            lengths = np.array(list(map(len, spelled)), dtype=np.int64)
+            owner = np.repeat(np.arange(len(pieces)), counts)
+            tokens.append((ids, lengths, owner))
+            found = np.bincount(owner, lengths, len(pieces)).astype(np.int64)
+            joined = b"".join(spelled)
+            if joined != raw or (found != sizes).any():
+                ends = np.cumsum(found)
+                spans = zip((ends - found).tolist(), ends.tolist(), (stops - sizes).tolist(), stops.tolist(), strict=True)
+                valid &= np.array([joined[a:b] == raw[c:d] for a, b, c, d in spans])
+        (first, a_lengths, a_owner), (second, b_lengths, b_owner) = tokens
+        a_in, b_in = valid[a_owner], valid[b_owner]
+        first, second, a_ends, b_ends = first[a_in], second[b_in], np.cumsum(a_lengths[a_in]), np.cumsum(b_lengths[b_in])
+        ends = np.sort(np.concatenate([a_ends, b_ends]), kind="stable")
+        ends = ends[np.append(True, ends[1:] != ends[:-1])[: len(ends)]]
+        pairs = first[np.searchsorted(a_ends, ends)] * self.second_ids + second[np.searchsorted(b_ends, ends)]
+        groups = np.intersect1d(a_ends, b_ends, assume_unique=True)
+        return Links(valid, first, second, a_ends, b_ends, np.cumsum(sizes[valid]), ends, groups, pairs)
 
     def linked(self, pieces: list[str]) -> list[bytes | None]:
         """Per piece its linked pairs as 64-bit integers."""
-        return [found and np.array(found[0], np.int64).tobytes() for found in self.groups(pieces)]
+        found = self.links(pieces)
+        raw, ends = found.pairs.tobytes(), (np.cumsum(found.per_piece(found.link_ends)) * 8).tolist()
+        spans = zip([0, *ends], ends, strict=False)
+        return [raw[slice(*next(spans))] if valid else None for valid in found.valid.tolist()]
 
     def measured(self, pieces: list[str], counts: PairCounts) -> list[tuple[bytes, str] | None]:
         """Per piece six numbers (tokens of both, groups, links, links of the highest count, sum of counts), and its groups as text."""
-        found = list(self.groups(pieces))
-        pairs = np.array([p for x in found if x for p in x[0]], dtype=np.int64)
-        held = counts.of(pairs)
-        highest = np.array([counts.highest.get(a, -1) for a in (pairs // self.second_ids).tolist()], dtype=np.int64)
-        best, held = (held == highest).tolist(), held.tolist()
-        out, at = [], 0
-        for x in found:
-            if x is None:
-                out.append(None)
-                continue
-            links, groups = len(x[0]), x[1]
-            numbers = (sum(len(a) for a, _ in groups), sum(len(b) for _, b in groups), len(groups), links)
-            numbers += (sum(best[at : at + links]), sum(held[at : at + links]))
-            text = ";".join(f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in groups)
-            out.append((np.array(numbers, np.int64).tobytes(), text))
-            at += links
-        return out
+        found = self.links(pieces)
+        held = counts.of(found.pairs)
+        first = np.minimum(found.pairs // self.second_ids, len(counts.highest) - 1)
+        best = (held == counts.highest[first]) & (held > 0)
+        numbers = np.stack(
+            [
+                found.per_piece(found.first_ends),
+                found.per_piece(found.second_ends),
+                found.per_piece(found.group_ends),
+                found.per_piece(found.link_ends),
+                found.per_piece(found.link_ends, best),
+                found.per_piece(found.link_ends, held),
+            ],
+            axis=1,
+        )
+        # Group by group, the first tokenizer's ids and then the second's.
+        a_group, b_group = (np.searchsorted(found.group_ends, ends) for ends in (found.first_ends, found.second_ends))
+        a_last, b_last = (found.group_ends[g] == e for g, e in ((a_group, found.first_ends), (b_group, found.second_ends)))
+        n_first = len(self.first_bytes)
+        signs = np.concatenate([found.first + a_last * n_first, found.second + 2 * n_first + b_last * self.second_ids])
+        order = np.argsort(np.concatenate([2 * a_group, 2 * b_group + 1]), kind="stable")
+        texts = [self.spelled[i] for i in signs[order].tolist()]
+        ends = np.cumsum(numbers[:, 0] + numbers[:, 1]).tolist()
+        raw, spans = numbers.tobytes(), zip([0, *ends], ends, strict=False)
+        rows = ((raw[i * 48 : i * 48 + 48], "".join(texts[a:b])) for i, (a, b) in enumerate(spans))
+        return [next(rows) if valid else None for valid in found.valid.tolist()]
 
 
 def pair_documents(texts: DataFrame, byte_json: str, piece_model: bytes) -> DataFrame:
@@ -210,7 +247,7 @@ def count_pairs(found: DataFrame, second_ids: int) -> PairCounts:
     first = by_number // second_ids
     highest = np.zeros(int(first.max(initial=0)) + 1, dtype=np.int64)
     np.maximum.at(highest, first, documents)
-    return PairCounts(numbering, by_number, documents, {i: int(highest[i]) for i in np.unique(first).tolist()})
+    return PairCounts(numbering, by_number, documents, highest)
 
 
 def align_tokenizers(
@@ -257,7 +294,7 @@ def align_tokenizers(
                 for i, values in enumerate(coder.values([t or "" for t in texts])):
                     if texts[i] and None not in values:
                         numbers[i] = np.frombuffer(b"".join([v[0] for v in values]), np.int64).reshape(-1, len(names)).sum(0)
-                        digests.append(sha256(";".join([v[1] for v in values]).encode()).hexdigest())
+                        digests.append(sha256("".join([v[1] for v in values])[:-1].encode()).hexdigest())
                     else:
                         digests.append("")
                 columns = [block.column("row"), block.column("doc_id"), *map(pa.array, numbers.T), pa.array(digests, pa.string())]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from array import array
 
 from tokenizers import Tokenizer
 
@@ -23,13 +24,25 @@ class ByteTokenizer:
         self.model = Tokenizer.from_str(tokenizer_json).model
         self.signs = byte_signs()
 
-    def encode_pieces(self, pieces: list[str]) -> list[list[int]]:
-        """Token ids of each piece, as the library gives them for the piece by itself."""
-        cut = [words_of(p) for p in pieces]
-        ids = dict.fromkeys(w for words in cut for w in words)
-        for word in ids:
-            ids[word] = [t.id for t in self.model.tokenize(word.encode().decode("latin-1").translate(self.signs))]
-        return [ids[words[0]] if len(words) == 1 else [i for w in words for i in ids[w]] for words in cut]
+    def encode_word(self, word: str) -> bytes:
+        if word.isascii() and word.isprintable():
+            spelled = word.replace(" ", self.signs[0x20])
+        else:
+            spelled = word.encode().decode("latin-1").translate(self.signs)
+        return array("I", [t.id for t in self.model.tokenize(spelled)]).tobytes()
+
+    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """Token ids of each piece as 32-bit integers, as the library gives them for the piece by itself."""
+        known: dict[str, bytes] = {}
+        out = []
+        for piece in pieces:
+            found = []
+            for word in words_of(piece):
+                if word not in known:
+                    known[word] = self.encode_word(word)
+                found.append(known[word])
+            out.append(found[0] if len(found) == 1 else b"".join(found))
+        return out
 
 
 def token_bytes(tokenizer_json: str) -> list[bytes]:

@@ -16,12 +16,13 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.byte_tokens import ByteTokenizer
 from orderlens.llm.pieces import PieceCoder, blocks
-from orderlens.session import cut_lineage, fresh_dir
+from orderlens.session import fresh_dir
 from orderlens.sources import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -134,7 +135,7 @@ def write_token_files(
     The files are Parquet tables with a row per document, sorted by doc_id from
     file to file: doc_id, part, part_start (ids before it in its part), n_tokens
     and the packed ids. Null and empty texts have the end id only. Rows without
-    doc_id come first; rows that share one are ordered by a hash of their ids,
+    doc_id come first; rows that share one are ordered by a hash of their texts,
     and repeated rows are each written. An empty table gives an empty folder.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
@@ -142,33 +143,22 @@ def write_token_files(
     texts = docs.select(F.col(f"`{id_col}`").cast("long").alias("doc_id"), F.col(f"`{text_col}`").cast("string").alias("text"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = ByteTokenizer(tokenizer_json)
-        coder = PieceCoder(lambda pieces: [np.array(x, "<u4").tobytes() for x in tokenizer.encode_pieces(pieces)])
-        end = end_id.to_bytes(4, "little")
+        coder = PieceCoder(ByteTokenizer(tokenizer_json).encode_pieces)
+        end, part, ids_before = end_id.to_bytes(4, "little"), TaskContext.get().partitionId(), 0
         for block in blocks(batches):
             ids = [b"".join(values) + end for values in coder.values([t or "" for t in block.column("text").to_pylist()])]
             lengths = np.array([len(x) // 4 for x in ids], dtype=np.int64)
-            columns = packed_columns(np.frombuffer(b"".join(ids), "<u4"), lengths)
-            names = ["doc_id", "n_tokens", "words", "block_starts", "wide"]
-            yield pa.RecordBatch.from_arrays([block.column("doc_id"), pa.array(lengths), *columns], names)
-
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_before = 0
-        for batch in batches:
-            lengths = batch.column("n_tokens").to_numpy()
             starts = ids_before + np.cumsum(lengths) - lengths
             ids_before += int(lengths.sum())
-            yield batch.append_column("part_start", pa.array(starts))
+            places = [pa.array(np.full(len(ids), part, np.int32)), pa.array(starts), pa.array(lengths)]
+            columns = [block.column("doc_id"), *places, *packed_columns(np.frombuffer(b"".join(ids), "<u4"), lengths)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "part", "part_start", "n_tokens", "words", "block_starts", "wide"])
 
-    encoded = cut_lineage(texts.mapInArrow(encode, f"doc_id long, n_tokens long, {PACKED}"), "packed-tokens")
     # Many rows may share an identifier, or have none, so a hash and the row's number also divide them.
-    order = ["doc_id", F.xxhash64("words"), F.monotonically_increasing_id()]
-    keyed = encoded.select("*", *[c.alias(f"key{i}") for i, c in enumerate(order[1:])])
-    keys = ["doc_id", "key0", "key1"]
-    placed = keyed.repartitionByRange(*keys).sortWithinPartitions(*keys).drop(*keys[1:])
-    placed = placed.withColumn("part", F.spark_partition_id())
-    schema = f"doc_id long, n_tokens long, {PACKED}, part int, part_start long"
-    placed.mapInArrow(number, schema).write.option("compression", "zstd").parquet(path)
+    keyed = texts.withColumns({"key0": F.xxhash64("text"), "key1": F.monotonically_increasing_id()})
+    placed = keyed.repartitionByRange("doc_id", "key0", "key1").sortWithinPartitions("doc_id", "key0", "key1")
+    files = placed.select("doc_id", "text").mapInArrow(encode, f"doc_id long, part int, part_start long, n_tokens long, {PACKED}")
+    files.write.option("compression", "zstd").parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
