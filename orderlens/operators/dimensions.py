@@ -21,8 +21,12 @@ def normalized_state(column: str = "customer_state") -> Column:
 
 
 def buyer_states(buyers: DataFrame) -> DataFrame:
-    """customer_id and its normalized state, one row per account."""
-    return buyers.select("customer_id", normalized_state().alias("state"))
+    """customer_id and its normalized state, one row per account, also where ``buyers`` repeats rows.
+
+    The rows are grouped by the key they are joined on, which costs no further shuffle.
+    """
+    accounts = buyers.groupBy("customer_id").agg(F.min("customer_state").alias("customer_state"))
+    return accounts.select("customer_id", normalized_state().alias("state"))
 
 
 def with_state(per_customer: DataFrame, buyers: DataFrame, unknown: str | None = UNKNOWN_STATE) -> DataFrame:

@@ -8,6 +8,12 @@ across those statements.
 
 from __future__ import annotations
 
+# One row per customer account, however often the table repeats it.
+BUYERS = (
+    "(SELECT customer_id, min(customer_unique_id) AS customer_unique_id, min(customer_state) AS customer_state "
+    "FROM buyers GROUP BY customer_id)"
+)
+
 _WS = "' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)"
 
 

@@ -18,7 +18,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.functions.times import stripped
 from orderlens.operators.joins import hot_keys, salted_join
+from orderlens.plans import duck
 from orderlens.session import cut_lineage
 from orderlens.sources.tables import read_table
 
@@ -28,7 +30,7 @@ def account_links(buyers: DataFrame, contacts: DataFrame) -> DataFrame:
 
     Null and empty values never link.
     """
-    email = F.lower(F.trim(F.col("email")))
+    email = F.lower(stripped("email"))
     parts = [
         buyers.select("customer_id", F.concat(F.lit("person:"), F.col("customer_unique_id")).alias("link"), F.col("customer_unique_id").alias("v")),
         contacts.select("customer_id", F.concat(F.lit("email:"), email).alias("link"), email.alias("v")),
@@ -81,12 +83,12 @@ def buyer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return sized.select("customer_id", F.col("label").alias("cluster_id"), "cluster_size")
 
 
-BUYER_IDENTITY_CLUSTERS_SQL = """
+BUYER_IDENTITY_CLUSTERS_SQL = f"""
 WITH RECURSIVE
 edges AS (
   SELECT DISTINCT customer_id, link FROM (
     SELECT customer_id, 'person:' || customer_unique_id AS link, customer_unique_id AS v FROM buyers
-    UNION ALL SELECT customer_id, 'email:' || lower(trim(email)), lower(trim(email)) FROM buyer_contacts
+    UNION ALL SELECT customer_id, 'email:' || lower({duck.trimmed('email')}), lower({duck.trimmed('email')}) FROM buyer_contacts
     UNION ALL SELECT customer_id, 'phone:' || phone, phone FROM buyer_contacts)
   WHERE v IS NOT NULL AND v <> ''),
 pairs AS (SELECT DISTINCT a.customer_id AS a, b.customer_id AS b FROM edges a JOIN edges b USING (link)),

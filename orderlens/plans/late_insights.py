@@ -100,7 +100,7 @@ def repeat_purchase_after_late(spark: SparkSession, data_dir: str, days: int = R
     marked = facts.select("customer_id", "purchase_date", "late", F.inline(marks)).where("day IS NOT NULL")
     key = ["day", "purchase", "purchase_date", "late"]
     per_customer = marked.groupBy("customer_id", *key).agg(F.count(F.lit(1)).alias("n"))
-    persons = read_table(spark, data_dir, "buyers").select("customer_id", "customer_unique_id")
+    persons = read_table(spark, data_dir, "buyers").groupBy("customer_id").agg(F.min("customer_unique_id").alias("customer_unique_id"))
     person = F.coalesce("customer_unique_id", "customer_id").alias("person")
     per_person = per_customer.join(persons, "customer_id", "left").groupBy(person, *key).agg(F.sum("n").alias("n"))
 
@@ -117,7 +117,7 @@ def repeat_purchase_after_late(spark: SparkSession, data_dir: str, days: int = R
 
 REPEAT_PURCHASE_AFTER_LATE_SQL = f"""
 WITH o AS (SELECT f.*, coalesce(customer_unique_id, customer_id) AS person, arrived
-           FROM ({duck.ORDER_FACTS}) f LEFT JOIN buyers USING (customer_id)
+           FROM ({duck.ORDER_FACTS}) f LEFT JOIN {duck.BUYERS} USING (customer_id)
            LEFT JOIN (SELECT order_id, max({duck.date_of(DELIVERY)}) AS arrived FROM purchase_orders
                       WHERE order_status = 'delivered' AND {duck.local_delay()} IS NOT NULL GROUP BY 1) USING (order_id)),
 again AS (SELECT DISTINCT a.order_id FROM o a JOIN o b ON a.person = b.person AND a.order_id <> b.order_id
@@ -130,10 +130,10 @@ FROM o LEFT JOIN again USING (order_id) WHERE arrived IS NOT NULL GROUP BY 1, 2
 
 def late_review_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per word, the reviews of late and of other delivered orders that use it, after repairing encoding damage."""
-    reviews = read_table(spark, data_dir, "order_reviews").where("review_comment_message IS NOT NULL")
+    reviews = read_table(spark, data_dir, "order_reviews").distinct().where("review_comment_message IS NOT NULL")
     found = F.regexp_extract_all(repair_mojibake("review_comment_message"), F.lit(r"(\p{L}+)"), F.lit(1))
     words = F.array_distinct(F.transform(found, F.lower))
-    texts = reviews.dropDuplicates(["review_id", "order_id"]).select("order_id", words.alias("words"))
+    texts = reviews.select("order_id", words.alias("words"))
     facts = order_facts(read_table(spark, data_dir, "purchase_orders")).where("delivered").select("order_id", "late")
     used = texts.join(facts, "order_id").select("late", F.explode("words").alias("word"))
     counts = used.groupBy("word").agg(F.count_if("late").alias("late_reviews"), F.count_if(~F.col("late")).alias("on_time_reviews"))

@@ -516,7 +516,7 @@ FROM {_FACTS} WHERE delivered AND purchase_date IS NOT NULL GROUP BY 1
 LATE_RATE_BY_STATE_SQL = f"""
 SELECT {_STATE} AS state, count(*) AS delivered_orders, count(*) FILTER (WHERE late) AS late_orders,
        (count(*) FILTER (WHERE late)) / count(*) AS late_rate, avg(delay) AS avg_delay_days
-FROM {_FACTS} f LEFT JOIN buyers b USING (customer_id) WHERE delivered GROUP BY 1
+FROM {_FACTS} f LEFT JOIN {duck.BUYERS} b USING (customer_id) WHERE delivered GROUP BY 1
 """
 
 LATE_RATE_BY_SELLER_SQL = f"""
@@ -556,14 +556,14 @@ FROM {_PER_CUSTOMER_LATE} ORDER BY late_orders DESC, customer_id LIMIT 100
 
 LATE_STATE_MONTH_ROLLUP_SQL = f"""
 SELECT {_STATE} AS state, {duck.month_of('purchase_date')} AS purchase_month, count(*) AS late_orders
-FROM {_FACTS} f LEFT JOIN buyers b USING (customer_id) WHERE late GROUP BY ROLLUP (1, 2)
+FROM {_FACTS} f LEFT JOIN {duck.BUYERS} b USING (customer_id) WHERE late GROUP BY ROLLUP (1, 2)
 """
 
 SELLER_LATE_RANK_IN_STATE_SQL = f"""
 SELECT state, seller_id, late_orders, CAST(rank() OVER (PARTITION BY state ORDER BY late_orders DESC) AS INTEGER) AS rank
 FROM (SELECT {_STATE} AS state, seller_id, count(DISTINCT order_id) AS late_orders
       FROM (SELECT DISTINCT order_id, seller_id FROM order_lines) s JOIN {_FACTS} f USING (order_id)
-      LEFT JOIN buyers b USING (customer_id) WHERE late GROUP BY 1, 2)
+      LEFT JOIN {duck.BUYERS} b USING (customer_id) WHERE late GROUP BY 1, 2)
 """
 
 LATE_RATE_ROLLING_7D_SQL = f"""
@@ -598,7 +598,7 @@ GROUP BY 1
 
 LATE_ORDERS_PER_PERSON_SQL = f"""
 SELECT customer_unique_id, count(DISTINCT customer_id) AS accounts, count(DISTINCT order_id) AS late_orders
-FROM {_LATE_ROWS} l JOIN buyers USING (customer_id) GROUP BY 1
+FROM {_LATE_ROWS} l JOIN {duck.BUYERS} USING (customer_id) GROUP BY 1
 """
 
 LATE_AGAINST_ESTIMATE_SQL = f"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.times import is_malformed_timestamp, local_timestamp, stripped
@@ -56,29 +56,20 @@ def orders_typed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def time_problems(orders: DataFrame) -> DataFrame:
-    """One row per input row and offending column: (order_id, column_name, reason, value)."""
+    """One row per input row and offending column, in the order of the columns: (order_id, column_name, reason, value)."""
     delivery = "order_delivered_customer_date"
     status = F.col("order_status")
-    problems = [
-        F.when(
-            (F.lower(stripped("order_status")) == DELIVERED) & (status != DELIVERED),
-            F.struct(F.lit("order_status").alias("column_name"), F.lit("status_variant").alias("reason"), status.alias("value")),
-        ),
-    ]
-    problems += [
-        F.when(is_malformed_timestamp(c), F.struct(F.lit(c).alias("column_name"), F.lit("malformed").alias("reason"), F.col(c).alias("value")))
-        for c in ORDER_TIME_COLUMNS
-    ]
-    problems += [
-        F.when(
-            (status == DELIVERED) & F.col(delivery).isNull(),
-            F.struct(F.lit(delivery).alias("column_name"), F.lit("delivered_without_date").alias("reason"), F.col(delivery).alias("value")),
-        ),
-        F.when(
-            local_timestamp(delivery) < local_timestamp("order_purchase_timestamp"),
-            F.struct(F.lit(delivery).alias("column_name"), F.lit("delivered_before_purchase").alias("reason"), F.col(delivery).alias("value")),
-        ),
-    ]
+
+    def problem(condition: Column, column: str, reason: str) -> Column:
+        return F.when(condition, F.struct(F.lit(column).alias("column_name"), F.lit(reason).alias("reason"), F.col(column).alias("value")))
+
+    problems = [problem((F.lower(stripped("order_status")) == DELIVERED) & (status != DELIVERED), "order_status", "status_variant")]
+    for column in ORDER_TIME_COLUMNS:
+        problems.append(problem(is_malformed_timestamp(column), column, "malformed"))
+        if column == delivery:
+            early = local_timestamp(delivery) < local_timestamp("order_purchase_timestamp")
+            problems.append(problem((status == DELIVERED) & F.col(delivery).isNull(), delivery, "delivered_without_date"))
+            problems.append(problem(early, delivery, "delivered_before_purchase"))
     # explode, then drop the empty slots: unlike a lambda filter, this stays in generated code
     exploded = orders.select("order_id", F.explode(F.array(*problems)).alias("p"))
     return exploded.where(F.col("p").isNotNull()).select("order_id", "p.column_name", "p.reason", "p.value")

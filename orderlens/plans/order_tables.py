@@ -72,7 +72,7 @@ r AS (SELECT order_id, min(review_score) AS review_score FROM order_reviews GROU
 SELECT order_id, customer_id, upper({duck.trimmed('customer_state')}) AS state, purchase_date, delivered,
        delay AS delay_days, late, coalesce(items, 0) AS items, coalesce(sellers, 0) AS sellers,
        coalesce(order_value, 0) AS order_value, review_score
-FROM f LEFT JOIN l USING (order_id) LEFT JOIN r USING (order_id) LEFT JOIN buyers USING (customer_id)
+FROM f LEFT JOIN l USING (order_id) LEFT JOIN r USING (order_id) LEFT JOIN {duck.BUYERS} USING (customer_id)
 """
 
 

@@ -9,6 +9,8 @@ distributed MLlib pipelines; nothing is collected to the driver.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.feature import HashingTF, IDF, OneHotEncoder, RegexTokenizer, StringIndexer, VectorAssembler
@@ -88,6 +90,7 @@ def order_features(spark: SparkSession, data_dir: str, cutoff: str = ORDER_CUTOF
         "order_id",
         "label",
         F.col("delay").cast("double").alias("delay"),
+        "purchase_date",
         (F.col("purchase_date") < F.lit(cutoff).cast("date")).alias("is_train"),
         F.coalesce(F.col("state"), F.lit(UNKNOWN_STATE)).alias("state"),
         F.month("purchase_date").cast("double").alias("purchase_month"),
@@ -103,11 +106,11 @@ def order_features(spark: SparkSession, data_dir: str, cutoff: str = ORDER_CUTOF
     )
 
 
-def _feature_stages():
+def _feature_stages(numeric: Sequence[str] = NUMERIC_FEATURES):
     return [
         StringIndexer(inputCol="state", outputCol="state_idx", handleInvalid="keep"),
         OneHotEncoder(inputCols=["state_idx"], outputCols=["state_vec"], handleInvalid="keep"),
-        VectorAssembler(inputCols=["state_vec", *NUMERIC_FEATURES], outputCol="features"),
+        VectorAssembler(inputCols=["state_vec", *numeric], outputCol="features"),
     ]
 
 
@@ -122,6 +125,27 @@ def late_delivery_classifier(spark: SparkSession, data_dir: str, cutoff: str = O
     return scored.select("order_id", vector_to_array("probability")[1].alias("late_probability"))
 
 
+def delivery_promise_model(spark: SparkSession, data_dir: str, cutoff: str = ORDER_CUTOFF, kept: float = 0.9, recent_days: int = 91) -> DataFrame:
+    """Days to promise at purchase, so that about a share ``kept`` of the orders arrives in time.
+
+    A delay model is trained on the orders before ``cutoff`` but for the last
+    ``recent_days``. The recent ones tell by what factor delays exceed it at
+    present, so that orders that are slow, and vary more, get more days. The
+    promise printed on the order is not used.
+    """
+    data = cut_lineage(order_features(spark, data_dir, cutoff), "order-features")
+    stages = _feature_stages([c for c in NUMERIC_FEATURES if c != "promised_days"])
+    regressor = GBTRegressor(labelCol="delay", featuresCol="features", lossType="absolute", maxIter=10, maxDepth=2, seed=SEED)
+    recent = F.col("purchase_date") >= F.date_sub(F.lit(cutoff).cast("date"), recent_days)
+    trained = data.where("is_train")
+    model = Pipeline(stages=[*stages, regressor]).fit(trained.where(~recent))
+    excess = F.col("delay") / F.greatest("prediction", F.lit(1.0))
+    share = model.transform(trained.where(recent)).agg(F.percentile_approx(excess, F.lit(kept), F.lit(10000)).alias("stretch"))
+    scored = model.transform(data.where(~F.col("is_train"))).join(F.broadcast(share))
+    days = F.ceil(F.greatest("prediction", F.lit(1.0)) * F.coalesce("stretch", F.lit(1.0)))
+    return scored.select("order_id", F.greatest(days, F.lit(0)).cast("int").alias("promised_days"))
+
+
 def delivery_delay_regression(spark: SparkSession, data_dir: str, cutoff: str = ORDER_CUTOFF) -> DataFrame:
     """Predicted local delivery delay in days, trained on orders purchased before ``cutoff``.
 

@@ -97,7 +97,7 @@ def seller_delay_percentiles(spark: SparkSession, data_dir: str, accuracy: int =
 LATE_RATE_BY_MACRO_REGION_SQL = f"""
 SELECT coalesce(z.macro_region, 'unknown') AS macro_region, count(*) AS delivered_orders,
        count(*) FILTER (WHERE late) AS late_orders, (count(*) FILTER (WHERE late)) / count(*) AS late_rate
-FROM ({duck.ORDER_FACTS}) f LEFT JOIN buyers b USING (customer_id)
+FROM ({duck.ORDER_FACTS}) f LEFT JOIN {duck.BUYERS} b USING (customer_id)
      LEFT JOIN state_zones z ON z.state = coalesce(upper(trim(b.customer_state)), '{UNKNOWN_STATE}')
 WHERE delivered GROUP BY 1
 """

@@ -165,7 +165,7 @@ SELECT * FROM (
          CAST(date_diff('day', CAST({duck.to_utc(duck.ts_of('o.order_purchase_timestamp'), _ZONE)} AS DATE),
                                CAST({duck.to_utc(duck.ts_of('o.order_delivered_customer_date'), _ZONE)} AS DATE)) AS INTEGER)
            AS delivery_delay_in_days
-  FROM purchase_orders o LEFT JOIN buyers b USING (customer_id)
+  FROM purchase_orders o LEFT JOIN {duck.BUYERS} b USING (customer_id)
        LEFT JOIN state_zones z ON z.state = upper(trim(b.customer_state))
   WHERE o.order_status = 'delivered') WHERE delivery_delay_in_days > 10
 """
