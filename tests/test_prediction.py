@@ -34,9 +34,9 @@ def test_review_classifier_quality(spark, mid_dir):
 
 
 def test_promises_are_short_and_mostly_kept(spark, mid_dir):
-    orders = prediction.order_features(spark, mid_dir).drop("promised_days")
+    orders = M.order_features(spark, mid_dir).drop("promised_days")
     usual = orders.where("is_train").selectExpr("percentile(delay, 0.9)").first()[0]
-    promised = prediction.delivery_promise_model(spark, mid_dir).join(orders, "order_id")
+    promised = M.delivery_promise_model(spark, mid_dir).join(orders, "order_id")
     n, kept, mean = promised.selectExpr("count(*)", "avg(int(delay <= promised_days))", "avg(promised_days)").first()
     assert n == orders.where("NOT is_train").count()
     assert kept >= 0.85 and mean <= 0.95 * usual
