@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.llm.common import free_name
 from orderlens.sources import read_table
 
 UNKNOWN = "und"
@@ -26,6 +27,10 @@ LONGEST_GRAM = 3
 AMBIGUOUS_LEAD = 0.1
 BLOCK_CHARS = 2**19
 FOLDS = 5
+# A text is in no language if it has this many n-grams and fits its language this much worse than nearly all held-out ones.
+FIT_GRAMS = 100
+FIT_SHARE = 0.001
+FIT_SLACK = 0.75
 
 
 def codewords(languages: int, bits: int = 15, seed: int = 7) -> np.ndarray:
@@ -70,21 +75,29 @@ class LanguageModel:
     trust: np.ndarray
     is_letter: np.ndarray
 
-    def identify(self, text: str | None) -> tuple[str, float, bool]:
-        """The language, its score from 0 to 1, and whether the runner-up is about as likely."""
+    def identify(self, text: str | None) -> tuple[str, float, bool, float | None]:
+        """The language, its score from 0 to 1, whether the runner-up is about as likely, and the fit.
+
+        The fit is how much the n-grams speak for the language's bits on average,
+        which tells text from letters in no language; short texts have none.
+        """
         total, grams = np.zeros(self.weights.shape[1]), 0
         for slots in gram_slots(text or "", self.is_letter):
             total += np.bincount(slots, minlength=SLOTS) @ self.weights if len(slots) > SLOTS else self.weights[slots].sum(axis=0)
             grams += len(slots)
         if not grams or not self.languages:
-            return UNKNOWN, 0.0, False
+            return UNKNOWN, 0.0, False, None
         margins = total / np.sqrt(grams)
         losses = np.logaddexp(0, -self.code * margins) @ self.trust
         likely = np.exp(losses.min() - losses)
         likely /= likely.sum()
         first = int(np.argmax(likely))
         rivals = np.delete(likely, first)
-        return self.languages[first], float(likely[first]), bool(len(rivals) and likely[first] - rivals.max() < AMBIGUOUS_LEAD)
+        ambiguous = bool(len(rivals) and likely[first] - rivals.max() < AMBIGUOUS_LEAD)
+        fit = None
+        if grams >= FIT_GRAMS and len(self.trust):
+            fit = float((self.code[first] * total) @ self.trust / self.trust.sum() / grams)
+        return self.languages[first], float(likely[first]), ambiguous, fit
 
 
 def letter_table() -> np.ndarray:
@@ -133,13 +146,13 @@ def train_languages(labelled: DataFrame, rows_per_language: int = ROWS_PER_LANGU
 
 
 def language_of(text: Column, model: LanguageModel) -> Column:
-    """lang, score and ambiguous of ``text``; null and letterless texts are ``und`` with score 0."""
+    """lang, score, ambiguous and fit of ``text``; null and letterless texts are ``und`` with score 0."""
 
     def identify(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([model.identify(x) for x in texts], columns=["lang", "score", "ambiguous"])
+        return pd.DataFrame([model.identify(x) for x in texts], columns=["lang", "score", "ambiguous", "fit"])
 
     identify.__annotations__ = {"texts": pd.Series, "return": pd.DataFrame}
-    return F.pandas_udf(identify, "lang string, score double, ambiguous boolean")(text)
+    return F.pandas_udf(identify, "lang string, score double, ambiguous boolean, fit double")(text)
 
 
 def held_out(doc_id: Column) -> Column:
@@ -173,14 +186,22 @@ def has_letters(text: Column, is_letter: np.ndarray) -> Column:
 
 
 def drop_unidentified(docs: DataFrame) -> DataFrame:
-    """``docs`` without the texts that are in no language: null, empty and letterless ones.
+    """``docs`` without the texts that are in no language: null, empty and letterless ones, and strings of letters.
 
-    Where no language could be learned, all texts with a letter stay.
+    How well a text must fit its language is set by the labelled documents that
+    the model did not learn from. Short texts with a letter stay, and so do all
+    texts with a letter where no language could be learned.
     """
     model = train_languages(docs.where(~held_out(F.col("doc_id"))))
     if not model.languages:
         return docs.where(has_letters(F.col("text"), model.is_letter))
-    return docs.where(language_of(F.col("text"), model)["lang"] != UNKNOWN)
+    labelled = docs.where(held_out(F.col("doc_id")) & F.col("lang").isNotNull())
+    fits = labelled.select(language_of(F.col("text"), model)["fit"].alias("fit"))
+    usual = fits.agg(F.percentile_approx("fit", F.lit(FIT_SHARE), F.lit(10000))).first()[0]
+    name = free_name(docs, "found")
+    found = docs.withColumn(name, language_of(F.col("text"), model))
+    fitting = F.lit(True) if usual is None else F.coalesce(F.col(f"{name}.fit") >= FIT_SLACK * usual, F.lit(True))
+    return found.where((F.col(f"{name}.lang") != UNKNOWN) & fitting).drop(name)
 
 
 def languages_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:

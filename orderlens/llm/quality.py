@@ -28,9 +28,15 @@ KEEP_FROM = 0.5
 CLEAR_LENGTH = 8.0
 
 
-def text_measures(text: Column) -> dict[str, Column]:
-    """Shares between 0 and 1 that heuristics judge a text by."""
-    words = F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != "")
+def text_words(text: Column) -> Column:
+    return F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != "")
+
+
+def text_measures(text: Column, words: Column) -> dict[str, Column]:
+    """Shares between 0 and 1 that heuristics judge a text by, given its words too."""
+    # Per word the characters that it takes if it repeats the one before, with a space.
+    same = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))), lambda a, b: F.when(a == b, F.length(b) + 1))
+    repeated = F.transform(same, lambda length: F.when(length > 2, length).otherwise(0))
     chars = F.greatest(F.length(text), F.lit(1))
     letters = F.greatest(F.length(F.regexp_replace(text, r"\P{L}+", "")), F.lit(1))
     return {
@@ -39,7 +45,7 @@ def text_measures(text: Column) -> dict[str, Column]:
         "letters": letters / chars,
         "capitals": F.length(F.regexp_replace(text, r"\P{Lu}+", "")) / letters,
         "signs": F.length(F.regexp_replace(text, r"[\p{L}\p{N}\p{Z}\s.,;:'\"()?-]+", "")) / chars,
-        "repeats": F.length(F.regexp_replace(text, r"(?s)(\S{2,})(\s+\1)+(?!\S)", "$1")) / chars,
+        "repeats": 1 - F.aggregate(repeated, F.lit(0), lambda total, length: total + length) / chars,
     }
 
 
@@ -119,7 +125,8 @@ def train_quality(docs: DataFrame, training_rows: int = TRAINING_ROWS, seed: int
     """
     names = [f"vote{i}" for i in range(6)]
     texts = docs.where(F.length("text") > 0).select("text")
-    measured = texts.select("text", *[column.alias(name) for name, column in text_measures(F.col("text")).items()])
+    texts = texts.withColumn("words", text_words(F.col("text")))
+    measured = texts.select("text", *[column.alias(name) for name, column in text_measures(F.col("text"), F.col("words")).items()])
     voted = measured.select("text", *[v.alias(n) for v, n in zip(votes(), names, strict=True)])
     # At most 3**6 patterns, however many texts.
     counted = voted.groupBy(names).count().collect()
@@ -132,19 +139,22 @@ def train_quality(docs: DataFrame, training_rows: int = TRAINING_ROWS, seed: int
         for batch in batches:
             pairs = [features(text) for text in batch["text"]]
             labels = [fine[tuple(v)] for v in batch[names].to_numpy().tolist()]
-            yield pd.DataFrame({"slots": [p[0] for p in pairs], "values": [p[1] for p in pairs], "fine": labels})
+            yield pd.DataFrame({"slots": [p[0] for p in pairs], "values": [p[1] for p in pairs], "fine": labels, "n": batch["n"]})
 
     share = min(1.0, training_rows / counts.sum())
     chosen = voted.where(F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(2**20)) < share * 2**20)
-    rows = chosen.mapInPandas(sampled, "slots array<long>, values array<double>, fine double").toPandas()
+    # However often a chosen text is repeated, it is one row of the sample, with its number as weight.
+    distinct = chosen.groupBy("text", *names).agg(F.count(F.lit(1)).alias("n"))
+    rows = distinct.mapInPandas(sampled, "slots array<long>, values array<double>, fine double, n long").toPandas()
     weights, bias = np.zeros(SLOTS), 0.0
     if len(rows):
         rows = rows.sort_values("fine", kind="stable")
         slots, values = np.concatenate(rows["slots"].to_list()).astype(np.int64), np.concatenate(rows["values"].to_list())
         owner, labels = np.repeat(np.arange(len(rows)), rows["slots"].map(len)), rows["fine"].to_numpy()
+        weight = rows["n"].to_numpy() / rows["n"].sum()
         for _ in range(EPOCHS):
             margin = np.bincount(owner, values * weights[slots], len(rows)) + bias
-            error = (labels - 1 / (1 + np.exp(-margin))) / len(rows)
+            error = (labels - 1 / (1 + np.exp(-margin))) * weight
             weights += 40 * np.bincount(slots, values * error[owner], SLOTS) - 1e-4 * weights
             bias += 4 * error.sum()
     return QualityModel(weights, bias)

@@ -56,7 +56,8 @@ def exact_top(vectors: DataFrame, queries: DataFrame, top: int = TOP, block_rows
     Both have vec_id and components, an array of whole numbers. Returns
     query_id, rank (from 1), vec_id and score; ties go to the smaller vec_id.
     Only vectors of the query's length are compared with it. Null arrays and
-    identifiers take no part; rows that repeat an identifier each count.
+    identifiers take no part. Each row of ``vectors`` counts, also if it repeats
+    another; a query is asked once, by its smallest components.
     Scores are exact as long as they stay below 2**53.
 
     Every block of vectors meets the queries in blocks of the same number of
@@ -73,7 +74,7 @@ def exact_top(vectors: DataFrame, queries: DataFrame, top: int = TOP, block_rows
         "vec_id",
         "components",
     )
-    asked = queries.where(usable).select(
+    asked = queries.where(usable).groupBy("vec_id").agg(F.min("components").alias("components")).select(
         F.size("components").alias("dims"),
         F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block"),
         F.pmod(spread, F.lit(query_blocks)).cast("int").alias("query_block"),
