@@ -29,6 +29,9 @@ WINDOW = 100
 SAMPLE_BYTES = 32
 PER_WINDOW = WINDOW - SAMPLE_BYTES + 1
 BLOCK_BYTES = 2**20
+# The filter that tells most buckets that occur once has eight bits or more for each other one, up to 32 MB in all.
+FILTER_BITS = 2**28
+FILTER_PARTS = 64
 
 # A stretch of bytes of one text: the text's row in its batch, where it starts there, and the bytes.
 Piece = tuple[int, int, np.ndarray]
@@ -136,14 +139,45 @@ def _buckets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"bucket": stretches(block)[1].view(np.int64)})
 
 
-def _stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Each stretch with a hash of its bytes; ``again`` if it may hold a window twice."""
+def bucket_filter(repeated: DataFrame) -> np.ndarray:
+    """A bit for the last digits of every bucket in ``repeated``.
+
+    Spark puts the bits together to words and those to ``FILTER_PARTS`` arrays,
+    whose size is bounded however many buckets there are. A filter at its bound
+    lets more buckets through, which changes no result.
+    """
+    bits = min(FILTER_BITS, max(2**16, 2 ** (8 * repeated.count()).bit_length()))
+    place = F.col("bucket").bitwiseAND(F.lit(bits - 1))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(F.lit(63)).cast("int"))
+    words = repeated.groupBy(F.shiftright(place, 6).alias("word")).agg(F.bit_or(bit).alias("bits"))
+    size = bits // 64 // FILTER_PARTS
+
+    def joined(part: pd.DataFrame) -> pd.DataFrame:
+        found = np.zeros(size, dtype=np.int64)
+        found[part["word"].to_numpy(np.int64) % size] = part["bits"]
+        return pd.DataFrame({"part": [part["word"].iloc[0] // size], "bits": [found.tobytes()]})
+
+    known = np.zeros((FILTER_PARTS, size), dtype=np.uint64)
+    for row in words.groupBy(F.floor(F.col("word") / size)).applyInPandas(joined, "part int, bits binary").collect():
+        known[row["part"]] = np.frombuffer(row["bits"], np.uint64)
+    return known.ravel()
+
+
+def _stretches(batches: Iterator[pd.DataFrame], known: np.ndarray) -> Iterator[pd.DataFrame]:
+    """Each stretch with a hash of its bytes; ``again`` if it may hold a window twice.
+
+    Most others whose bucket occurs once are left out by the filter ``known``.
+    """
     for batch in batches:
         ids, texts = batch["doc_id"].to_numpy(), batch["text_key"].to_numpy()
         for block in blocks((row, 0, utf8(text)) for row, text in enumerate(batch["text"])):
             samples, bucket, first, last = stretches(block)
             # A window can only come twice if the bucket's sample leaves the windows of the stretch and returns.
             place = first + np.argmax(samples[first[:, None] + np.arange(PER_WINDOW)] == bucket[:, None], axis=1)
+            digits = bucket & np.uint64(64 * len(known) - 1)
+            often = known[digits >> np.uint64(6)] >> (digits & np.uint64(63)) & np.uint64(1)
+            kept = (place < last) | often.astype(bool)
+            bucket, first, last, place = bucket[kept], first[kept], last[kept], place[kept]
             # The first and the last window cover a stretch, and long ones are hashed every window between too.
             content = window_hashes(samples, first) + (last - first).astype(np.uint64) * ODD
             content = scrambled(content) * ODD + window_hashes(samples, last)
@@ -193,15 +227,15 @@ def _windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows, values, at = rows[order], values[order], at[order]
         ids, texts = batch["doc_id"].to_numpy()[rows], batch["text_key"].to_numpy()[rows]
         new = np.append(True, (rows[1:] != rows[:-1]) | (values[1:] != values[:-1]))
-        yield pd.DataFrame(
-            {"doc_id": ids[new], "text_key": texts[new], "window": values[new].view(np.int64), "first": at[new], "span": False}
-        )
+        found = {"window": values[new].view(np.int64), "first": at[new], "span": False}
+        yield pd.DataFrame({"doc_id": ids[new], "text_key": texts[new], **found})
         ids, texts, rows, at = ids[~new], texts[~new], rows[~new], at[~new]
         order = np.lexsort((at, rows))
         ids, texts, rows, at = ids[order], texts[order], rows[order], at[order]
         start = np.append(True, (rows[1:] != rows[:-1]) | (at[1:] > at[:-1] + 1))[: len(at)]
         last = at[np.append(start[1:], True)[: len(at)]]
-        yield pd.DataFrame({"doc_id": ids[start], "text_key": texts[start], "window": last, "first": at[start], "span": True})
+        found = {"window": last, "first": at[start], "span": True}
+        yield pd.DataFrame({"doc_id": ids[start], "text_key": texts[start], **found})
 
 
 def _without(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -243,7 +277,8 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     schema = "bucket long, content long, doc_id long, text_key long, first long, last long, again boolean"
     schema += ", sample long, left int, right int"
-    runs = texts.mapInPandas(_stretches, schema).join(repeated, "bucket", "left").where("repeated OR again")
+    known = texts.sparkSession.sparkContext.broadcast(bucket_filter(repeated))
+    runs = texts.mapInPandas(lambda batches: _stretches(batches, known.value), schema).join(repeated, "bucket", "left").where("repeated OR again")
     runs = cut_lineage(runs.drop("repeated"), "repeated-stretches")
     place = F.struct("doc_id", "text_key", "first")
     earliest = runs.groupBy("bucket", "content").agg(
@@ -279,9 +314,9 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     windows = cut_lineage(windows, "windows")
     spans.append(windows.where("span").select("doc_id", "text_key", "first", F.col("window").alias("last")))
     single = windows.where("NOT span").select("doc_id", "text_key", "window", "first")
-    known = single.groupBy("window").agg(F.min(place).alias("earliest"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    known = cut_lineage(known.drop("n"), "repeated-windows")
-    later = single.join(known, "window").where(place > F.col("earliest"))
+    earliest = single.groupBy("window").agg(F.min(place).alias("earliest"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    earliest = cut_lineage(earliest.drop("n"), "repeated-windows")
+    later = single.join(earliest, "window").where(place > F.col("earliest"))
     spans.append(later.select("doc_id", "text_key", "first", F.col("first").alias("last")))
 
     gone = reduce(DataFrame.unionByName, spans).groupBy("doc_id", "text_key")
