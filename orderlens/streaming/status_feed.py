@@ -11,7 +11,10 @@ That is the only streaming state. What a query keeps per order (its current
 status, its first delivery) lives in a table cut into buckets of orders: each
 micro-batch rewrites the buckets it touches as a new version named after the
 batch id, starting from the versions before it, and readers take the newest
-version of each bucket. Deliveries per day are sums, so each micro-batch just
+version of each bucket, whose folder they find by its name. Its events are
+written down first: every use of them would drop the resent ones again, and
+every later task would report the whole dedup state's metrics to the driver.
+Deliveries per day are sums, so each micro-batch just
 writes its own and readers add them up; for long runs these are compacted into
 snapshots. Writing a batch again replaces what it wrote before, so replays
 after a failure change nothing.
@@ -19,6 +22,7 @@ after a failure change nothing.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +42,8 @@ DELIVERED = "delivered"
 BATCH_COLUMN = "batch_id"
 # Buckets of a table with one row per order; a bucket is rewritten by one task, so large feeds need more.
 BUCKETS = 16
+# The folder of one version of a bucket, at the end of a file's path.
+VERSION = re.compile(rf"/{BATCH_COLUMN}=(\d+)/bucket=(\d+)/[^/]+$")
 
 
 def feed_stream(spark: SparkSession, input_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -138,13 +144,29 @@ def read_feed_dedup(spark: SparkSession, output_dir: str) -> DataFrame:
 # -- tables with one row per order ---------------------------------------------------
 
 
-def newest_buckets(spark: SparkSession, table_dir: str, schema: str, before: int | None = None) -> DataFrame:
-    """The newest version of each bucket, of those written by batches under ``before`` if given."""
+def written_down(rows: DataFrame, table_dir: str, batch_id: int) -> DataFrame:
+    """A micro-batch's ``rows`` read back from a folder beside the table's buckets, which readers of the table skip."""
+    path = f"{table_dir}/_new/{BATCH_COLUMN}={batch_id}"
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def newest_buckets(
+    spark: SparkSession, table_dir: str, schema: str, before: int | None = None, touched: list[int] | None = None
+) -> DataFrame:
+    """The newest version of each bucket, of those written by batches under ``before`` if given.
+
+    ``touched`` limits the buckets. Versions are told by the names of their
+    folders, and the other folders are not read.
+    """
     rows = spark.read.schema(f"{schema}, {BATCH_COLUMN} bigint, bucket int").parquet(table_dir)
-    if before is not None:
-        rows = rows.where(F.col(BATCH_COLUMN) < F.lit(before))
-    newest = rows.groupBy("bucket").agg(F.max(BATCH_COLUMN).alias(BATCH_COLUMN))
-    return rows.join(newest, ["bucket", BATCH_COLUMN], "left_semi").drop(BATCH_COLUMN)
+    newest: dict[int, int] = {}
+    for file in rows.inputFiles():
+        batch_id, bucket = map(int, VERSION.search(file).groups())
+        if (before is None or batch_id < before) and (touched is None or bucket in touched):
+            newest[bucket] = max(batch_id, newest.get(bucket, 0))
+    versions = [f"{batch_id}/{bucket}" for bucket, batch_id in newest.items()]
+    return rows.where(F.concat_ws("/", BATCH_COLUMN, "bucket").isin(versions)).drop(BATCH_COLUMN)
 
 
 def rows_before(changes: DataFrame, table_dir: str, batch_id: int, schema: str) -> DataFrame:
@@ -152,7 +174,8 @@ def rows_before(changes: DataFrame, table_dir: str, batch_id: int, schema: str)
     spark = changes.sparkSession
     if batch_id == 0:
         return spark.createDataFrame([], f"{schema}, bucket int")
-    return newest_buckets(spark, table_dir, schema, before=batch_id).join(changes.select("bucket").distinct(), "bucket", "left_semi")
+    touched = changes.agg(F.collect_set("bucket")).first()[0]
+    return newest_buckets(spark, table_dir, schema, before=batch_id, touched=touched)
 
 
 def in_buckets(rows: DataFrame, buckets: int) -> DataFrame:
@@ -162,7 +185,7 @@ def in_buckets(rows: DataFrame, buckets: int) -> DataFrame:
 def upsert(changes: DataFrame, table_dir: str, batch_id: int, schema: str, merges) -> None:
     """Merge ``changes`` into the table keyed by order_id, rewriting only the buckets they touch."""
     rows = rows_before(changes, table_dir, batch_id, schema).unionByName(changes)
-    merged = rows.groupBy("bucket", "order_id").agg(*merges()).repartition("bucket")
+    merged = rows.repartition("bucket").groupBy("bucket", "order_id").agg(*merges())
     merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{table_dir}/{BATCH_COLUMN}={batch_id}")
 
 
@@ -190,7 +213,8 @@ def order_state_writer(table_dir: str, buckets: int = BUCKETS):
     """A ``foreachBatch`` function that merges each micro-batch's events into the table of order states."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert(in_buckets(summarize_order_state(batch), buckets), table_dir, batch_id, ORDER_STATE, order_state_merges)
+        events = written_down(batch.select("order_id", "changed_at", "update_id", "order_status"), table_dir, batch_id)
+        upsert(in_buckets(summarize_order_state(events), buckets), table_dir, batch_id, ORDER_STATE, order_state_merges)
 
     return write
 
@@ -299,6 +323,7 @@ def late_alert_writer(alerts_dir: str, deliveries_dir: str, threshold: int = LAT
     def write(batch: DataFrame, batch_id: int) -> None:
         first = F.min(F.struct("changed_at", "update_id")).alias("first")
         firsts = in_buckets(batch.groupBy("order_id", "purchase_utc_date").agg(first), buckets)
+        firsts = written_down(firsts, deliveries_dir, batch_id)
         known = rows_before(firsts, deliveries_dir, batch_id, FIRST_DELIVERIES).select("order_id", F.col("first").alias("known"))
         news = firsts.join(known, "order_id", "left").where("known IS NULL OR first < known")
         alerts = news.where((delay("first") > threshold) | (delay("known") > threshold)).select(

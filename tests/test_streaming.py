@@ -94,6 +94,22 @@ def test_order_states_are_replayed_safely_and_only_touched_buckets_rewritten(spa
     assert [r.order_id for r in spark.read.parquet(f"{table}/batch_id=1").collect()] == ["o1"]
 
 
+def test_a_micro_batch_is_computed_once(spark, tmp_path):
+    table = str(tmp_path / "t")
+    write = SF.order_state_writer(table, buckets=4)
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    for batch_id, rows in enumerate((FIRST[:2] + FIRST[3:], SECOND, SECOND[1:2])):
+        before = seen.value
+        write(spark.createDataFrame(rows, SF.FEED_SCHEMA).mapInPandas(counted, SF.FEED_SCHEMA), batch_id)
+        assert seen.value - before == len(rows)
+
+
 def test_stuck_orders_come_from_the_streamed_states(spark, tmp_path):
     def at(day):
         return dt.datetime(2018, 1, 1, tzinfo=UTC) + dt.timedelta(days=day)
