@@ -110,6 +110,20 @@ def test_a_micro_batch_is_computed_once(spark, tmp_path):
         assert seen.value - before == len(rows)
 
 
+def test_only_the_newest_buckets_of_order_states_are_read(spark, tmp_path):
+    table = str(tmp_path / "t")
+    write = SF.order_state_writer(table, buckets=4)
+    for batch_id, rows in enumerate((FIRST[:2] + FIRST[3:], SECOND, SECOND[1:2])):
+        write(spark.createDataFrame(rows, SF.FEED_SCHEMA), batch_id)
+    versions = {}
+    for file in spark.read.parquet(table).inputFiles():
+        batch_id, bucket = map(int, SF.VERSION.search(file).groups())
+        versions[bucket] = max(batch_id, versions.get(bucket, 0))
+    state = SF.newest_buckets(spark, table, SF.ORDER_STATE)
+    read = {tuple(map(int, SF.VERSION.search(r.file).groups())) for r in state.select(F.input_file_name().alias("file")).collect()}
+    assert read == {(batch_id, bucket) for bucket, batch_id in versions.items()}
+
+
 def test_stuck_orders_come_from_the_streamed_states(spark, tmp_path):
     def at(day):
         return dt.datetime(2018, 1, 1, tzinfo=UTC) + dt.timedelta(days=day)
