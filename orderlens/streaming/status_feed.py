@@ -23,7 +23,8 @@ after a failure change nothing.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +43,8 @@ DELIVERED = "delivered"
 BATCH_COLUMN = "batch_id"
 # Buckets of a table with one row per order; a bucket is rewritten by one task, so large feeds need more.
 BUCKETS = 16
+# Partitions of the dedup state. Each task reports metrics of every one of them, so their results grow with the square.
+STATE_PARTITIONS = 32
 # The folder of one version of a bucket, at the end of a file's path.
 VERSION = re.compile(rf"/{BATCH_COLUMN}=(\d+)/bucket=(\d+)/[^/]+$")
 
@@ -58,6 +61,22 @@ def distinct_events(events: DataFrame, lateness: str = MAX_LATENESS) -> DataFram
     return events.withWatermark("changed_at", lateness).dropDuplicates(["update_id", "changed_at"])
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, most: int) -> Iterator[None]:
+    """Queries started meanwhile keep their state, and shuffle, in ``most`` partitions, or fewer if the session has fewer.
+
+    A query takes over the session's settings when it starts, and the number of
+    partitions stays the same over the life of its checkpoint.
+    """
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, min(most, int(before)))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 # -- partial aggregates written batch by batch ----------------------------------------
 
 
@@ -127,14 +146,21 @@ def _start(df: DataFrame, write, checkpoint_dir: str, processing_time: str | Non
 
 
 def start_feed_dedup(
-    spark, input_dir: str, output_dir: str, checkpoint_dir: str, processing_time=None, max_files_per_trigger=None
+    spark,
+    input_dir: str,
+    output_dir: str,
+    checkpoint_dir: str,
+    processing_time=None,
+    max_files_per_trigger=None,
+    partitions: int = STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Append each distinct event once to a Parquet folder (exactly once through the sink's log)."""
     events = distinct_events(feed_stream(spark, input_dir, max_files_per_trigger))
     writer = events.writeStream.format("parquet").option("path", output_dir).option("checkpointLocation", checkpoint_dir)
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.outputMode("append").start()
+    with state_partitions(spark, partitions):
+        return writer.outputMode("append").start()
 
 
 def read_feed_dedup(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -220,11 +246,19 @@ def order_state_writer(table_dir: str, buckets: int = BUCKETS):
 
 
 def start_order_state(
-    spark, input_dir: str, table_dir: str, checkpoint_dir: str, processing_time=None, max_files_per_trigger=None, buckets=BUCKETS
+    spark,
+    input_dir: str,
+    table_dir: str,
+    checkpoint_dir: str,
+    processing_time=None,
+    max_files_per_trigger=None,
+    buckets: int = BUCKETS,
+    partitions: int = STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Keep each order's current status. ``buckets`` must stay the same over the table's life."""
     events = distinct_events(feed_stream(spark, input_dir, max_files_per_trigger))
-    return _start(events, order_state_writer(table_dir, buckets), checkpoint_dir, processing_time)
+    with state_partitions(spark, partitions):
+        return _start(events, order_state_writer(table_dir, buckets), checkpoint_dir, processing_time)
 
 
 def read_order_state(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -263,10 +297,17 @@ def summarize_deliveries(events: DataFrame) -> DataFrame:
 
 
 def start_delivered_per_day(
-    spark, input_dir: str, table_dir: str, checkpoint_dir: str, processing_time=None, max_files_per_trigger=None
+    spark,
+    input_dir: str,
+    table_dir: str,
+    checkpoint_dir: str,
+    processing_time=None,
+    max_files_per_trigger=None,
+    partitions: int = STATE_PARTITIONS,
 ) -> StreamingQuery:
     events = distinct_events(feed_stream(spark, input_dir, max_files_per_trigger))
-    return _start(events, partial_writer(table_dir, summarize_deliveries), checkpoint_dir, processing_time)
+    with state_partitions(spark, partitions):
+        return _start(events, partial_writer(table_dir, summarize_deliveries), checkpoint_dir, processing_time)
 
 
 def daily_merges():

@@ -143,6 +143,19 @@ def test_stuck_orders_come_from_the_streamed_states(spark, tmp_path):
     assert got == [("o1", "shipped", 38)]
 
 
+def test_the_dedup_state_has_few_partitions_whatever_the_session_shuffles_with(spark, tmp_path):
+    name, checkpoint = "spark.sql.shuffle.partitions", tmp_path / "ck"
+    before = spark.conf.get(name)
+    spark.conf.set(name, SF.STATE_PARTITIONS + 8)
+    try:
+        _run(spark, tmp_path, lambda src: SF.start_feed_dedup(spark, src, str(tmp_path / "out"), str(checkpoint)), [FIRST])
+        assert spark.conf.get(name) == str(SF.STATE_PARTITIONS + 8)
+    finally:
+        spark.conf.set(name, before)
+    assert len([d for d in (checkpoint / "state" / "0").iterdir() if d.name.isdigit()]) == SF.STATE_PARTITIONS
+    assert SF.read_feed_dedup(spark, str(tmp_path / "out")).count() == 3
+
+
 def test_late_export_stream_survives_restart(spark, tmp_path):
     schema = "order_id string, customer_id string, order_purchase_timestamp string, order_delivered_customer_date string, order_status string"
     chunks = [
