@@ -21,13 +21,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.byte_tokens import ByteTokenizer
-from orderlens.llm.pieces import PieceCoder, blocks
+from orderlens.llm.pieces import blocks
 from orderlens.session import fresh_dir
 from orderlens.sources import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
 BLOCK = 256
+# Texts encoded at once: the more, the fewer words are met again.
+ENCODED_BYTES = 2**24
 # Ids per word, by selector; each has 60 // count bits.
 COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2], dtype=np.int64)
 BITS = 60 // COUNTS
@@ -143,15 +145,17 @@ def write_token_files(
     texts = docs.select(F.col(f"`{id_col}`").cast("long").alias("doc_id"), F.col(f"`{text_col}`").cast("string").alias("text"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = PieceCoder(ByteTokenizer(tokenizer_json).encode_pieces)
-        end, part, ids_before = end_id.to_bytes(4, "little"), TaskContext.get().partitionId(), 0
-        for block in blocks(batches):
-            ids = [b"".join(values) + end for values in coder.values([t or "" for t in block.column("text").to_pylist()])]
-            lengths = np.array([len(x) // 4 for x in ids], dtype=np.int64)
+        tokenizer = ByteTokenizer(tokenizer_json)
+        part, ids_before = TaskContext.get().partitionId(), 0
+        for block in blocks(batches, size=ENCODED_BYTES):
+            found, lengths = tokenizer.encode_texts(block.column("text").fill_null(""))
+            ids = np.full(len(found) + len(lengths), end_id, dtype=np.uint32)
+            ids[np.arange(len(found)) + np.repeat(np.arange(len(lengths)), lengths)] = found
+            lengths += 1
             starts = ids_before + np.cumsum(lengths) - lengths
             ids_before += int(lengths.sum())
-            places = [pa.array(np.full(len(ids), part, np.int32)), pa.array(starts), pa.array(lengths)]
-            columns = [block.column("doc_id"), *places, *packed_columns(np.frombuffer(b"".join(ids), "<u4"), lengths)]
+            places = [pa.array(np.full(len(lengths), part, np.int32)), pa.array(starts), pa.array(lengths)]
+            columns = [block.column("doc_id"), *places, *packed_columns(ids, lengths)]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "part", "part_start", "n_tokens", "words", "block_starts", "wide"])
 
     # Many rows may share an identifier, or have none, so a hash and the row's number also divide them.

@@ -5,10 +5,12 @@ import random
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from orderlens.llm import token_files
+from orderlens.llm.byte_tokens import ByteTokenizer
 from orderlens.llm.pieces import PieceCoder
 
 # Made-up texts with odd white space, signs of several scripts, marks and the name of a special token.
@@ -55,6 +57,25 @@ def test_files_hold_the_ids_of_the_library_in_order(spark, tmp_path):
     assert [tuple(r) for r in found] == want
 
 
+def test_many_texts_are_encoded_at_once_and_each_word_once(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE)
+    known = Tokenizer.from_file(path)
+    known.encode_special_tokens = True
+    with open(path, encoding="utf-8") as file:
+        tokenizer = ByteTokenizer(file.read())
+    given, encode_words = [], tokenizer.encode_words
+    monkeypatch.setattr(tokenizer, "encode_words", lambda words: given.append(words.to_pylist()) or encode_words(words))
+    # Made-up texts with contractions, zero bytes, and white space of one to three bytes before spaces.
+    odd = ["don't o'search 's 'S x's", "a\0 b\0\0 c", "a\u00a0 b\u2003 c\u3000 d\u0085 e\x1c f\x0b g", "a’ b— c。 d", "e1 2e 3,4 -5", " ", ""]
+    texts = [*odd, *odd_texts(2000), "again and again " * 500, *odd]
+    for part in (pa.array(texts), pa.array(texts)[5:900], pa.array(["", ""]), pa.array([], pa.string())):
+        ids, lengths = tokenizer.encode_texts(part)
+        want = [known.encode(t, add_special_tokens=False).ids for t in part.to_pylist()]
+        assert lengths.tolist() == [len(x) for x in want]
+        assert ids.tolist() == [i for x in want for i in x]
+        assert len(given[-1]) == len(set(given[-1]))
+
+
 @pytest.mark.parametrize("rows", [[], [(None, "a b"), (None, "a b"), (None, None), (7, "c"), (7, "d")]])
 def test_missing_and_repeated_identifiers(spark, tmp_path, rows):
     path = os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE)
