@@ -18,7 +18,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm.near_copies import LAST_ID, ODD, scrambled
@@ -163,6 +163,24 @@ def bucket_filter(repeated: DataFrame) -> np.ndarray:
     return known.ravel()
 
 
+def passes(known: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which of ``keys`` the filter ``known`` lets through: all that it was made of, and few others."""
+    digits = keys & np.uint64(64 * len(known) - 1)
+    return (known[digits >> np.uint64(6)] >> (digits & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def may_be_in(listed: DataFrame) -> Column:
+    """Whether a row's doc_id and text_key are in ``listed``, or one of few others, told without moving its text."""
+    key = F.xxhash64("doc_id", "text_key")
+    known = listed.sparkSession.sparkContext.broadcast(bucket_filter(listed.select(key.alias("bucket"))))
+
+    @F.pandas_udf("boolean")
+    def passing(keys: pd.Series) -> pd.Series:
+        return pd.Series(passes(known.value, keys.to_numpy().view(np.uint64)))
+
+    return passing(key)
+
+
 def _stretches(batches: Iterator[pd.DataFrame], known: np.ndarray) -> Iterator[pd.DataFrame]:
     """Each stretch with a hash of its bytes; ``again`` if it may hold a window twice.
 
@@ -174,9 +192,7 @@ def _stretches(batches: Iterator[pd.DataFrame], known: np.ndarray) -> Iterator[p
             samples, bucket, first, last = stretches(block)
             # A window can only come twice if the bucket's sample leaves the windows of the stretch and returns.
             place = first + np.argmax(samples[first[:, None] + np.arange(PER_WINDOW)] == bucket[:, None], axis=1)
-            digits = bucket & np.uint64(64 * len(known) - 1)
-            often = known[digits >> np.uint64(6)] >> (digits & np.uint64(63)) & np.uint64(1)
-            kept = (place < last) | often.astype(bool)
+            kept = (place < last) | passes(known, bucket)
             bucket, first, last, place = bucket[kept], first[kept], last[kept], place[kept]
             # The first and the last window cover a stretch, and long ones are hashed every window between too.
             content = window_hashes(samples, first) + (last - first).astype(np.uint64) * ODD
@@ -309,8 +325,9 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     unsure = flanked.join(shared, ["bucket", "flank"], "left_semi").select("doc_id", "text_key", "first", "last")
     unsure = unsure.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("first", "last")).alias("pairs"))
     unsure = unsure.select("doc_id", "text_key", F.col("pairs.first").alias("firsts"), F.col("pairs.last").alias("lasts"))
+    unsure = cut_lineage(unsure, "unsure-windows")
     schema = "doc_id long, text_key long, window long, first long, span boolean"
-    windows = texts.join(unsure, ["doc_id", "text_key"]).mapInPandas(_windows, schema)
+    windows = texts.where(may_be_in(unsure)).join(unsure, ["doc_id", "text_key"]).mapInPandas(_windows, schema)
     windows = cut_lineage(windows, "windows")
     spans.append(windows.where("span").select("doc_id", "text_key", "first", F.col("window").alias("last")))
     single = windows.where("NOT span").select("doc_id", "text_key", "window", "first")
@@ -322,7 +339,11 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     gone = reduce(DataFrame.unionByName, spans).groupBy("doc_id", "text_key")
     gone = gone.agg(F.collect_list(F.struct("first", "last")).alias("pairs"))
     gone = gone.select("doc_id", "text_key", F.col("pairs.first").alias("firsts"), F.col("pairs.last").alias("lasts"))
-    cleaned = texts.join(gone, ["doc_id", "text_key"], "left").mapInPandas(
+    gone = cut_lineage(gone, "repeated-spans")
+    # Texts that lose nothing stay where they are.
+    listed = may_be_in(gone)
+    whole = texts.where(~listed).select("*", *(F.lit(None).cast("array<long>").alias(c) for c in ("firsts", "lasts")))
+    cleaned = texts.where(listed).join(gone, ["doc_id", "text_key"], "left").unionByName(whole).mapInPandas(
         _without, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
     return cleaned.withColumn("doc_id", F.when(F.col("doc_id") != LAST_ID, F.col("doc_id")))
