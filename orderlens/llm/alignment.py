@@ -2,9 +2,10 @@
 
 Tokens of both that cover a common byte are linked. The distinct pairs of
 linked tokens get numbers from a minimal perfect hash, so that each task can
-count its documents in a dense vector, and the vectors are summed as a tree. A
-second pass over the documents looks the counts up; the pairs themselves are
-kept in the order of their numbers to tell foreign ones apart.
+count its documents in a dense vector, and the vectors are summed as a tree.
+Each text is encoded once: its linked pairs are written down, and their counts
+are looked up from there. The distinct pairs are kept in the order of their
+numbers to tell foreign ones apart.
 """
 
 from __future__ import annotations
@@ -19,21 +20,25 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from orderlens.llm.byte_tokens import ByteTokenizer, token_bytes
+from orderlens.llm.byte_tokens import ByteTokenizer, cut_texts, string_bytes, strings, sums, token_bytes
 from orderlens.llm.near_copies import scrambled
-from orderlens.llm.pieces import PieceCoder, blocks
+from orderlens.llm.pieces import blocks
 from orderlens.session import cut_lineage
 from orderlens.sources import read_table
 
 BYTE_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 SPACE_SIGN = "▁"
+NUMBERS = ["n_a", "n_b", "n_groups", "n_links"]
 # Pairs numbered by one hash. With 16 bytes a pair, a table of them takes 64 MB in a worker.
 TABLE_PAIRS = 2**22
 TASK_PAIRS = 2**20
+# Texts encoded at once: the more, the fewer pieces are met again.
+ENCODED_BYTES = 2**23
 
 
 class PerfectHash:
@@ -88,109 +93,123 @@ class PairCounts:
 
 @dataclass
 class Links:
-    """The tokens of many valid pieces in a row, where their groups end, and which are linked."""
+    """How the tokens of many pieces meet. Pieces that are not valid have no tokens.
+
+    ``numbers`` has four rows, with a value per piece: tokens of both tokenizers,
+    groups and links. ``pairs`` holds each piece's linked pairs, ``groups`` the ids of its groups as text.
+    """
 
     valid: np.ndarray
-    first: np.ndarray
-    second: np.ndarray
-    first_ends: np.ndarray
-    second_ends: np.ndarray
-    piece_ends: np.ndarray
-    link_ends: np.ndarray
-    group_ends: np.ndarray
-    pairs: np.ndarray
+    numbers: np.ndarray
+    pairs: pa.Array
+    groups: pa.Array
+
+
+def cut_values(raw: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """``raw`` as binary values that begin and end at these bytes."""
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(raw)])
 
-    def per_piece(self, ends: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
-        """How many of ``ends``, or what weight of them, lie in each piece."""
-        piece = np.searchsorted(self.piece_ends, ends)
-        return np.bincount(piece, weights, len(self.piece_ends)).astype(np.int64)
+
+def put_together(values: pa.Array, index: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """The values that ``index`` names, with as many of them in a row made one as ``counts`` says."""
+    raw, offsets = string_bytes(values.take(pa.array(index)))
+    return cut_values(raw, offsets[np.append(0, np.cumsum(counts))])
+
+
+def pair_type(first_ids: int, second_ids: int) -> np.dtype:
+    """The smallest type for pairs of so many ids."""
+    return np.min_scalar_type(first_ids * second_ids)
 
 
 class Aligner:
-    """Aligns stretches of text that begin with a space. Pairs are numbers: first id times ``second_ids`` plus second id."""
+    """Aligns texts behind a space. Pairs are numbers: first id times ``second_ids`` plus second id."""
 
     def __init__(self, byte_json: str, piece_model: bytes) -> None:
         self.first = ByteTokenizer(byte_json)
-        self.first_bytes = token_bytes(byte_json)
+        self.first_bytes = pa.array(token_bytes(byte_json), pa.binary())
         self.second = SentencePieceProcessor(model_proto=piece_model)
         self.second_ids = self.second.get_piece_size()
-        self.second_bytes = [
+        second_bytes = [
             bytes([int(piece[3:5], 16)]) if self.second.is_byte(i) else piece.replace(SPACE_SIGN, " ").encode()
             for i, piece in enumerate(map(self.second.id_to_piece, range(self.second_ids)))
         ]
+        self.second_bytes = pa.array(second_bytes, pa.binary())
+        self.pair_type = pair_type(len(self.first_bytes), self.second_ids)
         self.space = [self.second.piece_to_id(SPACE_SIGN)]
         # Each id as text, with the sign behind it inside a group and at its end.
         sizes = ((len(self.first_bytes), "|"), (self.second_ids, ";"))
-        self.spelled = [f"{i}{sign}" for n, last in sizes for sign in (",", last) for i in range(n)]
+        self.spelled = pa.array([f"{i}{sign}" for n, last in sizes for sign in (",", last) for i in range(n)])
 
-    def links(self, pieces: list[str]) -> Links:
+    def links(self, pieces: pa.Array) -> Links:
         """How the tokens of both tokenizers meet; a piece is not valid if tokens of one spell other bytes."""
+        first, n_first = self.first.encode_texts(pieces)
         # The second tokenizer puts a space before what it reads, except before nothing.
-        second = [ids or self.space for ids in self.second.encode([p[1:] for p in pieces], num_threads=1)]
-        encoded = self.first.encode_pieces(pieces)
-        sizes = np.array([len(p.encode()) for p in pieces], dtype=np.int64)
-        raw, stops, valid, tokens = "".join(pieces).encode(), np.cumsum(sizes), np.ones(len(pieces), dtype=bool), []
-        for ids, counts, table in (
-            (np.frombuffer(b"".join(encoded), np.uint32).astype(np.int64), [len(x) // 4 for x in encoded], self.first_bytes),
-            (np.array(list(chain.from_iterable(second)), dtype=np.int64), list(map(len, second)), self.second_bytes),
-        ):
-            spelled = [table[i] for i in ids.tolist()]
-            lengths = np.array(list(map(len, spelled)), dtype=np.int64)
-            owner = np.repeat(np.arange(len(pieces)), counts)
-            tokens.append((ids, lengths, owner))
-            found = np.bincount(owner, lengths, len(pieces)).astype(np.int64)
-            joined = b"".join(spelled)
-            if joined != raw or (found != sizes).any():
-                ends = np.cumsum(found)
-                spans = zip((ends - found).tolist(), ends.tolist(), (stops - sizes).tolist(), stops.tolist(), strict=True)
-                valid &= np.array([joined[a:b] == raw[c:d] for a, b, c, d in spans])
-        (first, a_lengths, a_owner), (second, b_lengths, b_owner) = tokens
-        a_in, b_in = valid[a_owner], valid[b_owner]
-        first, second, a_ends, b_ends = first[a_in], second[b_in], np.cumsum(a_lengths[a_in]), np.cumsum(b_lengths[b_in])
-        ends = np.sort(np.concatenate([a_ends, b_ends]), kind="stable")
-        ends = ends[np.append(True, ends[1:] != ends[:-1])[: len(ends)]]
-        pairs = first[np.searchsorted(a_ends, ends)] * self.second_ids + second[np.searchsorted(b_ends, ends)]
-        groups = np.intersect1d(a_ends, b_ends, assume_unique=True)
-        return Links(valid, first, second, a_ends, b_ends, np.cumsum(sizes[valid]), ends, groups, pairs)
-
-    def linked(self, pieces: list[str]) -> list[bytes | None]:
-        """Per piece its linked pairs as 64-bit integers."""
-        found = self.links(pieces)
-        raw, ends = found.pairs.tobytes(), (np.cumsum(found.per_piece(found.link_ends)) * 8).tolist()
-        spans = zip([0, *ends], ends, strict=False)
-        return [raw[slice(*next(spans))] if valid else None for valid in found.valid.tolist()]
-
-    def measured(self, pieces: list[str], counts: PairCounts) -> list[tuple[bytes, str] | None]:
-        """Per piece six numbers (tokens of both, groups, links, links of the highest count, sum of counts), and its groups as text."""
-        found = self.links(pieces)
-        held = counts.of(found.pairs)
-        first = np.minimum(found.pairs // self.second_ids, len(counts.highest) - 1)
-        best = (held == counts.highest[first]) & (held > 0)
-        numbers = np.stack(
-            [
-                found.per_piece(found.first_ends),
-                found.per_piece(found.second_ends),
-                found.per_piece(found.group_ends),
-                found.per_piece(found.link_ends),
-                found.per_piece(found.link_ends, best),
-                found.per_piece(found.link_ends, held),
-            ],
-            axis=1,
+        second = [ids or self.space for ids in self.second.encode([p[1:] for p in strings(pieces)], num_threads=1)]
+        n_second = np.array(list(map(len, second)), dtype=np.int64)
+        second = np.array(list(chain.from_iterable(second)), dtype=np.int64)
+        valid = np.ones(len(pieces), dtype=bool)
+        for ids, counts, table in ((first, n_first, self.first_bytes), (second, n_second, self.second_bytes)):
+            valid &= pc.equal(put_together(table, ids, counts), pieces.cast(pa.binary())).to_numpy(zero_copy_only=False)
+        first, second = first[np.repeat(valid, n_first)].astype(np.int64), second[np.repeat(valid, n_second)]
+        n_first, n_second = n_first * valid, n_second * valid
+        a_ends, b_ends = (
+            np.cumsum(pc.binary_length(table).to_numpy()[ids], dtype=np.int64)
+            for ids, table in ((first, self.first_bytes), (second, self.second_bytes))
         )
+        piece_ends = np.append(0, np.cumsum(np.diff(string_bytes(pieces)[1]) * valid, dtype=np.int64))
+        in_a, in_b = np.zeros((2, piece_ends[-1] + 1), dtype=bool)
+        in_a[a_ends] = in_b[b_ends] = True
+        # A link ends where a token of either ends, a group where tokens of both end.
+        ends = np.flatnonzero(in_a | in_b)
+        in_a, in_b = in_a[ends], in_b[ends]
+        both = in_a & in_b
+        pairs = (first[np.cumsum(in_a) - in_a] * self.second_ids + second[np.cumsum(in_b) - in_b]).astype(self.pair_type)
+        n_links, n_groups = (np.diff(np.searchsorted(e, piece_ends, side="right")) for e in (ends, ends[both]))
         # Group by group, the first tokenizer's ids and then the second's.
-        a_group, b_group = (np.searchsorted(found.group_ends, ends) for ends in (found.first_ends, found.second_ends))
-        a_last, b_last = (found.group_ends[g] == e for g, e in ((a_group, found.first_ends), (b_group, found.second_ends)))
-        n_first = len(self.first_bytes)
-        signs = np.concatenate([found.first + a_last * n_first, found.second + 2 * n_first + b_last * self.second_ids])
-        order = np.argsort(np.concatenate([2 * a_group, 2 * b_group + 1]), kind="stable")
-        texts = [self.spelled[i] for i in signs[order].tolist()]
-        ends = np.cumsum(numbers[:, 0] + numbers[:, 1]).tolist()
-        raw, spans = numbers.tobytes(), zip([0, *ends], ends, strict=False)
-        rows = ((raw[i * 48 : i * 48 + 48], "".join(texts[a:b])) for i, (a, b) in enumerate(spans))
-        return [next(rows) if valid else None for valid in found.valid.tolist()]
-
-
-def pair_documents(texts: DataFrame, byte_json: str, piece_model: bytes) -> DataFrame:
+        group, n_ids = np.cumsum(both) - both, len(self.first_bytes)
+        signs = np.concatenate([first + both[in_a] * n_ids, second + 2 * n_ids + both[in_b] * self.second_ids])
+        order = np.argsort(np.concatenate([2 * group[in_a], 2 * group[in_b] + 1]), kind="stable")
+        return Links(
+            valid,
+            np.stack([n_first, n_second, n_groups, n_links]),
+            cut_values(pairs, np.append(0, np.cumsum(n_links)) * pairs.itemsize),
+            put_together(self.spelled, signs[order], n_first + n_second),
+        )
+
+    def aligned(self, texts: pa.Array) -> tuple[np.ndarray, list[str], pa.Array]:
+        """Per text the numbers of :class:`Links`, a digest of its groups, and its linked pairs.
+
+        Empty texts and those with a piece that is not valid have zeros and nothing.
+        """
+        empty = pc.equal(pc.binary_length(texts), 0)
+        pieces, n_pieces = cut_texts(pc.if_else(empty, texts, pc.binary_join_element_wise(" ", texts, "")))
+        pieces = pieces.dictionary_encode()
+        found, index = self.links(pieces.dictionary), pieces.indices.to_numpy()
+        whole = sums(~found.valid[index], n_pieces) == 0
+        index, n_pieces = index[np.repeat(whole, n_pieces)], n_pieces * whole
+        numbers = np.stack([sums(row[index], n_pieces) for row in found.numbers])
+        raw, offsets = string_bytes(put_together(found.groups, index, n_pieces))
+        raw, ends = memoryview(raw), offsets.tolist()
+        digests = [sha256(raw[a : b - 1]).hexdigest() if a < b else "" for a, b in zip(ends, ends[1:], strict=False)]
+        return numbers, digests, put_together(found.pairs, index, n_pieces)
+
+
+def align_texts(texts: DataFrame, byte_json: str, piece_model: bytes) -> DataFrame:
+    """Per text what does not depend on other texts, and its linked pairs: row, doc_id, NUMBERS, groups_sha256, pairs."""
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        aligner = Aligner(byte_json, piece_model)
+        for block in blocks(batches, size=ENCODED_BYTES):
+            numbers, digests, pairs = aligner.aligned(block.column("text").fill_null(""))
+            columns = [block.column("row"), block.column("doc_id"), *map(pa.array, numbers), pa.array(digests, pa.string()), pairs]
+            yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", *NUMBERS, "groups_sha256", "pairs"])
+
+    doc_id = texts.schema["doc_id"].dataType.simpleString()
+    numbers = ", ".join(f"{n} long" for n in NUMBERS)
+    return texts.mapInArrow(align, f"row long, doc_id {doc_id}, {numbers}, groups_sha256 string, pairs binary")
+
+
+def pair_documents(aligned: DataFrame, stored: np.dtype) -> DataFrame:
     """Linked pairs with numbers of documents, each pair once or more per task: pair, documents."""
 
     def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -198,20 +217,18 @@ def pair_documents(texts: DataFrame, byte_json: str, piece_model: bytes) -> Data
         return pairs, np.bincount(place, np.concatenate([n for _, n in parts]), len(pairs)).astype(np.int64)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = PieceCoder(Aligner(byte_json, piece_model).linked, prefix=" ")
         held = [(np.empty(0, np.int64), np.empty(0, np.int64))]
-        for block in blocks(batches):
-            for values in coder.values([t for t in block.column("text").to_pylist() if t]):
-                if None not in values:
-                    pairs = np.unique(np.frombuffer(b"".join(values), np.int64))
-                    held.append((pairs, np.ones(len(pairs), np.int64)))
+        for block in blocks(batches, "pairs"):
+            for value in block.column("pairs").to_pylist():
+                pairs = np.unique(np.frombuffer(value, stored)).astype(np.int64)
+                held.append((pairs, np.ones(len(pairs), np.int64)))
             held = [merged(held)]
             if len(held[0][0]) > TASK_PAIRS:
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in held.pop()], ["pair", "documents"])
                 held = [(np.empty(0, np.int64), np.empty(0, np.int64))]
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in held[0]], ["pair", "documents"])
 
-    return texts.select("text").mapInArrow(count, "pair long, documents long")
+    return aligned.select("pairs").mapInArrow(count, "pair long, documents long")
 
 
 def id_ranges(found: DataFrame, second_ids: int, table_pairs: int) -> list[tuple[int, int]]:
@@ -265,48 +282,42 @@ def align_tokenizers(
     zeros and an empty digest. Repeated rows count as documents of their own;
     other columns are not read; an empty table gives an empty result. If there
     are more than ``table_pairs`` distinct pairs, the counts are looked up in
-    several passes over the documents, each for some ids of the first tokenizer.
+    several passes over the linked pairs, each for some ids of the first tokenizer.
     """
     with open(byte_path, encoding="utf-8") as file:
         byte_json = file.read()
     with open(piece_path, "rb") as file:
         piece_model = file.read()
     second_ids = SentencePieceProcessor(model_proto=piece_model).get_piece_size()
+    stored = pair_type(len(token_bytes(byte_json)), second_ids)
     texts = docs.select(F.col(f"`{id_col}`").alias("doc_id"), F.col(f"`{text_col}`").cast("string").alias("text"))
-    found = cut_lineage(pair_documents(texts, byte_json, piece_model), "linked-pairs")
-    ranges = id_ranges(found, second_ids, table_pairs)
-    texts = texts.withColumn("row", F.monotonically_increasing_id() if len(ranges) > 1 else F.lit(0).cast("long"))
-    if len(ranges) > 1:
-        texts = cut_lineage(texts, "numbered-texts")
-    names = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
-    schema = f"row long, doc_id {texts.schema['doc_id'].dataType.simpleString()}, {', '.join(f'{n} long' for n in names)}, groups_sha256 string"
+    texts = texts.withColumn("row", F.monotonically_increasing_id())
+    aligned = cut_lineage(align_texts(texts, byte_json, piece_model), "aligned-texts")
+    found = cut_lineage(pair_documents(aligned, stored), "linked-pairs")
+    names = ["row", "doc_id", *NUMBERS, "n_best", "count_sum", "groups_sha256"]
+    schema = aligned.drop("pairs").withColumns({"n_best": F.lit(0).cast("long"), "count_sum": F.lit(0).cast("long")}).select(names).schema
 
     def looked_up(low: int, high: int) -> DataFrame:
         table = count_pairs(found.where(F.col("pair").between(low * second_ids, high * second_ids - 1)), second_ids)
-        shared = texts.sparkSession.sparkContext.broadcast(table)
-
-        def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            aligner = Aligner(byte_json, piece_model)
-            coder = PieceCoder(lambda pieces: aligner.measured(pieces, shared.value), prefix=" ")
-            for block in blocks(batches):
-                texts = block.column("text").to_pylist()
-                numbers, digests = np.zeros((len(texts), len(names)), np.int64), []
-                for i, values in enumerate(coder.values([t or "" for t in texts])):
-                    if texts[i] and None not in values:
-                        numbers[i] = np.frombuffer(b"".join([v[0] for v in values]), np.int64).reshape(-1, len(names)).sum(0)
-                        digests.append(sha256("".join([v[1] for v in values])[:-1].encode()).hexdigest())
-                    else:
-                        digests.append("")
-                columns = [block.column("row"), block.column("doc_id"), *map(pa.array, numbers.T), pa.array(digests, pa.string())]
-                yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", *names, "groups_sha256"])
-
-        return texts.mapInArrow(measure, schema)
-
-    parts = [looked_up(*ids) for ids in ranges]
+        shared = aligned.sparkSession.sparkContext.broadcast(table)
+
+        def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            counts = shared.value
+            for block in blocks(batches, "pairs"):
+                raw, offsets = string_bytes(block.column("pairs"))
+                pairs = raw[offsets[0] : offsets[-1]].view(stored).astype(np.int64)
+                held, n_links = counts.of(pairs), block.column("n_links").to_numpy()
+                best = (held == counts.highest[np.minimum(pairs // second_ids, len(counts.highest) - 1)]) & (held > 0)
+                summed = {"n_best": pa.array(sums(best, n_links)), "count_sum": pa.array(sums(held, n_links))}
+                yield pa.RecordBatch.from_arrays([summed[n] if n in summed else block.column(n) for n in names], names)
+
+        return aligned.mapInArrow(look_up, schema)
+
+    parts = [looked_up(*ids) for ids in id_ranges(found, second_ids, table_pairs)]
     if len(parts) == 1:
         return parts[0].drop("row")
-    same = [F.first(c).alias(c) for c in ("doc_id", *names[:4])]
-    summed = [F.sum(c).alias(c) for c in names[4:]]
+    same = [F.first(c).alias(c) for c in ("doc_id", *NUMBERS)]
+    summed = [F.sum(c).alias(c) for c in ("n_best", "count_sum")]
     rows = reduce(DataFrame.unionByName, parts).groupBy("row").agg(*same, *summed, F.first("groups_sha256").alias("groups_sha256"))
     return rows.drop("row")
 

@@ -8,7 +8,6 @@ together again by their positions.
 from __future__ import annotations
 
 import json
-from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -93,34 +92,13 @@ class ByteTokenizer:
     """Encodes stretches of text with a tokenizer given as its JSON text. Special tokens are ordinary text."""
 
     def __init__(self, tokenizer_json: str) -> None:
-        self.model = Tokenizer.from_str(tokenizer_json).model
-        self.words = Tokenizer(self.model)
-        self.signs = byte_signs()
-        self.sign_codes = np.array([ord(self.signs[b]) for b in range(256)], dtype="<u4")
+        self.words = Tokenizer(Tokenizer.from_str(tokenizer_json).model)
+        signs = byte_signs()
+        self.sign_codes = np.array([ord(signs[b]) for b in range(256)], dtype="<u4")
         vocabulary = self.words.get_vocab()
         self.n_bytes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
         self.n_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
 
-    def encode_word(self, word: str) -> bytes:
-        if word.isascii() and word.isprintable():
-            spelled = word.replace(" ", self.signs[0x20])
-        else:
-            spelled = word.encode().decode("latin-1").translate(self.signs)
-        return array("I", [t.id for t in self.model.tokenize(spelled)]).tobytes()
-
-    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        """Token ids of each piece as 32-bit integers, as the library gives them for the piece by itself."""
-        known: dict[str, bytes] = {}
-        out = []
-        for piece in pieces:
-            found = []
-            for word in words_of(piece):
-                if word not in known:
-                    known[word] = self.encode_word(word)
-                found.append(known[word])
-            out.append(found[0] if len(found) == 1 else b"".join(found))
-        return out
-
     def encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of distinct words in a row, and how many each word has."""
         raw, offsets = string_bytes(words)

@@ -75,6 +75,22 @@ def test_alignment_equals_a_version_by_bytes(spark, table_pairs):
     assert len(found) == len(texts)
 
 
+def test_each_text_is_read_and_encoded_once(spark, tmp_path):
+    paths = [os.path.join(os.environ["TOKENIZER_DIR"], f) for f in (alignment.BYTE_FILE, alignment.PIECE_FILE)]
+
+    def noted(batches):
+        for batch in batches:
+            for i in batch["doc_id"]:
+                with open(tmp_path / str(i), "a") as file:
+                    file.write("read ")
+            yield batch
+
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(20)], "doc_id long, text string").mapInPandas(noted, "doc_id long, text string")
+    # With room for few pairs, their counts are looked up in several passes.
+    assert len(alignment.align_tokenizers(docs, *paths, table_pairs=5).collect()) == 20
+    assert [(tmp_path / str(i)).read_text() for i in range(20)] == ["read "] * 20
+
+
 def test_no_documents_give_no_rows(spark):
     paths = [os.path.join(os.environ["TOKENIZER_DIR"], f) for f in (alignment.BYTE_FILE, alignment.PIECE_FILE)]
     assert alignment.align_tokenizers(spark.createDataFrame([], "doc_id long, text string"), *paths).count() == 0
