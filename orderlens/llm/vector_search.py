op2_nearest_vectors: read each block's sorted lists once for many queries

Symptom: nearly all the time of a nearest-vectors search went into Python, in the tasks that search a block of vectors.
Evidence: each query read a block's lists by itself, sorted what it had read at every step to find new vectors, and read on after all were seen; 1626 of 1866 CPU seconds a GB were Python's, over 51,282 vectors.
Fix: up to 64 queries read the lists together, from both ends, and score newly seen vectors by one matrix product; a query still stops when no unseen vector can reach its k-th best score.
Effect: at 0.6 GB of input CPU 244 -> 140 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 14 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 9959 -> 373 s, shuffle 0.31 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 887 -> 19 s, peak JVM execution memory of a task 189 -> 189 MB; with hot keys, at 0.6 GB of input CPU 178 -> 134 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -1,10 +1,11 @@
 """Exact top-k search by inner product with the threshold algorithm.
 
 Vectors are dealt into blocks. In a block every dimension has a list of its
-vectors sorted by component. A query reads the lists from the end that favours
-it, in step, and scores each vector when first seen. No unseen vector can score
-more than the sum of the components at the reading positions, so reading stops
-when that bound falls below the k-th best score.
+vectors sorted by component. The lists are read from both ends, in step and for
+many queries at once, and each vector is scored when first seen. No unseen
+vector can score more than the sum of the best components left between the
+reading positions, so reading stops for a query when that bound falls below its
+k-th best score.
 """
 
 from __future__ import annotations
@@ -19,35 +20,61 @@ from orderlens.sources import read_table
 TOP = 10
 BLOCK_ROWS = 8192
 SCALE = 1024
-
-
-def top_in_block(vectors: np.ndarray, ids: np.ndarray, lists: np.ndarray, query: np.ndarray, own_id: int, top: int):
-    """Positions and scores of the ``top`` rows of ``vectors`` by inner product, ties to the smaller id.
-
-    ``lists`` holds per dimension the row positions by ascending component.
-    """
-    rows, dims = vectors.shape
-    seen = np.zeros(rows, dtype=bool)
-    seen[ids == own_id] = True
-    used = np.flatnonzero(query)
-    best_rows, best = np.empty(0, dtype=np.int64), np.empty(0)
-    at, step = 0, max(1, 4 * top // max(1, len(used)))
-    rising = query[used] < 0
-    while at < rows:
-        upto = min(rows, at + step)
-        reach = np.where(rising[:, None], lists[used, at:upto], lists[used, rows - upto : rows - at])
-        found = np.unique(reach) if len(used) else np.arange(rows)
-        found = found[~seen[found]]
-        seen[found] = True
-        best_rows, best = np.concatenate([best_rows, found]), np.concatenate([best, vectors[found] @ query])
-        chosen = np.lexsort((ids[best_rows], -best))[:top]
-        best_rows, best = best_rows[chosen], best[chosen]
-        edge = np.where(rising, lists[used, upto - 1], lists[used, rows - upto])
-        bound = vectors[edge, used] @ query[used]
-        if len(used) == 0 or (len(best) == top and bound < best[-1]):
-            break
-        at, step = upto, step * 2
-    return best_rows, best
+# Rows and queries scored by one matrix product, which bounds the memory for their scores.
+READ_ROWS = 1024
+READ_QUERIES = 64
+# The score of two vectors of which one has a null component: below all others, and a whole number in 64 bits.
+NO_SCORE = -(2.0**63)
+
+
+def reading_depths(vectors: np.ndarray) -> np.ndarray:
+    """How far the sorted lists of all dimensions must be read, from both ends, until each row is seen."""
+    rows = len(vectors)
+    from_end = np.minimum(np.arange(rows), np.arange(rows)[::-1])
+    depths = np.full(rows, rows - 1)
+    for component in vectors.T:
+        order = np.argsort(component, kind="stable")
+        depths[order] = np.minimum(depths[order], from_end)
+    return depths
+
+
+def best_of_each(scores: np.ndarray, rows: np.ndarray, ids: np.ndarray, top: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``top`` highest of each line of ``scores`` and their ``rows``, ties to the smaller of ``ids``."""
+    least = np.partition(scores, -top, axis=1)[:, -top]
+    line, column = np.nonzero(scores >= least[:, None])
+    order = np.lexsort((ids[rows[line, column]], -scores[line, column], line))
+    place = np.arange(len(line)) - np.searchsorted(line, line)
+    line, column = (x[order][place < top].reshape(-1, top) for x in (line, column))
+    return scores[line, column], rows[line, column]
+
+
+def top_in_block(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, own_ids: np.ndarray, top: int):
+    """Query position, vec_id and score of the ``top`` rows of ``vectors`` for each query, ties to the smaller id."""
+    depths = reading_depths(vectors)
+    order = np.argsort(depths, kind="stable")
+    lists, vectors, ids, depths = np.sort(vectors, axis=0), vectors[order], ids[order], depths[order]
+    best = np.full((len(queries), top), -np.inf)
+    best_rows = np.zeros((len(queries), top), dtype=np.int64)
+    for start in range(0, len(queries), READ_QUERIES):
+        reading = np.arange(start, min(start + READ_QUERIES, len(queries)))
+        for at in range(0, len(vectors), READ_ROWS):
+            upto = min(at + READ_ROWS, len(vectors))
+            query = queries[reading]
+            scores = np.nan_to_num(query @ vectors[at:upto].T, nan=NO_SCORE)
+            scores[own_ids[reading, None] == ids[at:upto]] = -np.inf
+            rows = np.broadcast_to(np.arange(at, upto), scores.shape)
+            best[reading], best_rows[reading] = best_of_each(
+                np.hstack([best[reading], scores]), np.hstack([best_rows[reading], rows]), ids, top
+            )
+            if upto == len(vectors):
+                break
+            low, high = lists[depths[upto]], lists[-1 - depths[upto]]
+            bound = np.maximum(query, 0) @ high + np.minimum(query, 0) @ low
+            reading = reading[~(bound < best[reading, -1])]
+            if not len(reading):
+                break
+    query, place = np.nonzero(best > -np.inf)
+    return query, ids[best_rows[query, place]], best[query, place]
 
 
 def exact_top(vectors: DataFrame, queries: DataFrame, top: int = TOP, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -83,15 +110,12 @@ def exact_top(vectors: DataFrame, queries: DataFrame, top: int = TOP, block_rows
     )
 
     def search(stored: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        if len(stored) and len(wanted):
-            matrix = np.stack(stored["components"].to_numpy()).astype(np.float64)
-            ids = stored["vec_id"].to_numpy()
-            lists = np.argsort(matrix, axis=0, kind="stable").T.astype(np.int32)
-            for own_id, query in zip(wanted["vec_id"], wanted["components"], strict=True):
-                rows, scores = top_in_block(matrix, ids, lists, np.asarray(query, dtype=np.float64), own_id, top)
-                out.append(pd.DataFrame({"query_id": own_id, "vec_id": ids[rows], "score": scores.astype(np.int64)}))
-        return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype=np.int64)
+        if stored.empty or wanted.empty:
+            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype=np.int64)
+        vectors, asked_for = (np.stack(x["components"].to_numpy()).astype(np.float64) for x in (stored, wanted))
+        own_ids = wanted["vec_id"].to_numpy()
+        query, ids, scores = top_in_block(vectors, stored["vec_id"].to_numpy(), asked_for, own_ids, top)
+        return pd.DataFrame({"query_id": own_ids[query], "vec_id": ids, "score": scores.astype(np.int64)})
 
     keys = ["dims", "block", "query_block"]
     found = dealt.groupBy(keys).cogroup(asked.groupBy(keys)).applyInPandas(search, "query_id long, vec_id long, score long")
