@@ -28,8 +28,19 @@ def hot_keys(df: DataFrame, key: str, partitions: int | None = None) -> dict:
     partitions = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     filled = F.col("_n") * partitions / counts.agg(F.sum("_n")).scalar()
-    hot = counts.where(F.col(key).isNotNull()).select(key, F.ceil(filled).cast("int").alias("_fills")).where("_fills > 1")
-    return {row[0]: row[1] for row in hot.collect()}
+    hot = counts.select(key, F.ceil(filled).cast("int").alias("_fills")).where("_fills > 1")
+    # The null key is left out here, since a filter would keep Spark from using the counts' shuffle for their sum too.
+    return {row[0]: row[1] for row in hot.collect() if row[0] is not None}
+
+
+def deals_evenly(df: DataFrame, *keys: str, partitions: int | None = None) -> bool:
+    """Whether no shuffle partition gets more than twice the average rows if ``df`` is dealt out by ``keys``.
+
+    Only counts per partition are shuffled, not per key.
+    """
+    partitions = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = df.select(F.pmod(F.hash(*keys), F.lit(partitions)).alias("_partition"))
+    return max(hot_keys(dealt, "_partition", partitions).values(), default=1) <= 2
 
 
 def salted_join(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.times import local_date
 from orderlens.operators.deliveries import DELIVERY, LATE_THRESHOLD_DAYS, PURCHASE, filter_status, order_facts
 from orderlens.operators.dimensions import buyer_states
-from orderlens.operators.joins import salted_join
+from orderlens.operators.joins import deals_evenly, hot_keys, salted_join
 from orderlens.plans import duck
 from orderlens.session import fresh_dir
 from orderlens.sources.files import parquet_export
@@ -31,17 +31,23 @@ def wide_orders(orders: DataFrame, lines: DataFrame, buyers: DataFrame, reviews:
     """One row per order of the log with its customer's state, lateness, lines and lowest review score.
 
     Lines and reviews are summed per order before they are joined; repeated
-    rows of any input count once. The buyer join salts customers with many orders.
+    rows of any input count once. The buyer join salts customers with many orders,
+    told by the rows of the log. Lines are dealt out by order and seller once, for
+    removing repeats and for counting sellers; if that would give one task many
+    lines, as with one line repeated very often, repeats are removed in each task first.
     """
     facts = order_facts(orders, with_customer=True).withColumnRenamed("delay", "delay_days")
-    per_line = lines.select("order_id", "order_item_id", "seller_id", "price", "freight_value", "product_id").distinct()
+    per_line = lines.select("order_id", "order_item_id", "seller_id", "price", "freight_value", "product_id")
+    if deals_evenly(per_line, "order_id", "seller_id"):
+        per_line = per_line.repartition("order_id", "seller_id")
     value = F.coalesce("price", F.lit(0.0)) + F.coalesce("freight_value", F.lit(0.0))
-    basket = per_line.groupBy("order_id").agg(
+    basket = per_line.distinct().groupBy("order_id").agg(
         F.count(F.lit(1)).alias("items"), F.count_distinct("seller_id").alias("sellers"), F.sum(value).alias("order_value")
     )
     scores = reviews.groupBy("order_id").agg(F.min("review_score").alias("review_score"))
     joined = facts.join(basket, "order_id", "left").join(scores, "order_id", "left")
-    return salted_join(joined, buyer_states(buyers), "customer_id", "left").select(
+    hot = hot_keys(orders, "customer_id")
+    return salted_join(joined, buyer_states(buyers), "customer_id", "left", hot=hot).select(
         "order_id",
         "customer_id",
         "state",

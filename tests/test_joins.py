@@ -1,4 +1,4 @@
-from orderlens.operators.joins import hot_keys, salted_join
+from orderlens.operators.joins import deals_evenly, hot_keys, salted_join
 
 
 def _rows(df):
@@ -35,3 +35,15 @@ def test_a_hot_key_is_spread_in_proportion_to_the_partitions(spark):
     # Made-up skewed input: one key holds a tenth of the rows, all others one row each.
     big = spark.range(2000).selectExpr("if(id < 200, -1, id) AS k")
     assert [hot_keys(big, "k", n) for n in (5, 50, 200)] == [{}, {-1: 5}, {-1: 20}]
+
+
+def test_many_null_keys_are_not_hot(spark):
+    # Made-up skewed input: most rows have no key.
+    big = spark.range(1000).selectExpr("if(id < 800, null, if(id < 950, -1, id)) AS k")
+    assert hot_keys(big, "k", 20) == {-1: 3}
+
+
+def test_rows_deal_evenly_unless_one_key_is_hot(spark):
+    rows = spark.range(10_000).selectExpr("id", "if(id < 9000, id, -1) AS k", "if(id < 5000, id, -1) AS hot")
+    assert [deals_evenly(rows, *keys, partitions=8) for keys in (["id"], ["k"], ["hot"], ["id", "hot"])] == [True, True, False, True]
+    assert deals_evenly(rows.limit(0), "id", partitions=8)

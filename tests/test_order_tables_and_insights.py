@@ -1,7 +1,9 @@
 import os
+import re
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderlens.plans import duck, late_insights, order_tables
 from orderlens.sources.tables import read_table
@@ -25,6 +27,24 @@ def test_job_matches_reference_sql(spark, job, sql, folder):
     assert_same_rows(job(spark, data_dir), DuckTables(data_dir), sql)
 
 
+def seller_shuffles(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return len(re.findall(r"Exchange hashpartitioning\([^)]*seller_id", plan))
+
+
+def test_order_table_shuffles_lines_once_unless_one_is_repeated_very_often(spark, mid_dir):
+    orders, lines, buyers, reviews = (
+        read_table(spark, mid_dir, name) for name in ("purchase_orders", "order_lines", "buyers", "order_reviews")
+    )
+    once = order_tables.wide_orders(orders, lines, buyers, reviews)
+    # Made up: one line comes 5,001 times.
+    repeated = lines.unionByName(lines.limit(1).crossJoin(spark.range(5_000)).drop("id"))
+    often = order_tables.wide_orders(orders, repeated, buyers, reviews)
+    assert (seller_shuffles(once), seller_shuffles(often)) == (1, 2)
+    rounded = [df.withColumn("order_value", F.round("order_value", 2)) for df in (once, often)]
+    assert sorted(map(repr, rounded[0].collect())) == sorted(map(repr, rounded[1].collect()))
+
+
 def test_review_words_match_plain_python(spark, mid_dir, duck_mid):
     _, rows = duck_mid.rows(
         f"""SELECT review_comment_message, late FROM (SELECT DISTINCT * FROM order_reviews)
