@@ -32,6 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderlens.functions.times import DEFAULT_ZONE, clock_timestamp, local_to_utc, utc_date_of_instant
 from orderlens.operators.deliveries import LATE_THRESHOLD_DAYS
+from orderlens.operators.dimensions import broadcast_if_small
 from orderlens.plans.status_feed import STUCK_AFTER_DAYS, stuck_orders
 
 FEED_SCHEMA = (
@@ -208,10 +209,14 @@ def in_buckets(rows: DataFrame, buckets: int) -> DataFrame:
     return rows.withColumn("bucket", F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int"))
 
 
-def upsert(changes: DataFrame, table_dir: str, batch_id: int, schema: str, merges) -> None:
-    """Merge ``changes`` into the table keyed by order_id, rewriting only the buckets they touch."""
-    rows = rows_before(changes, table_dir, batch_id, schema).unionByName(changes)
-    merged = rows.repartition("bucket").groupBy("bucket", "order_id").agg(*merges())
+def upsert(changes: DataFrame, table_dir: str, batch_id: int, schema: str, merges, before: DataFrame | None = None) -> None:
+    """Merge ``changes`` into the table keyed by order_id, rewriting only the buckets they touch.
+
+    ``before`` passes what :func:`rows_before` returned for them, if it was needed earlier.
+    """
+    if before is None:
+        before = rows_before(changes, table_dir, batch_id, schema)
+    merged = before.unionByName(changes).repartition("bucket").groupBy("bucket", "order_id").agg(*merges())
     merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{table_dir}/{BATCH_COLUMN}={batch_id}")
 
 
@@ -331,6 +336,8 @@ def read_delivered_per_day(spark: SparkSession, table_dir: str, snapshot: tuple[
 PURCHASE_LOOKUP_SCHEMA = "order_id string, purchase_utc_date date"
 FIRST_DELIVERIES = "order_id string, purchase_utc_date date, first struct<changed_at: timestamp, update_id: bigint>"
 ALERTS = "order_id string, delivered_at timestamp, update_id bigint, delay_days int"
+# Orders delivered in a micro-batch that are sent to every executor, about 20 MB; more are joined to the order log by shuffle.
+BROADCAST_ORDERS = 200_000
 
 
 def purchase_lookup(orders: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
@@ -345,15 +352,26 @@ def purchase_lookup(orders: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     )
 
 
+def with_purchase_date(delivered: DataFrame, lookup: DataFrame) -> DataFrame:
+    """The ``delivered`` orders of a micro-batch that ``lookup`` has, with their purchase date; repeated rows count once.
+
+    The lookup holds the whole order log, so it is only shuffled if very many orders were delivered at once.
+    """
+    return broadcast_if_small(delivered, BROADCAST_ORDERS).join(lookup, "order_id").distinct()
+
+
 def first_delivery_merges():
     return [F.min("purchase_utc_date").alias("purchase_utc_date"), F.min("first").alias("first")]
 
 
-def late_alert_writer(alerts_dir: str, deliveries_dir: str, threshold: int = LATE_THRESHOLD_DAYS, buckets: int = BUCKETS):
-    """A ``foreachBatch`` function that appends the alerts a micro-batch reveals.
+def late_alert_writer(
+    lookup: DataFrame, alerts_dir: str, deliveries_dir: str, threshold: int = LATE_THRESHOLD_DAYS, buckets: int = BUCKETS
+):
+    """A ``foreachBatch`` function that appends the alerts which a micro-batch of delivery events reveals.
 
-    The table at ``deliveries_dir`` holds each order's earliest delivery so far
-    (ties: smallest update_id). An order is reported when its first delivery
+    ``lookup`` has the purchase dates of the order log. The table at
+    ``deliveries_dir`` holds each order's earliest delivery so far (ties:
+    smallest update_id). An order is reported when its first delivery
     becomes known and is late, and again when an earlier one arrives after a
     report: that row corrects the one before, even if the order is not late now.
     """
@@ -363,15 +381,16 @@ def late_alert_writer(alerts_dir: str, deliveries_dir: str, threshold: int = LAT
 
     def write(batch: DataFrame, batch_id: int) -> None:
         first = F.min(F.struct("changed_at", "update_id")).alias("first")
-        firsts = in_buckets(batch.groupBy("order_id", "purchase_utc_date").agg(first), buckets)
-        firsts = written_down(firsts, deliveries_dir, batch_id)
-        known = rows_before(firsts, deliveries_dir, batch_id, FIRST_DELIVERIES).select("order_id", F.col("first").alias("known"))
+        delivered = written_down(batch.groupBy("order_id").agg(first), alerts_dir, batch_id)
+        firsts = written_down(in_buckets(with_purchase_date(delivered, lookup), buckets), deliveries_dir, batch_id)
+        before = rows_before(firsts, deliveries_dir, batch_id, FIRST_DELIVERIES)
+        known = before.select("order_id", F.col("first").alias("known"))
         news = firsts.join(known, "order_id", "left").where("known IS NULL OR first < known")
         alerts = news.where((delay("first") > threshold) | (delay("known") > threshold)).select(
             "order_id", F.col("first.changed_at").alias("delivered_at"), "first.update_id", delay("first").alias("delay_days")
         )
         alerts.write.mode("overwrite").parquet(f"{alerts_dir}/{BATCH_COLUMN}={batch_id}")
-        upsert(firsts, deliveries_dir, batch_id, FIRST_DELIVERIES, first_delivery_merges)
+        upsert(firsts, deliveries_dir, batch_id, FIRST_DELIVERIES, first_delivery_merges, before)
 
     return write
 
@@ -390,13 +409,14 @@ def start_late_alerts(
 ) -> StreamingQuery:
     """Append an alert for each order delivered more than ``threshold`` UTC calendar days after purchase.
 
-    The order log comes in by a stream-static join against the purchase lookup
-    written at ``lookup_dir`` before the stream starts. A minimum is unaffected
-    by resent events, so this query keeps no streaming state at all.
+    The order log comes in by a stream-static join of each micro-batch to the
+    purchase lookup written at ``lookup_dir`` before the stream starts. A
+    minimum is unaffected by resent events, so this query keeps no streaming
+    state at all.
     """
     lookup = spark.read.schema(PURCHASE_LOOKUP_SCHEMA).parquet(lookup_dir)
-    delivered = feed_stream(spark, input_dir, max_files_per_trigger).where(F.col("order_status") == DELIVERED).join(lookup, "order_id")
-    return _start(delivered, late_alert_writer(alerts_dir, deliveries_dir, threshold, buckets), checkpoint_dir, processing_time)
+    delivered = feed_stream(spark, input_dir, max_files_per_trigger).where(F.col("order_status") == DELIVERED)
+    return _start(delivered, late_alert_writer(lookup, alerts_dir, deliveries_dir, threshold, buckets), checkpoint_dir, processing_time)
 
 
 def read_late_alerts(spark: SparkSession, alerts_dir: str, threshold: int = LATE_THRESHOLD_DAYS) -> DataFrame:

@@ -110,6 +110,32 @@ def test_a_micro_batch_is_computed_once(spark, tmp_path):
         assert seen.value - before == len(rows)
 
 
+def test_the_order_log_is_not_shuffled_for_few_deliveries(spark, monkeypatch):
+    delivered = spark.createDataFrame([("a", 1), ("b", 2), ("missing", 3), (None, 4)], "order_id string, first int")
+    lookup = spark.createDataFrame([("a", 10), ("a", 10), ("a", 11), ("b", None), (None, 12)], "order_id string, day int")
+    monkeypatch.setattr(SF, "BROADCAST_ORDERS", 4)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        for rows, join in ((delivered, "BroadcastHashJoin"), (delivered.union(delivered), "SortMergeJoin")):
+            dated = SF.with_purchase_date(rows, lookup)
+            assert join in dated._jdf.queryExecution().executedPlan().toString()
+            assert sorted(map(tuple, dated.collect()), key=repr) == [("a", 1, 10), ("a", 1, 11), ("b", 2, None)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_late_alerts_look_up_known_deliveries_once_per_batch(spark, tmp_path, monkeypatch):
+    calls, rows_before = [], SF.rows_before
+    monkeypatch.setattr(SF, "rows_before", lambda *x: calls.append(x[2]) or rows_before(*x))
+    lookup = spark.sql("SELECT 'a' AS order_id, DATE'2020-01-01' AS purchase_utc_date")
+    write = SF.late_alert_writer(lookup, str(tmp_path / "alerts"), str(tmp_path / "deliveries"))
+    for batch_id, day in enumerate((25, 20)):
+        write(spark.sql(f"SELECT 'a' AS order_id, TIMESTAMP'2020-01-{day} 12:00:00' AS changed_at, {batch_id}L AS update_id"), batch_id)
+    assert calls == [0, 1]
+    assert [r.delay_days for r in SF.read_late_alerts(spark, str(tmp_path / "alerts")).collect()] == [19]
+
+
 def test_only_the_newest_buckets_of_order_states_are_read(spark, tmp_path):
     table = str(tmp_path / "t")
     write = SF.order_state_writer(table, buckets=4)
